@@ -455,3 +455,22 @@ def login_outcomes_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.when(ok & (F.col("action") == F.lit(FAILED)), 1)).alias("failed"),
                  F.count(F.when(ok & (F.col("action") == F.lit(SUCCEEDED)), 1)).alias("succeeded"),
                  F.count(F.when(ok & ~F.col("action").isin(FAILED, SUCCEEDED), 1)).alias("other")))
+
+
+def notification_delivery(spark: SparkSession, tables_dir: str,
+                          alert_sender=None, email_sender=None) -> DataFrame:
+    """Deliver the alert and e-mail outboxes exactly once and return the ledger.
+
+    The delivery runs twice, as after a restart; the second run finds every
+    notification in the ledger and sends nothing.  Without senders the
+    bodies are logged.
+    """
+    from streamtally.sinks.delivery import deliver, read_ledger
+    ledger = work_dir(spark, "delivery-ledger")
+    alerts = alert_messages(spark, tables_dir)
+    emails = email_messages(spark, tables_dir)
+    for _ in range(2):
+        deliver(alerts, "alert", ledger, alert_sender)
+        deliver(emails, "email", ledger, email_sender)
+    return read_ledger(spark, ledger).select("notification_id", "route", "key", "time_window",
+                                             "count", "status", "delivered_at")

@@ -16,6 +16,14 @@ from streamtally.sources.tables import read_table
 DOCUMENT_EPOCH_US = 1_704_067_200 * SECOND_US
 
 
+def windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per 10-second window of the text-line topic, newest windows
+    first: the batch form of the streaming word count and of the documented
+    result query over it."""
+    counts = window_count(text_tokens(spark, tables_dir), ["word"], "timestamp", WINDOW_US)
+    return counts.select("time_window", "word", "count").orderBy(F.desc("time_window"), "word")
+
+
 def total_word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word over the whole text-line topic: token count and lines holding it."""
     per_line = (text_tokens(spark, tables_dir)
