@@ -24,6 +24,9 @@ LOG_LINE = (
 # Shape and parse pattern of the timestamp field.
 LOG_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss Z"
+# A fitting line rewritten as its five fields joined by a control character.
+_FIELD_SEP = "\u0001"
+_JOINED_FIELDS = _FIELD_SEP.join(f"${i}" for i in range(1, 6))
 # Template of a rendered line; the IP address is derived from the ids.
 LOG_LINE_TEMPLATE = (
     "user_id: u%d | timestamp: %s +0000 | ip_address: 10.0.%d.%d | action: %s | message: %s"
@@ -42,10 +45,21 @@ def parse_log_line(line: Column | str) -> Column:
     Returns ``struct(ok, user_id, event_time, ip_address, action, message)``.
     ``ok`` is false, and every field null, when the line does not have the
     five-field shape or its timestamp does not parse.
+
+    The pattern runs once per line: a replace rewrites a fitting line as its
+    five fields joined by U+0001 and leaves any other line as it is, and a
+    split with limit 5 takes the fields apart.  A line that already holds
+    U+0001 takes the slower path of one extract per field.
     """
     c = F.col(line) if isinstance(line, str) else line
-    matched = c.rlike(LOG_LINE)
-    raw_time = F.regexp_extract(c, LOG_LINE, 2)
+    joined = F.split(F.regexp_replace(c, LOG_LINE, _JOINED_FIELDS), _FIELD_SEP, 5)
+    has_sep = c.contains(_FIELD_SEP)
+    matched = F.when(has_sep, c.rlike(LOG_LINE)).otherwise(F.size(joined) == F.lit(5))
+
+    def group(i: int) -> Column:
+        return F.when(has_sep, F.regexp_extract(c, LOG_LINE, i)).otherwise(joined[i - 1])
+
+    raw_time = group(2)
     event_time = F.when(
         matched & raw_time.rlike(LOG_TIME_SHAPE),
         F.try_to_timestamp(raw_time, F.lit(LOG_TIME_FORMAT)),
@@ -53,7 +67,7 @@ def parse_log_line(line: Column | str) -> Column:
     ok = F.coalesce(matched & event_time.isNotNull(), F.lit(False))
 
     def field(i: int) -> Column:
-        return F.when(ok, F.regexp_extract(c, LOG_LINE, i))
+        return F.when(ok, group(i))
 
     return F.struct(
         ok.alias("ok"),

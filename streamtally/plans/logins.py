@@ -10,10 +10,10 @@ Two notions of a failure exist side by side:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtally.functions.logs import FAILED, SUCCEEDED
+from streamtally.functions.logs import FAILED, SUCCEEDED, first_field
 from streamtally.functions.messages import (
     DEFAULT_CHANNEL, DEFAULT_RECIPIENT, EMAIL_SENDER, alert_text, email_body, email_subject,
 )
@@ -29,7 +29,8 @@ from streamtally.operators.prefix import blocked_running, with_stream_time
 from streamtally.operators.records import distinct_records
 from streamtally.operators.sessions import gap_sessions
 from streamtally.plans.common import (
-    failed_logins, parsed_logs, text_failures, text_records, well_formed_logs, work_dir,
+    FAILURE_TEXT, LOG_FIELDS, failed_logins, parsed_logs, text_failures, topic_values,
+    well_formed_logs, work_dir,
 )
 from streamtally.sources.tables import read_table
 
@@ -123,10 +124,13 @@ def late_failure_count(spark: SparkSession, tables_dir: str, retention_us: int =
     Stream time is the running maximum timestamp per partition in offset
     order, computed in offset blocks (see ``with_stream_time``).
     """
-    recs = text_records(spark, tables_dir, "loglines")
-    timed = with_stream_time(recs.select("topic", "partition", "offset", "timestamp", "text"))
-    fails = (timed.where(F.col("text").contains("login failed"))
-             .withColumn("key", F.substring_index("text", "|", 1))
+    recs = topic_values(spark, tables_dir, "loglines")
+    is_fail = F.col("text").contains(FAILURE_TEXT)
+    narrow = distinct_records(recs.select(
+        "topic", "partition", "offset", "timestamp", is_fail.alias("_fail"),
+        F.when(is_fail, first_field("text")).alias("key")))
+    timed = with_stream_time(narrow)
+    fails = (timed.where(F.col("_fail"))
              .withColumn("time_window", bucket_start_ms("timestamp", WINDOW_US)))
     window_end_us = F.col("time_window") * F.lit(1000) + F.lit(WINDOW_US)
     late = window_end_us <= epoch_micros("stream_time") - F.lit(retention_us)
@@ -154,17 +158,23 @@ def event_failed_login_updates(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- parsed-line reports
 
+def quarantine_malformed(parsed: DataFrame, quarantine_path: str) -> None:
+    """Write the records that do not fit the log format, with their raw
+    value, to a quarantine table."""
+    (parsed.where(~F.col("well_formed"))
+     .select("topic", "partition", "offset", "timestamp", F.col("text").alias("raw_value"))
+     .write.mode("overwrite").parquet(quarantine_path))
+
+
 def parse_log_lines(spark: SparkSession, tables_dir: str,
                     quarantine_path: str | None = None) -> DataFrame:
     """Every record with its five fields and event time; malformed lines are
     flagged (fields null) and written with their raw value to a quarantine
     table."""
-    parsed = parsed_logs(spark, tables_dir)
+    parsed = parsed_logs(spark, tables_dir, LOG_FIELDS)
     if quarantine_path is None:
         quarantine_path = work_dir(spark, "log-quarantine")
-    (parsed.where(~F.col("well_formed"))
-     .select("topic", "partition", "offset", "timestamp", F.col("text").alias("raw_value"))
-     .write.mode("overwrite").parquet(quarantine_path))
+    quarantine_malformed(parsed, quarantine_path)
     return parsed.select("partition", "offset", "user_id", "event_time", "ip_address", "action",
                          "message", (~F.col("well_formed")).alias("malformed"))
 
@@ -173,13 +183,11 @@ def parsed_failed_login_updates(spark: SparkSession, tables_dir: str,
                                 quarantine_path: str | None = None) -> DataFrame:
     """Routing on parsed fields: failures by action, keyed by clean user name,
     windowed by event time; malformed records go to quarantine."""
-    parsed = parsed_logs(spark, tables_dir)
     if quarantine_path is None:
         quarantine_path = work_dir(spark, "log-quarantine")
-    (parsed.where(~F.col("well_formed"))
-     .select("topic", "partition", "offset", "timestamp", F.col("text").alias("raw_value"))
-     .write.mode("overwrite").parquet(quarantine_path))
-    fails = parsed.where(F.col("well_formed") & (F.col("action") == F.lit(FAILED)))
+    quarantine_malformed(parsed_logs(spark, tables_dir, ["well_formed", "text"],
+                                     where=~F.col("well_formed")), quarantine_path)
+    fails = failed_logins(spark, tables_dir, ["user_id", "event_time"])
     counts = window_count(fails, ["user_id"], "event_time", WINDOW_US, "n")
     return routed_updates(counts, ["user_id", "time_window"]).select(
         "user_id", "time_window", "count", "route")
@@ -211,37 +219,38 @@ def failures_per_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.max("event_time").alias("last_seen")))
 
 
-_IPV4 = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)\z"
+_IPV4 = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
 
 
-def ipv4_parts(ip: str) -> list:
-    """The four numbers of a dotted IPv4 address, or nulls when it is not one.
+def ipv4_numbers(ip: Column | str) -> Column:
+    """The four numbers of a dotted IPv4 address as ``array<int>``, or null
+    when it is not one.
 
     Each part is decimal digits only with a value of 0 to 255; leading zeros
-    are allowed and dropped.
+    are allowed and dropped.  One pattern test and one split per address.
     """
-    parts = []
-    for i in range(1, 5):
-        digits = F.regexp_extract(F.col(ip), _IPV4, i)
-        trimmed = F.regexp_replace(digits, r"^0+(?=[0-9])", "")
-        value = F.when(F.length(trimmed) <= 3, trimmed.cast("int"))
-        parts.append(value)
-    ok = F.col(ip).rlike(_IPV4)
-    for p in parts:
-        ok = ok & p.isNotNull() & (p <= 255)
-    return [F.when(ok, p) for p in parts]
+    c = F.col(ip) if isinstance(ip, str) else ip
+    trimmed = F.transform(F.split(c, r"\."), lambda p: F.regexp_replace(p, r"^0+(?=[0-9])", ""))
+    numbers = F.transform(trimmed, lambda p: F.when(F.length(p) <= 3, p.cast("int")))
+    valid = c.rlike(_IPV4) & F.forall(numbers, lambda n: n.isNotNull() & (n <= 255))
+    return F.when(valid, numbers)
 
 
 def failures_per_subnet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failed logins per IPv4 /24 network, with distinct addresses and users."""
-    fails = failed_logins(spark, tables_dir)
-    a, b, c, d = ipv4_parts("ip_address")
-    with_net = fails.select(
+    """Failed logins per IPv4 /24 network, with distinct addresses and users.
+
+    Addresses are parsed once into their numbers; the /24 label and the
+    32-bit address value are built from that array in a later step.
+    """
+    fails = failed_logins(spark, tables_dir, ["user_id", "ip_address"])
+    nums = (fails.select("user_id", ipv4_numbers("ip_address").alias("_n"))
+            .where(F.col("_n").isNotNull()))
+    n = [F.col("_n")[i].cast("long") for i in range(4)]
+    with_net = nums.select(
         "user_id",
-        F.format_string("%d.%d.%d.0/24", a, b, c).alias("subnet"),
-        F.format_string("%d.%d.%d.%d", a, b, c, d).alias("ip"),
-        a.isNotNull().alias("valid"),
-    ).where("valid")
+        F.format_string("%d.%d.%d.0/24", n[0], n[1], n[2]).alias("subnet"),
+        (n[0] * F.lit(1 << 24) + n[1] * F.lit(1 << 16) + n[2] * F.lit(1 << 8) + n[3]).alias("ip"),
+    )
     return (with_net.groupBy("subnet")
             .agg(F.count(F.lit(1)).alias("failures"),
                  F.countDistinct("ip").alias("distinct_ips"),
