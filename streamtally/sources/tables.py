@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally.sources.topics import read_topic_dump
 
@@ -26,9 +29,12 @@ def spread(df: DataFrame) -> DataFrame:
     as it is, so the extra exchange only ever moves small inputs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # The observation counts the rows read; filters are not pushed through
+    # it, so the per-row work of later filters runs after the spreading.
+    name = f"spread_{uuid.uuid4().hex[:12]}"
+    return df.repartition(cores).observe(name, F.count(F.lit(1)).alias("rows"))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
