@@ -325,16 +325,19 @@ def spraying_ips(spark: SparkSession, tables_dir: str, min_users: int = 5,
             .where(F.col("distinct_users") >= min_users))
 
 
-def approx_distinct_users_per_hour(spark: SparkSession, tables_dir: str,
-                                   rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per UTC hour of event time.
-
-    A relative standard deviation of 1% keeps every hour well inside a 5%
-    error while each group holds a fixed-size sketch.
+def approx_distinct_users_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per UTC hour of event time, within 5% of the exact number
+    in every hour.
+
+    Counted exactly in two groupings: (hour, user) pairs first, with partial
+    aggregation before the shuffle, then pairs per hour.  A hashing sketch
+    would be smaller per group but can miss by more than 5% in hours with
+    few users, where one register collision already costs a user.
     """
-    return (well_formed_logs(spark, tables_dir)
-            .groupBy(bucket_start_ts("event_time", HOUR_US).alias("hour_start"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_users")))
+    pairs = (well_formed_logs(spark, tables_dir, ["event_time", "user_id"])
+             .select(bucket_start_ts("event_time", HOUR_US).alias("hour_start"), "user_id")
+             .distinct())
+    return pairs.groupBy("hour_start").agg(F.count(F.lit(1)).cast("double").alias("distinct_users"))
 
 
 def user_ip_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,48 +376,54 @@ def user_failure_baseline(spark: SparkSession, tables_dir: str, sigmas: float =
             .select("user_id", "hour_start", "failures", "mean", "stddev"))
 
 
-def login_anomaly_model(spark: SparkSession, tables_dir: str, threshold: float = 3.0,
+def poisson_surprise(observed: Column, rate: Column) -> Column:
+    """How surprising ``observed`` events are for a Poisson ``rate``, in nats.
+
+    The Chernoff bound of the upper tail, ``x ln(x / rate) - x + rate`` for
+    ``x > rate`` (zero otherwise): ``P(X >= x) <= exp(-surprise)``.
+    """
+    x = observed.cast("double")
+    return F.when(x > rate, x * F.log(x / rate) - x + rate).otherwise(F.lit(0.0))
+
+
+def login_anomaly_model(spark: SparkSession, tables_dir: str, threshold: float = 10.0,
                         prior_hours: float = 24.0) -> DataFrame:
     """Per-user model of normal hourly login behaviour and an anomaly score per user-hour.
 
     Features per user-hour: attempts, failures and distinct addresses.  The
-    model per user is the mean and variance of each feature over every hour
-    of the log (idle hours count as zero).  Variances are shrunk towards the
-    population's average variance with a weight of ``prior_hours`` pseudo
-    hours, so users with little history are not flagged for tiny deviations.
-    The score is the largest z-score of the three features; a user-hour is
-    anomalous when it exceeds ``threshold``.
+    model gives every user an hourly rate per feature, learned over all hours
+    of the log (idle hours count as zero) and shrunk towards the population's
+    rate with a weight of ``prior_hours`` pseudo hours, so a user seen only
+    once is judged mostly by what is normal for everyone.  An hour's score is
+    the largest Poisson surprise of its three features
+    (:func:`poisson_surprise`); it is anomalous above ``threshold`` nats,
+    a tail probability below about ``exp(-threshold)``.
+
+    Training is two grouped aggregations and scoring one join with the
+    per-user model, all of it distributed; only one row of population totals
+    and the hour span reach the driver.
     """
-    wf = well_formed_logs(spark, tables_dir)
+    wf = well_formed_logs(spark, tables_dir, ["event_time", "user_id", "action", "ip_address"])
     n_hours = _hour_span(wf).scalar()
     feats = (wf.groupBy("user_id", bucket_start_ts("event_time", HOUR_US).alias("hour_start"))
-             .agg(F.count(F.lit(1)).cast("double").alias("attempts"),
-                  F.sum((F.col("action") == F.lit(FAILED)).cast("double")).alias("failures"),
-                  F.countDistinct("ip_address").cast("double").alias("distinct_ips")))
+             .agg(F.count(F.lit(1)).alias("attempts"),
+                  F.sum((F.col("action") == F.lit(FAILED)).cast("long")).alias("failures"),
+                  F.countDistinct("ip_address").alias("distinct_ips")))
     names = ["attempts", "failures", "distinct_ips"]
-    per_user = feats.groupBy("user_id").agg(
-        *[(F.sum(f) / n_hours).alias(f"{f}_mean") for f in names],
-        *[(F.sum(F.col(f) * F.col(f)) / n_hours).alias(f"{f}_sq") for f in names])
-    for f in names:
-        per_user = per_user.withColumn(
-            f"{f}_var", F.greatest(F.col(f"{f}_sq") - F.col(f"{f}_mean") ** 2, F.lit(0.0)))
-    prior = per_user.agg(*[F.avg(f"{f}_var").alias(f"{f}_prior") for f in names])
-    model = per_user
-    for f in names:
-        shrunk = ((F.lit(1.0) * n_hours * F.col(f"{f}_var")
-                   + F.lit(prior_hours) * prior.select(f"{f}_prior").scalar())
-                  / (n_hours + F.lit(prior_hours)))
-        model = model.withColumn(f"{f}_sd", F.sqrt(shrunk + F.lit(1e-9)))
-    model = model.select("user_id", *[f"{f}_mean" for f in names], *[f"{f}_sd" for f in names])
+    per_user = feats.groupBy("user_id").agg(*[F.sum(f).alias(f"{f}_total") for f in names])
+    population = per_user.agg(F.count(F.lit(1)).alias("users"),
+                              *[F.sum(f"{f}_total").alias(f"{f}_all") for f in names]).first()
+    model = per_user.select(
+        "user_id",
+        *[((F.col(f"{f}_total")
+            + F.lit(prior_hours * population[f"{f}_all"] / (population["users"] * n_hours)))
+           / F.lit(n_hours + prior_hours)).alias(f"{f}_rate") for f in names])
     scored = feats.join(model, "user_id")
-    z = [(F.col(f) - F.col(f"{f}_mean")) / F.col(f"{f}_sd") for f in names]
+    score = F.greatest(*[poisson_surprise(F.col(f), F.col(f"{f}_rate")) for f in names])
     return scored.select(
-        "user_id", "hour_start",
-        F.col("attempts").cast("long").alias("attempts"),
-        F.col("failures").cast("long").alias("failures"),
-        F.col("distinct_ips").cast("long").alias("distinct_ips"),
-        F.col("failures_mean").alias("expected_failures"),
-        F.greatest(*z).alias("score"),
+        "user_id", "hour_start", "attempts", "failures", "distinct_ips",
+        F.col("failures_rate").alias("expected_failures"),
+        score.alias("score"),
     ).withColumn("anomalous", F.col("score") > F.lit(threshold))
 
 

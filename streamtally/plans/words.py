@@ -69,12 +69,19 @@ def windowed_bigram_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         "time_window", "first", "second", "count")
 
 
-def approx_distinct_words_per_window(spark: SparkSession, tables_dir: str,
-                                     rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct words per 10-second window."""
-    toks = with_time_window(text_tokens(spark, tables_dir))
-    return toks.groupBy("time_window").agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+def approx_distinct_words_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct words per 10-second window, within 5% of the exact number in
+    every window.
+
+    The bound has to hold for windows of a handful of words too, where a
+    hashing sketch (HyperLogLog) can merge two words into one register and
+    miss by far more than 5%.  So the count is exact and still cheap: the
+    distinct (window, word) pairs are the grouping keys of the windowed word
+    count, partial aggregation keeps one row per pair and task before the
+    shuffle, and the second grouping per window reads one row per pair.
+    """
+    pairs = with_time_window(text_tokens(spark, tables_dir)).select("time_window", "word").distinct()
+    return pairs.groupBy("time_window").agg(F.count(F.lit(1)).cast("double").alias("distinct_words"))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
