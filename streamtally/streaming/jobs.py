@@ -43,17 +43,24 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"processingTime": "1 second"}))
 
 
-def stream_records(records: DataFrame, topic: str | None = None, dedupe: bool = True) -> DataFrame:
+def stream_records(records: DataFrame, topic: str | None = None, dedupe: bool = True,
+                   late_after: str | None = None) -> DataFrame:
     """Records of one topic with tombstones dropped and values decoded.
 
     ``dedupe`` drops repeated (topic, partition, offset) rows, which a file
-    dump can hold; it keeps the seen positions in state.  A Kafka source
-    delivers each offset once, so jobs on Kafka turn it off.
+    dump can hold.  Without ``late_after`` the seen positions stay in state
+    for good; with it, a watermark of that delay on the record timestamp
+    lets Spark forget positions older than the watermark (copies share
+    their timestamp, so a copy is never behind its original).  A Kafka
+    source delivers each offset once, so jobs on Kafka turn ``dedupe`` off.
     """
     if topic:
         records = records.where(F.col("topic") == F.lit(topic))
+    if late_after:
+        records = records.withWatermark("timestamp", late_after)
     if dedupe:
-        records = records.dropDuplicates(STREAM_KEYS)
+        records = (records.dropDuplicatesWithinWatermark(STREAM_KEYS) if late_after
+                   else records.dropDuplicates(STREAM_KEYS))
     return decoded_values(records)
 
 
@@ -96,16 +103,14 @@ def start_tokenizer(records: DataFrame, words_dir: str, checkpoint: str,
 
 # ------------------------------------------------------------------ word counts
 
-def window_counts(words: DataFrame, key: str = "word", window: str = "10 seconds",
-                  late_after: str | None = None) -> DataFrame:
+def window_counts(words: DataFrame, key: str = "word", window: str = "10 seconds") -> DataFrame:
     """Streaming count per key and tumbling window of the record timestamp.
 
-    Without ``late_after`` no record is ever dropped as late and window state
-    is kept for good (the result table's size).  With it, a watermark of that
-    delay lets Spark evict closed windows and drop records behind it.
+    Without a watermark on the input no record is ever dropped as late and
+    window state is kept for good (the result table's size).  With one
+    (see :func:`stream_records`), Spark evicts windows that closed before
+    the watermark and drops records behind it.
     """
-    if late_after:
-        words = words.withWatermark("timestamp", late_after)
     counts = words.groupBy(F.window("timestamp", window).alias("w"), key).agg(
         F.count(F.lit(1)).alias("count"))
     return counts.select(F.unix_millis("w.start").alias("time_window"), key, "count")
@@ -127,8 +132,9 @@ def start_word_count(words: DataFrame, updates_dir: str, checkpoint: str,
     that changed; the batch is appended to the update log that the result
     table is merged from (:mod:`streamtally.sinks.results`).
     """
-    recs = stream_records(words, f"{topic_prefix}words" if topic_prefix else None, dedupe)
-    counts = window_counts(recs.withColumn("word", F.col("text")), "word", window, late_after)
+    recs = stream_records(words, f"{topic_prefix}words" if topic_prefix else None, dedupe,
+                          late_after)
+    counts = window_counts(recs.withColumn("word", F.col("text")), "word", window)
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(_update_log_writer(updates_dir))
               .option("checkpointLocation", checkpoint))
@@ -144,11 +150,12 @@ def start_text_word_count(lines: DataFrame, updates_dir: str, checkpoint: str,
     With ``processing_time`` the records are stamped with the consumer's
     clock when their micro-batch runs, instead of their own timestamp.
     """
-    recs = stream_records(lines, f"{topic_prefix}textlines" if topic_prefix else None, dedupe)
     if processing_time:
-        recs = recs.withColumn("timestamp", F.current_timestamp())
+        lines = lines.withColumn("timestamp", F.current_timestamp())
+    recs = stream_records(lines, f"{topic_prefix}textlines" if topic_prefix else None, dedupe,
+                          late_after)
     toks = recs.select("timestamp", F.explode(tokens("text")).alias("word"))
-    counts = window_counts(toks, "word", window, late_after)
+    counts = window_counts(toks, "word", window)
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(_update_log_writer(updates_dir))
               .option("checkpointLocation", checkpoint))

@@ -142,3 +142,23 @@ def test_processing_time_keeps_totals_per_word(spark, scratch):
     for (_, word), n in batch_counts(spark, unique).items():
         want[word] += n
     assert totals == want
+
+
+def test_watermark_drops_late_records_and_keeps_dedupe(spark, scratch):
+    src = f"{scratch}/src"
+    write_batch(src, "b0", [(0, 0, "early bird", 1.0)], "textlines", 0)
+    write_batch(src, "b1", [(0, 1, "much later", 5000.0)], "textlines", 1)
+    write_batch(src, "b2", [(0, 2, "still later", 5001.0)], "textlines", 2)
+    # Late rows are judged by the watermark of the previous micro-batch, so
+    # the late record comes two batches after the jump, with a copy of an
+    # earlier record that the de-duplication still remembers.
+    write_batch(src, "b3", [(0, 3, "late bird", 2.0), (0, 1, "much later", 5000.0)],
+                "textlines", 3)
+    q = jobs.start_text_word_count(stream_topic_dump(spark, src, max_files_per_trigger=1),
+                                   f"{scratch}/updates", f"{scratch}/ck", trigger=ONCE,
+                                   late_after="60 seconds")
+    run_once(q)
+    got = latest(read_update_log(spark, f"{scratch}/updates"))
+    base = int(T0.timestamp() * 1000)
+    assert got == {(base, "early"): 1, (base, "bird"): 1, (base + 5_000_000, "much"): 1,
+                   (base + 5_000_000, "still"): 1, (base + 5_000_000, "later"): 2}
