@@ -8,8 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import duck_views
-from test_operators import union_find
+from support import duck_views, union_find
 from streamtally.plans import jobs, logins, words
 from streamtally.plans.common import failed_logins, text_records, text_tokens, well_formed_logs
 from streamtally.operators.counting import with_time_window

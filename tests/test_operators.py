@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from support import union_find
 from streamtally.operators.components import linked_groups
 from streamtally.operators.counting import expand_updates, route, running_totals, window_count
 from streamtally.operators.prefix import blocked_running, with_stream_time
@@ -101,33 +102,6 @@ def test_gap_sessions_cross_hour_boundaries(spark):
     assert got == sorted(want)
 
 
-def union_find(edges):
-    parent = {}
-
-    def find(x):
-        parent.setdefault(x, x)
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    by_via = defaultdict(list)
-    for n, v in edges:
-        if n is None or v is None:
-            continue
-        find(n)
-        by_via[v].append(n)
-    for nodes in by_via.values():
-        for other in nodes[1:]:
-            a, b = find(nodes[0]), find(other)
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-    groups = defaultdict(list)
-    for n in list(parent):
-        groups[find(n)].append(n)
-    return {n: min(members) for members in groups.values() for n in members}
-
-
 def test_linked_groups_match_union_find(spark):
     rnd = random.Random(3)
     edges = [(f"u{rnd.randint(0, 40):02d}", f"ip{rnd.randint(0, 30)}") for _ in range(60)]

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, duck_views
+from support import assert_same_rows, data_root, duck_views
 from streamtally.plans import feeds, jobs, logins, store, topics, words
 from streamtally.plans import feeds_sql, jobs_sql, logins_sql, store_sql, topics_sql, words_sql
 
