@@ -41,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--resume-offsets", help="consumer-offsets Parquet table")
     p.add_argument("--group", help="consumer group whose commits to resume from")
     p.add_argument("--checkpoint", required=True)
-    p.add_argument("--words-dir", help="tokenizer output (word topic dump)")
+    p.add_argument("--words-dir", help="tokenizer output as a word topic dump; "
+                                       "without it, words go to the Kafka topic <prefix>words")
     p.add_argument("--updates-dir", help="word-count update log")
     p.add_argument("--out-dir", help="failed-login updates and outboxes")
     p.add_argument("--window", default="10 seconds")
@@ -79,7 +80,9 @@ def main(argv: list[str] | None = None) -> None:
     trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
     prefix = args.topic_prefix
     if args.job == "tokenizer":
-        q = jobs.start_tokenizer(source, args.words_dir, args.checkpoint, prefix, trigger, dedupe)
+        to_kafka = args.bootstrap_servers if not args.words_dir else None
+        q = jobs.start_tokenizer(source, args.words_dir, args.checkpoint, prefix, trigger, dedupe,
+                                 to_kafka)
     elif args.job == "word-count":
         q = jobs.start_word_count(source, args.updates_dir, args.checkpoint, prefix, args.window,
                                   args.late_after, trigger, dedupe)

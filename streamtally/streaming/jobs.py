@@ -73,15 +73,17 @@ def tokenized(records: DataFrame) -> DataFrame:
                           F.col("timestamp").alias("ts"))
 
 
-def start_tokenizer(records: DataFrame, words_dir: str, checkpoint: str,
+def start_tokenizer(records: DataFrame, words_dir: str | None, checkpoint: str,
                     topic_prefix: str = "", trigger: dict | None = None,
-                    dedupe: bool = True) -> StreamingQuery:
-    """Stream text lines into the word topic (file dump at ``words_dir``).
-
-    Each token becomes a keyless record with the source record's timestamp;
-    its source partition, offset and position travel as header columns.  The
-    file sink commits each micro-batch once through its log in the
-    checkpoint, so a restart neither repeats nor skips records.
+                    dedupe: bool = True, bootstrap_servers: str | None = None) -> StreamingQuery:
+    """Stream text lines into the word topic.
+
+    Each token becomes a keyless record with the source record's timestamp.
+    With ``words_dir`` the topic is a file dump there: the source partition,
+    offset and position travel as extra columns, and the file sink commits
+    each micro-batch once through its log in the checkpoint, so a restart
+    neither repeats nor skips records.  With ``bootstrap_servers`` instead,
+    key and value go to the Kafka topic ``<prefix>words`` (at least once).
     """
     toks = tokenized(stream_records(records, f"{topic_prefix}textlines" if topic_prefix else None,
                                     dedupe))
@@ -96,8 +98,14 @@ def start_tokenizer(records: DataFrame, words_dir: str, checkpoint: str,
         F.col("offset").alias("source_offset"),
         F.col("position"),
     )
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("path", words_dir).option("checkpointLocation", checkpoint))
+    if bootstrap_servers:
+        writer = (out.select("key", "value").writeStream.format("kafka")
+                  .option("kafka.bootstrap.servers", bootstrap_servers)
+                  .option("topic", f"{topic_prefix}words")
+                  .option("checkpointLocation", checkpoint))
+    else:
+        writer = (out.writeStream.format("parquet").outputMode("append")
+                  .option("path", words_dir).option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
 

@@ -72,3 +72,23 @@ def test_feed_keeps_file_lines_together_and_in_order(spark, scratch):
     assert [v for _, v in by_path["a.txt"]] == ["one", "two", "three"]
     assert [v for _, v in by_path["b.txt"]] == ["﻿x", "y"]
     assert all(len({p for p, _ in lines}) == 1 for lines in by_path.values())
+
+
+def test_text_files_from_disk_feed_the_topic(spark, scratch):
+    from streamtally.sources.files import read_text_files, stream_text_lines
+    from streamtally.plans.jobs import run_once
+
+    folder = os.path.join(scratch, "books")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", newline="") as fh:
+        fh.write("first line\r\n\r\n  second \r\nlast")
+    with open(os.path.join(folder, "b.txt"), "w") as fh:
+        fh.write("only\n\t\n")
+    files = read_text_files(spark, folder)
+    assert files.count() == 2
+    assert feed_text_files(files, os.path.join(scratch, "topic")) == 4
+    lines = stream_text_lines(spark, folder)
+    q = (lines.writeStream.format("parquet").option("path", os.path.join(scratch, "lines"))
+         .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
+    run_once(q)
+    assert spark.read.parquet(os.path.join(scratch, "lines")).count() == 6
