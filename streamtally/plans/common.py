@@ -91,8 +91,8 @@ def well_formed_logs(spark: SparkSession, tables_dir: str,
 def failed_logins(spark: SparkSession, tables_dir: str,
                   fields: tuple[str, ...] | list[str] = SHORT_LOG_FIELDS) -> DataFrame:
     """Well-formed lines whose action is exactly a failed login."""
-    return parsed_logs(spark, tables_dir, fields,
-                       where=F.col("well_formed") & (F.col("action") == F.lit(FAILED)))
+    # The action is null on malformed lines, so one test covers both.
+    return parsed_logs(spark, tables_dir, fields, where=F.col("action") == F.lit(FAILED))
 
 
 def text_failures(spark: SparkSession, tables_dir: str, needle: str = FAILURE_TEXT) -> DataFrame:
