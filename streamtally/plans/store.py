@@ -96,11 +96,13 @@ def replayed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_count_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The stored table after applying an update feed in (batch_id, seq) order.
 
-    Replayed batches repeat their rows and apply once; the last update of a
-    (window, word) wins even when it is lower.  Stored rows with a null word
-    are kept as they are.
+    Replayed batches repeat their rows and apply once: a replayed row has the
+    same (batch_id, seq) and count, so the last update per (window, word) is
+    the same with or without it, and no de-duplicating shuffle is needed.
+    The last update wins even when it is lower.  Stored rows with a null
+    word are kept as they are.
     """
-    latest = last_updates(updates.dropDuplicates(["batch_id", "seq"]))
+    latest = last_updates(updates)
     return upsert(stored.select("time_window", "word", "count"), latest)
 
 

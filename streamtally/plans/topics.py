@@ -61,8 +61,8 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_record_report(spark: SparkSession, tables_dir: str, threshold_s: float = 60.0) -> DataFrame:
     """Records more than ``threshold_s`` seconds behind their partition's stream time."""
-    recs = distinct_records(all_topics(spark, tables_dir)).select(
-        "topic", "partition", "offset", "timestamp")
+    recs = distinct_records(all_topics(spark, tables_dir).select(
+        "topic", "partition", "offset", "timestamp"))
     timed = with_stream_time(recs)
     lateness = (F.unix_micros("stream_time") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
     return (timed.withColumn("lateness_seconds", lateness)
@@ -73,7 +73,7 @@ def late_record_report(spark: SparkSession, tables_dir: str, threshold_s: float
 def retry_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads written more than once: equal key, value and timestamp at
     different offsets of one topic."""
-    recs = distinct_records(all_topics(spark, tables_dir)).where(F.col("value").isNotNull())
+    recs = distinct_records(all_topics(spark, tables_dir).where(F.col("value").isNotNull()))
     return (recs.groupBy("topic", "key", "value", "timestamp")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min(F.struct("partition", "offset")).alias("first"))
