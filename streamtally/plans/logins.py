@@ -61,24 +61,22 @@ def failed_login_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
         "key", "time_window", "count", "route")
 
 
-def alert_messages(spark: SparkSession, tables_dir: str, channel: str = DEFAULT_CHANNEL,
-                   alert_above: int = 1) -> DataFrame:
-    """The alert outbox: one message per update above the alert threshold."""
-    counts = failure_window_counts(spark, tables_dir)
+def alert_outbox(counts: DataFrame, channel: str = DEFAULT_CHANNEL,
+                 alert_above: int = 1) -> DataFrame:
+    """Alert rows from failure totals per (key, time_window) in column ``n``:
+    one message per update above the alert threshold."""
     ups = expand_updates(counts, ["key", "time_window"], total="n")
     return (ups.where(F.col("count") > F.lit(alert_above))
             .select("key", "time_window", "count",
                     alert_text(F.col("key"), F.col("count"), channel).alias("message")))
 
 
-def email_messages(spark: SparkSession, tables_dir: str,
-                   recipient: str = DEFAULT_RECIPIENT) -> DataFrame:
-    """The e-mail outbox: one message per update on the e-mail route.
+def email_outbox(counts: DataFrame, recipient: str = DEFAULT_RECIPIENT) -> DataFrame:
+    """E-mail rows from failure totals per (key, time_window).
 
     Under per-record updates only the first failure of a window reaches the
     e-mail route, so this needs no expansion: one row per (key, window).
     """
-    counts = failure_window_counts(spark, tables_dir)
     first = counts.select("key", "time_window", F.lit(1).cast("long").alias("count"))
     return first.select(
         "key", "time_window", "count",
@@ -89,6 +87,18 @@ def email_messages(spark: SparkSession, tables_dir: str,
     )
 
 
+def alert_messages(spark: SparkSession, tables_dir: str, channel: str = DEFAULT_CHANNEL,
+                   alert_above: int = 1) -> DataFrame:
+    """The alert outbox: one message per update above the alert threshold."""
+    return alert_outbox(failure_window_counts(spark, tables_dir), channel, alert_above)
+
+
+def email_messages(spark: SparkSession, tables_dir: str,
+                   recipient: str = DEFAULT_RECIPIENT) -> DataFrame:
+    """The e-mail outbox: one message per update on the e-mail route."""
+    return email_outbox(failure_window_counts(spark, tables_dir), recipient)
+
+
 def alert_summary_per_key_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notifications per user key and UTC day: windows, alert windows, e-mails,
     alerts and the first alerted window.  Computed from window totals, so no
@@ -349,10 +359,28 @@ def user_ip_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                "cluster_size")
 
 
-def _hour_span(wf: DataFrame) -> DataFrame:
-    """Number of UTC hours from the first to the last hour holding a line, as a scalar."""
-    hours = F.floor(epoch_micros("event_time") / F.lit(HOUR_US))
-    return wf.agg((F.max(hours) - F.min(hours) + F.lit(1)).alias("h"))
+def user_hour_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and UTC hour of event time with a well-formed line: attempts,
+    failures and distinct addresses.
+
+    The log is parsed and de-duplicated once here; the result (at most one
+    row per user and hour, far smaller than the log) is checkpointed to the
+    session's checkpoint folder, so the models that read it several times
+    do not parse the log again and a lost executor does not recompute it.
+    """
+    wf = well_formed_logs(spark, tables_dir, ["event_time", "user_id", "action", "ip_address"])
+    feats = (wf.groupBy("user_id", bucket_start_ts("event_time", HOUR_US).alias("hour_start"))
+             .agg(F.count(F.lit(1)).alias("attempts"),
+                  F.sum((F.col("action") == F.lit(FAILED)).cast("long")).alias("failures"),
+                  F.countDistinct("ip_address").alias("distinct_ips")))
+    return feats.checkpoint()
+
+
+def _hour_span(feats: DataFrame, *extra: Column):
+    """One row from the user-hour features: ``h``, the number of UTC hours
+    from the first to the last hour holding a line, plus ``extra`` aggregates."""
+    hours = F.floor(epoch_micros("hour_start") / F.lit(HOUR_US))
+    return feats.agg((F.max(hours) - F.min(hours) + F.lit(1)).alias("h"), *extra).first()
 
 
 def user_failure_baseline(spark: SparkSession, tables_dir: str, sigmas: float = 3.0) -> DataFrame:
@@ -360,13 +388,12 @@ def user_failure_baseline(spark: SparkSession, tables_dir: str, sigmas: float =
     deviations, over all hours of the log (zero hours included).
 
     Zero hours never need a row: mean and variance come from the sums of
-    c and c squared over the non-zero hours and the hour count.
+    c and c squared over the non-zero hours and the hour count.  The window
+    per user holds at most one row per hour of the log.
     """
-    wf = well_formed_logs(spark, tables_dir)
-    n_hours = _hour_span(wf).scalar()
-    per_hour = (wf.where(F.col("action") == F.lit(FAILED))
-                .groupBy("user_id", bucket_start_ts("event_time", HOUR_US).alias("hour_start"))
-                .agg(F.count(F.lit(1)).alias("failures")))
+    feats = user_hour_features(spark, tables_dir)
+    n_hours = _hour_span(feats)["h"]
+    per_hour = feats.where(F.col("failures") > 0).select("user_id", "hour_start", "failures")
     w = Window.partitionBy("user_id")
     mean = F.sum("failures").over(w) / n_hours
     second = F.sum(F.col("failures") * F.col("failures")).over(w) / n_hours
@@ -399,20 +426,17 @@ def login_anomaly_model(spark: SparkSession, tables_dir: str, threshold: float =
     (:func:`poisson_surprise`); it is anomalous above ``threshold`` nats,
     a tail probability below about ``exp(-threshold)``.
 
-    Training is two grouped aggregations and scoring one join with the
-    per-user model, all of it distributed; only one row of population totals
-    and the hour span reach the driver.
+    Training is a grouped aggregation over the checkpointed user-hour
+    features (:func:`user_hour_features`) and scoring one join with the
+    per-user model, all of it distributed; only one row of population
+    totals and the hour span reach the driver.
     """
-    wf = well_formed_logs(spark, tables_dir, ["event_time", "user_id", "action", "ip_address"])
-    n_hours = _hour_span(wf).scalar()
-    feats = (wf.groupBy("user_id", bucket_start_ts("event_time", HOUR_US).alias("hour_start"))
-             .agg(F.count(F.lit(1)).alias("attempts"),
-                  F.sum((F.col("action") == F.lit(FAILED)).cast("long")).alias("failures"),
-                  F.countDistinct("ip_address").alias("distinct_ips")))
+    feats = user_hour_features(spark, tables_dir)
     names = ["attempts", "failures", "distinct_ips"]
+    population = _hour_span(feats, F.countDistinct("user_id").alias("users"),
+                            *[F.sum(f).alias(f"{f}_all") for f in names])
+    n_hours = population["h"]
     per_user = feats.groupBy("user_id").agg(*[F.sum(f).alias(f"{f}_total") for f in names])
-    population = per_user.agg(F.count(F.lit(1)).alias("users"),
-                              *[F.sum(f"{f}_total").alias(f"{f}_all") for f in names]).first()
     model = per_user.select(
         "user_id",
         *[((F.col(f"{f}_total")
@@ -485,8 +509,11 @@ def notification_delivery(spark: SparkSession, tables_dir: str,
     """
     from streamtally.sinks.delivery import deliver, read_ledger
     ledger = work_dir(spark, "delivery-ledger")
-    alerts = alert_messages(spark, tables_dir)
-    emails = email_messages(spark, tables_dir)
+    # Both outboxes derive from the failure totals; they are computed once
+    # and checkpointed, so the deliveries do not read the log again.
+    counts = failure_window_counts(spark, tables_dir).checkpoint()
+    alerts = alert_outbox(counts)
+    emails = email_outbox(counts)
     for _ in range(2):
         deliver(alerts, "alert", ledger, alert_sender)
         deliver(emails, "email", ledger, email_sender)
