@@ -1,23 +1,29 @@
-"""Gap-based sessions and runs, computed in two levels so a busy key does not
-put its whole history in one task."""
+"""Gap-based sessions, computed in two levels so a busy key does not put its
+whole history in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.time import HOUR_US, epoch_micros
+from streamtally.functions.time import DAY_US, HOUR_US, epoch_micros
+from streamtally.operators.prefix import blocked_running
 
 
 def gap_sessions(events: DataFrame, keys: list[str], ts: str, gap_us: int,
-                 bucket_us: int = HOUR_US) -> DataFrame:
+                 bucket_us: int = HOUR_US, block_us: int = DAY_US) -> DataFrame:
     """Group events into sessions: a new session starts when the gap to the
     previous event of the key exceeds ``gap_us``; equal times share a session.
 
     Level one builds sessions inside (key, time bucket) with Spark's
-    ``session_window``; level two joins the bucket-edge sessions whose gap is
-    within ``gap_us``.  Level two only sees a few sessions per key and bucket.
-    Returns keys, ``session_start``, ``session_end`` and ``events``.
+    ``session_window``.  Level two stitches neighbouring bucket sessions
+    whose gap is at most ``gap_us``: each bucket session learns the latest
+    end among the key's earlier sessions and whether it starts a session,
+    and a running count of starts numbers the sessions.  Both running
+    aggregates work in ``block_us`` blocks with a small carried summary
+    (:func:`streamtally.operators.prefix.blocked_running`), so no task
+    orders all of one key's sessions.  Returns keys, ``session_start``,
+    ``session_end`` and ``events``.
     """
     # session_window joins an event to a session when it lies strictly
     # inside start..last+gap; one extra microsecond makes a gap of exactly
@@ -26,12 +32,16 @@ def gap_sessions(events: DataFrame, keys: list[str], ts: str, gap_us: int,
     local = (events.withColumn("_bucket", F.floor(epoch_micros(ts) / F.lit(bucket_us)))
              .groupBy(*keys, "_bucket", F.session_window(ts, gap))
              .agg(F.min(ts).alias("_start"), F.max(ts).alias("_end"),
-                  F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy(*keys).orderBy("_start")
-    gap_before = epoch_micros("_start") - epoch_micros(F.lag("_end").over(w))
-    starts = F.coalesce(gap_before > F.lit(gap_us), F.lit(True)).cast("int")
-    numbered = local.withColumn("_new", starts).withColumn(
-        "_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+                  F.count(F.lit(1)).alias("_n"))
+             .withColumn("_start_us", epoch_micros("_start"))
+             .withColumn("_end_us", epoch_micros("_end")))
+    block = F.floor(F.col("_start_us") / F.lit(block_us))
+    with_prev = blocked_running(local, keys, block, ["_start_us"], "_end_us", "_prev_end",
+                                how="max", inclusive=False)
+    starts = with_prev.withColumn("_new", F.coalesce(
+        (F.col("_start_us") - F.col("_prev_end")) > F.lit(gap_us), F.lit(True)).cast("long"))
+    numbered = blocked_running(starts, keys, block, ["_start_us"], "_new", "_sid",
+                               how="sum", inclusive=True)
     return (numbered.groupBy(*keys, "_sid")
             .agg(F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
                  F.sum("_n").alias("events"))

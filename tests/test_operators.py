@@ -7,6 +7,7 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -88,13 +89,15 @@ def test_stream_time_is_max_of_lower_offsets(spark):
         assert got[(p, o)] == (max(earlier) if earlier else None)
 
 
-def test_gap_sessions_cross_hour_boundaries(spark):
+@pytest.mark.parametrize("block_us", [24 * 3600 * 1_000_000, 3600 * 1_000_000])
+def test_gap_sessions_cross_hour_boundaries(spark, block_us):
     # Gaps of exactly 60 s join a session (3640 -> 3700), 61 s split it (3700 -> 3761).
     secs = [0, 30, 95, 3590, 3640, 3700, 3761, 7300]
     rows = [("u", T0 + dt.timedelta(seconds=s)) for s in secs] + [("v", T0), ("v", T0)]
     df = spark.createDataFrame(rows, "user string, ts timestamp")
     got = sorted((r.user, r.session_start, r.events)
-                 for r in gap_sessions(df, ["user"], "ts", 60 * 1_000_000).collect())
+                 for r in gap_sessions(df, ["user"], "ts", 60 * 1_000_000,
+                                       block_us=block_us).collect())
     want = [("u", T0, 2), ("u", T0 + dt.timedelta(seconds=95), 1),
             ("u", T0 + dt.timedelta(seconds=3590), 3), ("u", T0 + dt.timedelta(seconds=3761), 1),
             ("u", T0 + dt.timedelta(seconds=7300), 1),
