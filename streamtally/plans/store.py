@@ -43,11 +43,16 @@ def hourly_word_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_counts_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broken rules in the stored table, one row per stored row and problem."""
     stored = read_table(spark, tables_dir, "windowed_counts")
-    pair_rows = Window.partitionBy("time_window", "word")
-    checked = stored.withColumn("_dups", F.count(F.lit(1)).over(pair_rows))
+    # Repeated (window, word) pairs come from a grouped count, partially
+    # aggregated before its shuffle, and are joined back to their rows; a
+    # null word never matches the join, so its repeats are not duplicates.
+    repeated = (stored.where(F.col("word").isNotNull())
+                .groupBy("time_window", "word").agg(F.count(F.lit(1)).alias("_dups"))
+                .where(F.col("_dups") > 1))
+    checked = stored.join(repeated, ["time_window", "word"], "left")
     problems = F.array(
         F.when(F.col("word").isNull(), F.lit("null_word")),
-        F.when(F.col("word").isNotNull() & (F.col("_dups") > 1), F.lit("duplicate_pair")),
+        F.when(F.col("_dups").isNotNull(), F.lit("duplicate_pair")),
         F.when(F.pmod("time_window", F.lit(WINDOW_US // 1000)) != 0, F.lit("misaligned_window")),
         F.when(F.col("count") < 1, F.lit("non_positive_count")),
     )
