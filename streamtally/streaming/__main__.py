@@ -48,6 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--window", default="10 seconds")
     p.add_argument("--window-ms", type=int, default=10_000)
     p.add_argument("--late-after", help="watermark delay; omit to never drop late records")
+    p.add_argument("--processing-time", action="store_true",
+                   help="window records by the consumer's clock, not their own timestamp")
     p.add_argument("--needle", default="login failed")
     p.add_argument("--alert-above", type=int, default=1)
     p.add_argument("--email-above", type=int, default=0)
@@ -85,14 +87,16 @@ def main(argv: list[str] | None = None) -> None:
                                  to_kafka)
     elif args.job == "word-count":
         q = jobs.start_word_count(source, args.updates_dir, args.checkpoint, prefix, args.window,
-                                  args.late_after, trigger, dedupe)
+                                  args.late_after, trigger, dedupe, args.processing_time)
     elif args.job == "text-word-count":
         q = jobs.start_text_word_count(source, args.updates_dir, args.checkpoint, prefix,
-                                       args.window, args.late_after, trigger, dedupe)
+                                       args.window, args.late_after, trigger, dedupe,
+                                       args.processing_time)
     else:
         q = jobs.start_failed_logins(source, args.out_dir, args.checkpoint, prefix, args.needle,
                                      args.window_ms, args.alert_above, args.email_above,
-                                     args.channel, args.recipient, trigger, dedupe)
+                                     args.channel, args.recipient, trigger, dedupe,
+                                     args.processing_time)
     q.awaitTermination()
 
 

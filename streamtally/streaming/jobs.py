@@ -133,13 +133,17 @@ def _update_log_writer(updates_dir: str):
 def start_word_count(words: DataFrame, updates_dir: str, checkpoint: str,
                      topic_prefix: str = "", window: str = "10 seconds",
                      late_after: str | None = None, trigger: dict | None = None,
-                     dedupe: bool = True) -> StreamingQuery:
+                     dedupe: bool = True, processing_time: bool = False) -> StreamingQuery:
     """Count words of the word topic per window and log every changed count.
 
     Update mode emits, per micro-batch, the new total of each (window, word)
     that changed; the batch is appended to the update log that the result
-    table is merged from (:mod:`streamtally.sinks.results`).
+    table is merged from (:mod:`streamtally.sinks.results`).  With
+    ``processing_time`` records are stamped with the consumer's clock when
+    their micro-batch runs, instead of their own timestamp.
     """
+    if processing_time:
+        words = words.withColumn("timestamp", F.current_timestamp())
     recs = stream_records(words, f"{topic_prefix}words" if topic_prefix else None, dedupe,
                           late_after)
     counts = window_counts(recs.withColumn("word", F.col("text")), "word", window)
@@ -230,12 +234,17 @@ def start_failed_logins(logs: DataFrame, out_dir: str, checkpoint: str, topic_pr
                         needle: str = "login failed", window_ms: int = 10_000,
                         alert_above: int = 1, email_above: int = 0,
                         channel: str = DEFAULT_CHANNEL, recipient: str = DEFAULT_RECIPIENT,
-                        trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
+                        trigger: dict | None = None, dedupe: bool = True,
+                        processing_time: bool = False) -> StreamingQuery:
     """Detect failed logins and write routed updates plus both outboxes.
 
     One query serves both routes through one ``foreachBatch``, so the count
     state exists once.  The checkpoint holds the per-(key, window) totals.
+    With ``processing_time`` records are windowed by the consumer's clock
+    when their micro-batch runs.
     """
+    if processing_time:
+        logs = logs.withColumn("timestamp", F.current_timestamp())
     recs = stream_records(logs, f"{topic_prefix}loglines" if topic_prefix else None, dedupe)
     ups = failure_updates(recs, needle, "|", window_ms, alert_above, email_above)
     writer = (ups.writeStream.outputMode("update")

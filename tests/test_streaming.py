@@ -162,3 +162,18 @@ def test_watermark_drops_late_records_and_keeps_dedupe(spark, scratch):
     base = int(T0.timestamp() * 1000)
     assert got == {(base, "early"): 1, (base, "bird"): 1, (base + 5_000_000, "much"): 1,
                    (base + 5_000_000, "still"): 1, (base + 5_000_000, "later"): 2}
+
+
+def test_failed_logins_in_processing_time_keep_totals(spark, scratch):
+    src = f"{scratch}/src"
+    ann = FAILURES.format(u="ann")
+    write_batch(src, "b0", [(0, 0, ann, 1.0), (0, 1, ann, 20_000.0), (0, 2, ann, 90_000.0)],
+                "loglines", 0)
+    q = jobs.start_failed_logins(stream_topic_dump(spark, src), f"{scratch}/out",
+                                 f"{scratch}/ck", trigger=ONCE, processing_time=True)
+    run_once(q)
+    ups = read_outbox(spark, f"{scratch}/out", "updates").collect()
+    # One micro-batch shares one clock reading, so the three failures, hours
+    # apart by their own timestamps, fall in one window: counts 1, 2, 3.
+    assert sorted(r["count"] for r in ups) == [1, 2, 3]
+    assert len({r.time_window for r in ups}) == 1
