@@ -96,7 +96,7 @@ def main(argv: list[str] | None = None) -> None:
         q = jobs.start_failed_logins(source, args.out_dir, args.checkpoint, prefix, args.needle,
                                      args.window_ms, args.alert_above, args.email_above,
                                      args.channel, args.recipient, trigger, dedupe,
-                                     args.processing_time)
+                                     args.processing_time, args.late_after)
     q.awaitTermination()
 
 

@@ -205,22 +205,43 @@ def _per_record_updates(key: tuple, batches: Iterator[pd.DataFrame],
                             "count": counts})
 
 
+def _expiring_updates(window_ms: int):
+    """:func:`_per_record_updates` whose state ends with its window: once the
+    event-time watermark passes the window's end, no record of the window
+    can arrive any more, so its running total is removed."""
+    def updates(key: tuple, batches: Iterator[pd.DataFrame],
+                state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        yield from _per_record_updates(key, batches, state)
+        if state.exists:
+            state.setTimeoutTimestamp(int(key[1]) + int(window_ms))
+    return updates
+
+
 def failure_updates(logs: DataFrame, needle: str = "login failed", delimiter: str = "|",
                     window_ms: int = 10_000, alert_above: int = 1,
-                    email_above: int = 0) -> DataFrame:
+                    email_above: int = 0, expire: bool = False) -> DataFrame:
     """Streaming per-failure count updates with routes.
 
     A failure is a record whose text contains ``needle``; its key is the
     text before the first ``delimiter``.  Each failure of a (key, window)
     emits the next count, and the route is ``alert`` above ``alert_above``,
-    else ``email`` above ``email_above``.
+    else ``email`` above ``email_above``.  With ``expire`` (the input must
+    carry a watermark on ``timestamp``) a window's total is dropped from
+    state once the watermark passes the window's end.
     """
     fails = (logs.where(F.col("text").contains(needle))
              .select(first_field("text", delimiter).alias("key"),
-                     bucket_start_ms("timestamp", window_ms * 1000).alias("time_window")))
+                     bucket_start_ms("timestamp", window_ms * 1000).alias("time_window"),
+                     "timestamp"))
+    if expire:
+        fn, timeout = _expiring_updates(window_ms), GroupStateTimeout.EventTimeTimeout
+    else:
+        fn, timeout = _per_record_updates, GroupStateTimeout.NoTimeout
     ups = fails.groupBy("key", "time_window").applyInPandasWithState(
-        _per_record_updates, UPDATE_SCHEMA, COUNT_STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout)
+        fn, UPDATE_SCHEMA, COUNT_STATE_SCHEMA, "update", timeout)
     return ups.withColumn("route", route("count", alert_above, email_above))
 
 
@@ -235,18 +256,24 @@ def start_failed_logins(logs: DataFrame, out_dir: str, checkpoint: str, topic_pr
                         alert_above: int = 1, email_above: int = 0,
                         channel: str = DEFAULT_CHANNEL, recipient: str = DEFAULT_RECIPIENT,
                         trigger: dict | None = None, dedupe: bool = True,
-                        processing_time: bool = False) -> StreamingQuery:
+                        processing_time: bool = False,
+                        late_after: str | None = None) -> StreamingQuery:
     """Detect failed logins and write routed updates plus both outboxes.
 
     One query serves both routes through one ``foreachBatch``, so the count
     state exists once.  The checkpoint holds the per-(key, window) totals.
     With ``processing_time`` records are windowed by the consumer's clock
-    when their micro-batch runs.
+    when their micro-batch runs.  With ``late_after`` a watermark of that
+    delay drops records behind it and removes a window's total from state
+    once the watermark passes the window's end; without it, every total is
+    kept for good.
     """
     if processing_time:
         logs = logs.withColumn("timestamp", F.current_timestamp())
-    recs = stream_records(logs, f"{topic_prefix}loglines" if topic_prefix else None, dedupe)
-    ups = failure_updates(recs, needle, "|", window_ms, alert_above, email_above)
+    recs = stream_records(logs, f"{topic_prefix}loglines" if topic_prefix else None, dedupe,
+                          late_after)
+    ups = failure_updates(recs, needle, "|", window_ms, alert_above, email_above,
+                          expire=late_after is not None)
     writer = (ups.writeStream.outputMode("update")
               .foreachBatch(_outbox_writer(out_dir, channel, recipient))
               .option("checkpointLocation", checkpoint))

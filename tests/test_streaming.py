@@ -177,3 +177,28 @@ def test_failed_logins_in_processing_time_keep_totals(spark, scratch):
     # apart by their own timestamps, fall in one window: counts 1, 2, 3.
     assert sorted(r["count"] for r in ups) == [1, 2, 3]
     assert len({r.time_window for r in ups}) == 1
+
+
+def test_failed_login_windows_expire_under_a_watermark(spark, scratch):
+    src = f"{scratch}/src"
+    ann, bob = FAILURES.format(u="ann"), FAILURES.format(u="bob")
+    write_batch(src, "b0", [(0, 0, ann, 1.0), (0, 1, ann, 2.0)], "loglines", 0)
+    write_batch(src, "b1", [(0, 2, bob, 5000.0)], "loglines", 1)
+    write_batch(src, "b2", [(0, 3, bob, 5001.0)], "loglines", 2)
+    # A failure for ann's window long after the watermark passed it.
+    write_batch(src, "b3", [(0, 4, ann, 3.0), (0, 5, bob, 5002.0)], "loglines", 3)
+    q = jobs.start_failed_logins(stream_topic_dump(spark, src, max_files_per_trigger=1),
+                                 f"{scratch}/out", f"{scratch}/ck", trigger=ONCE,
+                                 late_after="60 seconds")
+    run_once(q)
+    ups = Counter((r.key, r["count"]) for r in
+                  read_outbox(spark, f"{scratch}/out", "updates").collect())
+    assert ups == Counter({("user_id: ann ", 1): 1, ("user_id: ann ", 2): 1,
+                           ("user_id: bob ", 1): 1, ("user_id: bob ", 2): 1,
+                           ("user_id: bob ", 3): 1})
+    # The counter's state dropped ann's window once the watermark passed it,
+    # leaving bob's window as its only total.
+    counter = [op for p in q.recentProgress for op in p["stateOperators"]
+               if op["operatorName"] == "applyInPandasWithState"]
+    assert sum(op["numRowsRemoved"] for op in counter) == 1
+    assert counter[-1]["numRowsTotal"] == 1
