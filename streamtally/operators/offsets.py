@@ -20,15 +20,17 @@ def mark_resumed(records: DataFrame, positions: DataFrame, out: str = "resumed")
 
     Per partition, records at or after the committed offset are resumed.  A
     partition without a commit, or with a commit below its smallest retained
-    offset, is read from its start.  ``positions`` has one row per partition,
-    so the join against it is cheap and Spark broadcasts it when small.
+    offset, is read from its start.  The resume points have one row per
+    topic partition, a size bounded by the topic's partition count, so they
+    are broadcast: a topic has few partitions, and a shuffle join on the
+    partition number would put each partition's records in one task.
     """
     first = records.groupBy("partition").agg(F.min("offset").alias("_first"))
     starts = (first.join(positions, "partition", "left")
               .select("partition", F.when(F.col("committed_offset") >= F.col("_first"),
                                           F.col("committed_offset"))
                       .otherwise(F.col("_first")).alias("_resume_at")))
-    return (records.join(starts, "partition", "left")
+    return (records.join(F.broadcast(starts), "partition", "left")
             .withColumn(out, F.col("offset") >= F.col("_resume_at"))
             .drop("_resume_at"))
 
