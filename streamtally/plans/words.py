@@ -88,10 +88,12 @@ def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.01)
     """Heavy-hitter words holding at least ``share`` of all tokens, with counts.
 
     Counts are exact: a grouped count with map-side partial aggregation keeps
-    one row per word and task before the shuffle, and the token total is a
-    scalar subquery over the same per-word counts.
+    one row per word and task before the shuffle.  The per-word counts (one
+    row per distinct word) are checkpointed, so the token total and the
+    filter read them without tokenizing the topic twice.
     """
-    counts = text_tokens(spark, tables_dir).groupBy("word").agg(F.count(F.lit(1)).alias("c"))
+    counts = (text_tokens(spark, tables_dir).groupBy("word")
+              .agg(F.count(F.lit(1)).alias("c")).checkpoint())
     total = counts.agg(F.sum("c")).scalar()
     return (counts.where(F.col("c") >= F.lit(share) * total)
             .select("word", F.col("c").cast("double").alias("count")))
