@@ -232,10 +232,12 @@ def failure_updates(logs: DataFrame, needle: str = "login failed", delimiter: st
     carry a watermark on ``timestamp``) a window's total is dropped from
     state once the watermark passes the window's end.
     """
+    # Only the row count reaches Python; the record time stays in the rows
+    # only when the watermark needs it to drop late records.
     fails = (logs.where(F.col("text").contains(needle))
              .select(first_field("text", delimiter).alias("key"),
                      bucket_start_ms("timestamp", window_ms * 1000).alias("time_window"),
-                     "timestamp"))
+                     *(["timestamp"] if expire else [])))
     if expire:
         fn, timeout = _expiring_updates(window_ms), GroupStateTimeout.EventTimeTimeout
     else:
