@@ -202,3 +202,22 @@ def test_failed_login_windows_expire_under_a_watermark(spark, scratch):
                if op["operatorName"] == "applyInPandasWithState"]
     assert sum(op["numRowsRemoved"] for op in counter) == 1
     assert counter[-1]["numRowsTotal"] == 1
+
+
+def test_command_line_runner_drains_a_dump_folder(spark, scratch):
+    from streamtally.streaming.__main__ import main
+
+    src = f"{scratch}/src"
+    ann = FAILURES.format(u="ann")
+    write_batch(src, "b0", [(0, 0, ann, 1.0), (0, 1, ann, 2.0), (0, 2, "login ok", 3.0)],
+                "loglines", 0)
+    main(["failed-logins", "--source-dir", src, "--out-dir", f"{scratch}/out",
+          "--checkpoint", f"{scratch}/ck", "--once"])
+    ups = sorted((r.key, r["count"], r.route) for r in
+                 read_outbox(spark, f"{scratch}/out", "updates").collect())
+    assert ups == [("user_id: ann ", 1, "email"), ("user_id: ann ", 2, "alert")]
+    write_batch(src, "b1", [(0, 3, ann, 4.0)], "loglines", 1)
+    main(["failed-logins", "--source-dir", src, "--out-dir", f"{scratch}/out",
+          "--checkpoint", f"{scratch}/ck", "--once"])
+    counts = sorted(r["count"] for r in read_outbox(spark, f"{scratch}/out", "alerts").collect())
+    assert counts == [2, 3]
