@@ -76,3 +76,13 @@ def test_no_python_in_batch_plans(spark, tiny_dir, query):
 def test_top_words_cut_before_shuffle(spark, tiny_dir):
     plan = plan_of(store.top_words_per_window(spark, tiny_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_word_count_has_one_exchange_per_step(spark, small_dir):
+    with many_splits(spark):
+        plan = plan_of(words.windowed_word_count(spark, small_dir))
+    tree = plan.split("\n\n")[0]
+    exchanges = [line for line in tree.splitlines() if "Exchange" in line]
+    # Removing copies, the count itself and the newest-first order: one each.
+    assert len(exchanges) == 3
+    assert "hashpartitioning(time_window" in plan and "rangepartitioning(time_window" in plan
