@@ -72,9 +72,19 @@ def late_record_report(spark: SparkSession, tables_dir: str, threshold_s: float
 
 def retry_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads written more than once: equal key, value and timestamp at
-    different offsets of one topic."""
-    recs = distinct_records(all_topics(spark, tables_dir).where(F.col("value").isNotNull()))
-    return (recs.groupBy("topic", "key", "value", "timestamp")
+    different offsets of one topic.
+
+    Values are compared by length and SHA-256 digest, computed before the
+    shuffle, so the grouping moves 40 bytes per record instead of the whole
+    payload; two different values with the same length and digest would
+    need a SHA-256 collision.  Keys are short and compared as they are
+    (a null key equals a null key).
+    """
+    recs = distinct_records(all_topics(spark, tables_dir).where(F.col("value").isNotNull())
+                            .select("topic", "partition", "offset", "key", "timestamp",
+                                    F.length("value").alias("_len"),
+                                    F.sha2("value", 256).alias("_digest")))
+    return (recs.groupBy("topic", "key", "timestamp", "_len", "_digest")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min(F.struct("partition", "offset")).alias("first"))
             .where(F.col("copies") >= 2)
