@@ -112,26 +112,33 @@ def word_topic_quarantine(spark: SparkSession, tables_dir: str,
     """Records of the word topic a tokenizer could not have written, with the
     first reason that applies.  When paths are given, invalid records are
     written to a quarantine table and valid ones passed on unchanged."""
-    checked = classify_words(distinct_records(read_table(spark, tables_dir, "words")))
+    checked = classify_words(read_table(spark, tables_dir, "words"))
+    # Copies of a record classify alike, so records are classified first and
+    # only the invalid ones, with the reported columns, cross the shuffle
+    # that removes copies.
+    invalid = distinct_records(checked.where(F.col("reason").isNotNull())
+                               .select("topic", "partition", "offset", "text", "reason"))
     if quarantine_path:
-        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+        invalid.write.mode("overwrite").parquet(quarantine_path)
     if valid_path:
-        (checked.where(F.col("reason").isNull()).drop("text", "reason")
+        (distinct_records(checked.where(F.col("reason").isNull()).drop("text", "reason"))
          .write.mode("overwrite").parquet(valid_path))
-    return (checked.where(F.col("reason").isNotNull())
-            .select("partition", "offset", F.col("text").alias("value"), "reason"))
+    return invalid.select("partition", "offset", F.col("text").alias("value"), "reason")
 
 
 def textline_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Problem records of the text-line topic: tombstones, undecodable bytes,
     blank values and values with surrounding white space."""
-    recs = distinct_records(read_table(spark, tables_dir, "textlines"))
+    recs = read_table(spark, tables_dir, "textlines")
     text = decode_utf8("value")
     stripped = strip_blanks(text, STRIP_CHARS)
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
               .when(~is_valid_utf8("value"), F.lit("invalid_utf8"))
               .when(stripped == F.lit(""), F.lit("blank"))
               .when(stripped != text, F.lit("untrimmed")))
-    return (recs.select("partition", "offset", reason.alias("reason"),
-                        F.char_length(text).cast("long").alias("chars"))
-            .where(F.col("reason").isNotNull()))
+    # Classified before copies are removed: only problem records, as
+    # position, reason and length, cross the shuffle.
+    problems = (recs.select("topic", "partition", "offset", reason.alias("reason"),
+                            F.char_length(text).cast("long").alias("chars"))
+                .where(F.col("reason").isNotNull()))
+    return distinct_records(problems).select("partition", "offset", "reason", "chars")
