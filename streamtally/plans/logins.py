@@ -213,7 +213,7 @@ def daily_failures_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_failing_users(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The users with the most failed logins, ties by user id (code-point order)."""
-    per_user = failed_logins(spark, tables_dir).groupBy("user_id").agg(
+    per_user = failed_logins(spark, tables_dir, ["user_id"]).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("failures"))
     best = per_user.orderBy(F.desc("failures"), F.asc("user_id")).limit(top)
     w = Window.orderBy(F.desc("failures"), F.asc("user_id"))
@@ -310,14 +310,15 @@ def success_after_failures(spark: SparkSession, tables_dir: str, threshold: int
 
 def failure_sessions(spark: SparkSession, tables_dir: str, gap_us: int = 60 * SECOND_US) -> DataFrame:
     """Each user's failed logins grouped into sessions split by gaps over ``gap_us``."""
-    s = gap_sessions(failed_logins(spark, tables_dir), ["user_id"], "event_time", gap_us)
+    fails = failed_logins(spark, tables_dir, ["user_id", "event_time"])
+    s = gap_sessions(fails, ["user_id"], "event_time", gap_us)
     return s.select("user_id", "session_start", "session_end", F.col("events").alias("failures"))
 
 
 def sliding_failure_count(spark: SparkSession, tables_dir: str, size: str = "60 seconds",
                           slide: str = "10 seconds") -> DataFrame:
     """Failed logins per user in sliding windows (each failure falls in size/slide windows)."""
-    return (failed_logins(spark, tables_dir)
+    return (failed_logins(spark, tables_dir, ["user_id", "event_time"])
             .groupBy("user_id", F.window("event_time", size, slide).alias("w"))
             .agg(F.count(F.lit(1)).alias("failures"))
             .select("user_id", F.col("w.start").alias("window_start"),
@@ -352,7 +353,7 @@ def approx_distinct_users_per_hour(spark: SparkSession, tables_dir: str) -> Data
 
 def user_ip_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users clustered by failing logins from shared addresses (transitively)."""
-    edges = failed_logins(spark, tables_dir).select("user_id", "ip_address")
+    edges = failed_logins(spark, tables_dir, ["user_id", "ip_address"]).select("user_id", "ip_address")
     labels = linked_groups(edges, "user_id", "ip_address")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("user_id", F.col("label").alias("cluster"),
@@ -459,7 +460,7 @@ def longest_failure_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
     computed per (user, hour) block and carried across blocks, so a busy
     user's history is not sorted in one task.
     """
-    wf = (well_formed_logs(spark, tables_dir)
+    wf = (well_formed_logs(spark, tables_dir, ["user_id", "event_time", "action"])
           .where(F.col("action").isin(FAILED, SUCCEEDED))
           .withColumn("_succ", (F.col("action") == F.lit(SUCCEEDED)).cast("long"))
           .withColumn("_us", epoch_micros("event_time")))
@@ -479,7 +480,7 @@ def clock_skew_report(spark: SparkSession, tables_dir: str, threshold_s: int = 6
     """Well-formed lines whose own timestamp is more than ``threshold_s`` seconds
     away from the record timestamp (cut to whole seconds)."""
     skew = F.unix_seconds("event_time") - F.floor(epoch_micros("timestamp") / F.lit(SECOND_US))
-    return (well_formed_logs(spark, tables_dir)
+    return (well_formed_logs(spark, tables_dir, ["user_id", "event_time"])
             .withColumn("skew_seconds", skew.cast("long"))
             .where(F.abs("skew_seconds") > threshold_s)
             .select("partition", "offset", "user_id", "event_time",
@@ -489,7 +490,7 @@ def clock_skew_report(spark: SparkSession, tables_dir: str, threshold_s: int = 6
 def login_outcomes_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC hour of record time: records, malformed lines, failed and
     successful logins and other actions."""
-    p = parsed_logs(spark, tables_dir)
+    p = parsed_logs(spark, tables_dir, ["well_formed", "action"])
     ok = F.col("well_formed")
     return (p.groupBy(bucket_start_ts("timestamp", HOUR_US).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("records"),
