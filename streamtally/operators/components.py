@@ -1,4 +1,4 @@
-"""Connected components of a bipartite graph by iterated minimum labels."""
+"""Connected components by alternating stars."""
 
 from __future__ import annotations
 
@@ -6,31 +6,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def linked_groups(edges: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
+def _towards_smallest(edges: DataFrame) -> DataFrame:
+    """For every ``u``, point its neighbours ``v`` and itself at the smallest of them all."""
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
+    return edges.join(smallest, "u")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return (_towards_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    # Every edge of a large star already leads from a node to a smaller one.
+    found = _towards_smallest(edges)
+    return (found.select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(found.select("u", F.col("m").alias("v"))).where("u > v").distinct())
+
+
+def linked_groups(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Label each ``node`` with the smallest node of its connected group, where
     two nodes are linked when they share a ``via`` value (transitively).
 
-    Each round moves labels node -> via -> node with two grouped minimums and
-    two equi-joins; rounds repeat until no label changes, which takes about
-    half the group diameter.  Labels are checkpointed every round (reliable
-    checkpoint in ``spark.checkpoint.dir``) so the plan does not grow and a
-    lost executor only recomputes one round.  Returns ``node, label``.
+    Nodes that share a value are first tied to the smallest of them.  Then two
+    steps alternate until no edge changes: every node ties its larger
+    neighbours, then its smaller ones, to the smallest it knows.  Paths shrink
+    by about half each time, so a long chain takes logarithmically many
+    rounds.  Each round is checkpointed in ``spark.checkpoint.dir``, so the
+    plan does not grow and a lost executor costs one round at most.  Returns
+    ``node, label``; rows with a null are left out.
     """
-    pairs = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).where(
-        F.col("n").isNotNull() & F.col("v").isNotNull()).distinct()
-    pairs = pairs.checkpoint()
-    labels = pairs.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        via_label = (pairs.join(labels, "n")
-                     .groupBy("v").agg(F.min("label").alias("vl")))
-        proposed = (pairs.join(via_label, "v")
-                    .groupBy("n").agg(F.min("vl").alias("pl")))
-        updated = (labels.join(proposed, "n", "left")
-                   .select("n", F.least("label", F.coalesce("pl", "label")).alias("label"),
-                           (F.coalesce("pl", "label") < F.col("label")).alias("changed")))
-        updated = updated.checkpoint()
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("n", "label")
-        if changed == 0:
+    pairs = edges.select(F.col(node).alias("n"), F.col(via).alias("w")).where(
+        F.col("n").isNotNull() & F.col("w").isNotNull()).distinct().checkpoint()
+    smallest = pairs.groupBy("w").agg(F.min("n").alias("m"))
+    links = (pairs.join(smallest, "w").where("n > m")
+             .select(F.col("n").alias("u"), F.col("m").alias("v")).distinct().checkpoint())
+    seen = None
+    while True:
+        # Equal sets of edges have equal counts and sums of hashes.
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
             break
-    return labels.select(F.col("n").alias(node), "label")
+        seen = state
+        links = _small_star(_large_star(links)).checkpoint()
+    return (pairs.select("n").distinct().join(links.withColumnRenamed("u", "n"), "n", "left")
+            .select(F.col("n").alias(node), F.coalesce("v", "n").alias("label")))
