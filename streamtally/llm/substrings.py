@@ -39,6 +39,15 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:size - width], values[width - size:]) if size < width else values
 
 
+def _by_byte(heads: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: like bytes together pack better."""
+    return heads.view(np.uint8).reshape(-1, PIECE.itemsize).T.tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(PIECE.itemsize, -1).T).view(PIECE).ravel()
+
+
 def _pieces(docs: list[tuple[int, int, bytes]], buckets: int) -> Iterator[tuple[int, bytes, bytes]]:
     """Cut documents ``(id, text hash, text)`` into runs of suffixes with one
     anchor; yields each bucket's pieces and their text."""
@@ -70,11 +79,11 @@ def _pieces(docs: list[tuple[int, int, bytes]], buckets: int) -> Iterator[tuple[
     heads["start"], heads["size"] = starts - begins[owner], lengths
     upto = np.cumsum(lengths)
     cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=5).compress
     for a, b in zip(cuts[:-1], cuts[1:]):
         base = upto[a] - lengths[a]
         where = np.repeat(starts[a:b] - (upto[a:b] - lengths[a:b] - base), lengths[a:b]) + np.arange(upto[b - 1] - base)
-        yield int(bucket[a]), pack(heads[a:b].tobytes()), pack(data[where].tobytes())
+        yield int(bucket[a]), pack(_by_byte(heads[a:b])), pack(data[where].tobytes())
 
 
 def _deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -117,7 +126,7 @@ def _sort_bucket(group: pa.Table) -> pa.Table:
     unpack = zstandard.ZstdDecompressor().decompress
     heads, texts = [], []
     for head, pieces in zip(group.column("heads"), group.column("pieces")):
-        heads.append(np.frombuffer(unpack(head.as_py()), PIECE))
+        heads.append(_from_bytes(unpack(head.as_py())))
         data, upto = unpack(pieces.as_py()), np.cumsum(heads[-1]["size"])
         texts += [data[b - n:b] for b, n in zip(upto.tolist(), heads[-1]["size"].tolist())]
     heads = np.concatenate(heads)
