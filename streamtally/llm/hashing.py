@@ -14,7 +14,7 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def _raised(n: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse, at least ``n`` of each."""
     if len(_powers[0]) < n:
-        size = 1 << n.bit_length()
+        size = n + n // 8
         for i, base in enumerate((BASE, INVERSE)):
             row = np.full(size, base, np.uint64)
             row[0] = 1
