@@ -14,15 +14,24 @@ from pyspark.sql import functions as F
 from streamtally.plans.common import work_dir
 from streamtally.sinks.outbox import read_outbox
 from streamtally.sinks.results import current_counts, read_update_log, write_table
-from streamtally.sources.tables import read_table
-from streamtally.sources.topics import stream_topic_dump
+from streamtally.sources.tables import read_table, table_path
+from streamtally.sources.topics import TOPIC_SCHEMA, stream_topic_dump
 from streamtally.streaming import jobs
 
 ONCE = {"availableNow": True}
 
 
 def _dump_stream(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    return stream_topic_dump(spark, tables_dir, file_glob=f"{topic}.parquet")
+    """Stream a topic table stored as a folder of part files or as a single file.
+
+    Spark streams from folders only, so a single file is picked by name from
+    the folder that holds it.
+    """
+    path = table_path(tables_dir, topic)
+    files = spark.read.schema(TOPIC_SCHEMA).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{topic}.parquet"):
+        return stream_topic_dump(spark, tables_dir, file_glob=f"{topic}.parquet")
+    return stream_topic_dump(spark, path)
 
 
 def run_once(query) -> None:
@@ -48,7 +57,8 @@ def result_table(spark: SparkSession, tables_dir: str, updates_dir: str, out_pat
     version and return its rows with a non-null word."""
     stored = read_table(spark, tables_dir, "windowed_counts")
     merged = current_counts(stored, read_update_log(spark, updates_dir))
-    return write_table(merged, out_path).where(F.col("word").isNotNull())
+    return (write_table(merged, out_path).where(F.col("word").isNotNull())
+            .select("time_window", "word", "count"))
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -436,6 +436,8 @@ def login_anomaly_model(spark: SparkSession, tables_dir: str, threshold: float =
     names = ["attempts", "failures", "distinct_ips"]
     population = _hour_span(feats, F.countDistinct("user_id").alias("users"),
                             *[F.sum(f).alias(f"{f}_all") for f in names])
+    if population["h"] is None:
+        population = dict.fromkeys(["h", "users", *[f"{f}_all" for f in names]], 1)
     n_hours = population["h"]
     per_user = feats.groupBy("user_id").agg(*[F.sum(f).alias(f"{f}_total") for f in names])
     model = per_user.select(
@@ -504,9 +506,8 @@ def notification_delivery(spark: SparkSession, tables_dir: str,
                           alert_sender=None, email_sender=None) -> DataFrame:
     """Deliver the alert and e-mail outboxes exactly once and return the ledger.
 
-    The delivery runs twice, as after a restart; the second run finds every
-    notification in the ledger and sends nothing.  Without senders the
-    bodies are logged.
+    A later delivery with the same ledger sends only what is new.  Without
+    senders the bodies are logged.
     """
     from streamtally.sinks.delivery import deliver, read_ledger
     ledger = work_dir(spark, "delivery-ledger")
@@ -515,8 +516,7 @@ def notification_delivery(spark: SparkSession, tables_dir: str,
     counts = failure_window_counts(spark, tables_dir).checkpoint()
     alerts = alert_outbox(counts)
     emails = email_outbox(counts)
-    for _ in range(2):
-        deliver(alerts, "alert", ledger, alert_sender)
-        deliver(emails, "email", ledger, email_sender)
+    deliver(alerts, "alert", ledger, alert_sender)
+    deliver(emails, "email", ledger, email_sender)
     return read_ledger(spark, ledger).select("notification_id", "route", "key", "time_window",
                                              "count", "status", "delivered_at")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.operators.counting import WINDOW_US
-from streamtally.operators.upsert import last_updates, upsert
+from streamtally.operators.upsert import last_updates, upsert_counts
 from streamtally.plans.common import word_records, work_dir
 from streamtally.operators.counting import with_time_window
 from streamtally.sources.tables import read_table
@@ -62,9 +62,10 @@ def stored_counts_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_stored_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored counts against counts recomputed from the word topic, over the
     stored windows; every (window, word) whose counts differ."""
-    stored = (read_table(spark, tables_dir, "windowed_counts").where(F.col("word").isNotNull())
+    table = read_table(spark, tables_dir, "windowed_counts")
+    windows = table.select("time_window").distinct()
+    stored = (table.where(F.col("word").isNotNull())
               .select("time_window", "word", F.col("count").alias("stored_count")))
-    windows = stored.select("time_window").distinct()
     computed = (with_time_window(word_records(spark, tables_dir))
                 .join(windows, "time_window", "left_semi")
                 .groupBy("time_window", "word").agg(F.count(F.lit(1)).alias("computed_count")))
@@ -108,7 +109,7 @@ def merge_count_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     word are kept as they are.
     """
     latest = last_updates(updates)
-    return upsert(stored.select("time_window", "word", "count"), latest)
+    return upsert_counts(stored, latest)
 
 
 def upsert_window_counts(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -118,4 +119,5 @@ def upsert_window_counts(spark: SparkSession, tables_dir: str, out_path: str | N
     merged = merge_count_updates(stored, read_table(spark, tables_dir, "count_updates"))
     out_path = out_path or work_dir(spark, "windowed-counts")
     merged.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path).where(F.col("word").isNotNull())
+    return (spark.read.parquet(out_path).where(F.col("word").isNotNull())
+            .select("time_window", "word", "count"))

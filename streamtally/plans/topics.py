@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.text import STRIP_CHARS, decode_utf8, is_one_word, is_valid_utf8, strip_blanks
 from streamtally.operators.prefix import with_stream_time
 from streamtally.operators.records import distinct_records
+from streamtally.plans.common import work_dir
 from streamtally.sources.tables import TOPIC_TABLES, read_table
 
 
@@ -110,19 +111,20 @@ def word_topic_quarantine(spark: SparkSession, tables_dir: str,
                           quarantine_path: str | None = None,
                           valid_path: str | None = None) -> DataFrame:
     """Records of the word topic a tokenizer could not have written, with the
-    first reason that applies.  When paths are given, invalid records are
-    written to a quarantine table and valid ones passed on unchanged."""
+    first reason that applies.  Invalid records are written to a quarantine
+    table and valid ones passed on unchanged, to the given paths or else under
+    the session's checkpoint folder."""
     checked = classify_words(read_table(spark, tables_dir, "words"))
     # Copies of a record classify alike, so records are classified first and
     # only the invalid ones, with the reported columns, cross the shuffle
     # that removes copies.
     invalid = distinct_records(checked.where(F.col("reason").isNotNull())
                                .select("topic", "partition", "offset", "text", "reason"))
-    if quarantine_path:
-        invalid.write.mode("overwrite").parquet(quarantine_path)
-    if valid_path:
-        (distinct_records(checked.where(F.col("reason").isNull()).drop("text", "reason"))
-         .write.mode("overwrite").parquet(valid_path))
+    quarantine_path = quarantine_path or work_dir(spark, "word-quarantine")
+    invalid.write.mode("overwrite").parquet(quarantine_path)
+    (distinct_records(checked.where(F.col("reason").isNull()).drop("text", "reason"))
+     .write.mode("overwrite").parquet(valid_path or work_dir(spark, "valid-words")))
+    invalid = spark.read.parquet(quarantine_path)
     return invalid.select("partition", "offset", F.col("text").alias("value"), "reason")
 
 

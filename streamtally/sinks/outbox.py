@@ -15,8 +15,15 @@ from pyspark.sql import functions as F
 from streamtally.functions.messages import (
     DEFAULT_CHANNEL, DEFAULT_RECIPIENT, EMAIL_SENDER, alert_text, email_body, email_subject,
 )
+from streamtally.sinks.results import read_batches
 
 NOTIFICATION_KEY = ["key", "time_window", "count"]
+OUTBOXES = {
+    "updates": "key string, time_window long, count long, route string, batch_id long",
+    "alerts": "key string, time_window long, count long, message string, batch_id long",
+    "emails": "key string, time_window long, count long, sender string, recipient string, subject string,"
+              " body string, batch_id long",
+}
 
 
 def alert_rows(updates: DataFrame, channel: str = DEFAULT_CHANNEL) -> DataFrame:
@@ -54,4 +61,4 @@ def append_outboxes(updates: DataFrame, batch_id: int, out_dir: str,
 
 def read_outbox(spark, out_dir: str, name: str) -> DataFrame:
     """An outbox (``updates``, ``alerts`` or ``emails``) with replayed rows once."""
-    return spark.read.parquet(f"{out_dir}/{name}").dropDuplicates(NOTIFICATION_KEY)
+    return read_batches(spark, f"{out_dir}/{name}", OUTBOXES[name]).dropDuplicates(NOTIFICATION_KEY)

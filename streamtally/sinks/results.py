@@ -14,7 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.operators.upsert import last_updates, upsert
+from streamtally.operators.upsert import last_updates, upsert_counts
+
+
+UPDATE_SCHEMA = "time_window long, word string, count long, batch_id long"
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What micro-batches have appended to ``folder``; an empty append creates
+    the folder, as a job that found nothing new has not written to it."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def append_updates(batch: DataFrame, batch_id: int, updates_dir: str) -> None:
@@ -24,15 +34,15 @@ def append_updates(batch: DataFrame, batch_id: int, updates_dir: str) -> None:
 
 
 def read_update_log(spark: SparkSession, updates_dir: str) -> DataFrame:
-    """The update log: ``time_window, word, count, batch_id``."""
-    return spark.read.parquet(updates_dir)
+    """The update log: ``time_window, word, count, batch_id``; empty if nothing was logged yet."""
+    return read_batches(spark, updates_dir, UPDATE_SCHEMA)
 
 
 def current_counts(stored: DataFrame, update_log: DataFrame) -> DataFrame:
     """The result table after every logged update: each (time_window, word)
     with updates takes its newest count; other stored rows stay, null words included."""
     latest = last_updates(update_log, order=["batch_id"])
-    return upsert(stored.select("time_window", "word", "count"), latest)
+    return upsert_counts(stored, latest)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -17,15 +17,18 @@ log = logging.getLogger(__name__)
 
 
 def as_records(df: DataFrame, topic: str, value: Column, key: Column | None = None,
-               timestamp: Column | None = None, headers: list[str] | None = None) -> DataFrame:
+               timestamp: Column | None = None, headers: list[str] | None = None,
+               first_offset: int = 0) -> DataFrame:
     """Shape rows as topic records: key and value bytes, topic, record time,
-    optional header columns, and partition/offset as a file dump assigns them."""
+    optional header columns, and partition/offset as a file dump assigns them,
+    counted from ``first_offset`` in each partition."""
     cols = [
         (key.cast("binary") if key is not None else F.lit(None).cast("binary")).alias("key"),
         F.encode(value, "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        # The low bits number the rows of a partition.
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(first_offset)).alias("offset"),
         (timestamp if timestamp is not None else F.current_timestamp()).alias("timestamp"),
     ]
     return df.select(*cols, *(headers or []))
@@ -39,15 +42,21 @@ def publish(df: DataFrame, topic_dir: str, topic: str, value: Column, key: Colum
     ``cluster`` keeps rows that share these columns in one topic partition and
     ``order`` fixes their order inside it (for example a file's lines in file
     order).  The count is collected with an observation during the write, not
-    by a second pass.
+    by a second pass.  Offsets continue after the largest one in the dump, so
+    none is used twice.
     """
+    held = "partition int, offset long"
+    spark = df.sparkSession
+    spark.createDataFrame([], held).write.mode("append").partitionBy("partition").parquet(topic_dir)
+    end = spark.read.schema(held).parquet(topic_dir).agg(F.max("offset")).first()[0]
     data = df
     if cluster:
         data = data.repartition(*cluster)
     if order:
         data = data.sortWithinPartitions(*order)
     obs = Observation("published")
-    records = as_records(data, topic, value, key, timestamp, headers)
+    records = as_records(data, topic, value, key, timestamp, headers,
+                         first_offset=0 if end is None else end + 1)
     records = records.observe(obs, F.count(F.lit(1)).alias("records"))
     records.write.mode("append").parquet(topic_dir)
     published = int(obs.get.get("records", 0))

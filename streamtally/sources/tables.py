@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamtally.sources.topics import read_topic_dump
 
 TOPIC_TABLES = ("loglines", "textlines", "words")
-# Raw inputs whose rows need per-row text work (decoding, parsing, tokenizing).
-RAW_TABLES = (*TOPIC_TABLES, "documents", "text_files", "events")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -19,27 +14,7 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it has fewer input splits than cores.
-
-    A table written as a few large Parquet row groups is read by a few tasks,
-    which then do all the per-row text work alone.  Below the session's
-    default parallelism the rows are dealt round-robin over that many
-    partitions; a large table already has more splits than cores and is left
-    as it is, so the extra exchange only ever moves small inputs.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # The observation counts the rows read; filters are not pushed through
-    # it, so the per-row work of later filters runs after the spreading.
-    name = f"spread_{uuid.uuid4().hex[:12]}"
-    return df.repartition(cores).observe(name, F.count(F.lit(1)).alias("rows"))
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a named table; topic dumps are projected to the record schema and
-    raw inputs are spread over the cluster (see :func:`spread`)."""
+    """Read a named table; topic dumps are projected to the record schema."""
     path = table_path(tables_dir, name)
-    df = read_topic_dump(spark, path) if name in TOPIC_TABLES else spark.read.parquet(path)
-    return spread(df) if name in RAW_TABLES else df
+    return read_topic_dump(spark, path) if name in TOPIC_TABLES else spark.read.parquet(path)

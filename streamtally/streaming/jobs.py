@@ -35,8 +35,9 @@ from streamtally.sinks.results import append_updates
 
 STREAM_KEYS = ["topic", "partition", "offset"]
 # Offsets of the word topic written as files: source offset times this plus
-# the token position, so words keep the order of their lines.
-TOKEN_OFFSET_STRIDE = 1 << 20
+# the token position, so words keep the order of their lines.  No line has so
+# many tokens: Spark's strings and arrays are shorter.
+TOKEN_OFFSET_STRIDE = 1 << 31
 
 
 def _trigger(writer, trigger: dict | None):

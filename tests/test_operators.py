@@ -18,7 +18,7 @@ from streamtally.operators.counting import expand_updates, route, running_totals
 from streamtally.operators.prefix import blocked_running, with_stream_time
 from streamtally.operators.records import distinct_records
 from streamtally.operators.sessions import gap_sessions
-from streamtally.operators.upsert import last_updates, upsert
+from streamtally.operators.upsert import last_updates, upsert, upsert_counts
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -116,6 +116,20 @@ def test_linked_groups_match_union_find(spark):
     assert got == union_find(edges)
 
 
+def test_linked_groups_follow_a_long_chain(spark):
+    edges = [(f"u{i:03d}", f"ip{j}") for i in range(300) for j in (i, i + 1)]
+    df = spark.createDataFrame(edges, "user string, ip string")
+    assert {r.label for r in linked_groups(df, "user", "ip").collect()} == {"u000"}
+
+
+def test_upsert_counts_keeps_ids(spark):
+    stored = spark.createDataFrame([(4, 0, "a", 5), (7, 0, None, 3)],
+                                   "id long, time_window long, word string, count long")
+    changes = spark.createDataFrame([(0, "a", 6), (0, "b", 1)], "time_window long, word string, count long")
+    got = {(r.word, r["count"]): r.id for r in upsert_counts(stored, changes).collect()}
+    assert got[("a", 6)] == 4 and got[(None, 3)] == 7 and got[("b", 1)] > 7 and len(got) == 3
+
+
 def test_distinct_records_keeps_one_copy(spark):
     rows = [("t", 0, 1, b"a"), ("t", 0, 1, b"a"), ("t", 0, 2, b"a"), ("t", 1, 1, None)]
     df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")

@@ -41,12 +41,6 @@ def test_word_count_prunes_columns_and_aggregates_partially(spark, small_dir):
     assert "RoundRobinPartitioning" not in plan
 
 
-def test_small_scan_is_spread(spark, tiny_dir):
-    plan = plan_of(words.windowed_word_count(spark, tiny_dir))
-    assert "RoundRobinPartitioning" in plan
-    assert "key:binary" not in plan
-
-
 def test_failed_logins_shuffle_carries_no_text(spark, small_dir):
     with many_splits(spark):
         plan = plan_of(failed_logins(spark, small_dir, ["user_id", "ip_address"]))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import tokens
 from streamtally.operators.counting import window_count
-from streamtally.plans.jobs import ONCE, run_once
+from streamtally.plans.jobs import ONCE, run_once, word_count_job
 from streamtally.sinks.outbox import read_outbox
 from streamtally.sinks.results import read_update_log
+from streamtally.sinks.topics import publish
 from streamtally.sources.topics import stream_topic_dump
 from streamtally.streaming import jobs
 
@@ -221,3 +222,25 @@ def test_command_line_runner_drains_a_dump_folder(spark, scratch):
           "--checkpoint", f"{scratch}/ck", "--once"])
     counts = sorted(r["count"] for r in read_outbox(spark, f"{scratch}/out", "alerts").collect())
     assert counts == [2, 3]
+
+
+def test_jobs_read_tables_stored_as_folders(spark, tiny_dir, scratch):
+    for name in ("words", "windowed_counts"):
+        spark.read.parquet(f"{tiny_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    columns = ["time_window", "word", "count"]
+    got = word_count_job(spark, scratch).select(columns)
+    want = word_count_job(spark, tiny_dir).select(columns)
+    assert got.count() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_logs_of_a_job_that_found_nothing_are_empty(spark, scratch):
+    assert read_update_log(spark, f"{scratch}/updates").isEmpty()
+    assert read_outbox(spark, f"{scratch}/out", "updates").isEmpty()
+
+
+def test_second_publish_continues_the_offsets(spark, scratch):
+    lines = spark.createDataFrame([("a",), ("b",)], "line string")
+    for _ in range(2):
+        publish(lines, f"{scratch}/topic", "lines", F.col("line"))
+    records = spark.read.parquet(f"{scratch}/topic")
+    assert records.select("partition", "offset").distinct().count() == 4
