@@ -177,9 +177,10 @@ def fit(documents: DataFrame, labels: DataFrame, text: str = "text",
     forest, without bad ones no threshold, and only the base rules reject.
     """
     known = labels.where(F.col("quality").isNotNull()).groupBy(doc_id).agg(F.min("quality").alias("quality"))
-    marked = documents.select(doc_id, text).join(known, doc_id)
-    rows = stored(annotate(marked, text, _measured, MEASURED, ["quality", doc_id])
-                  .select("row.quality", F.col(f"row.`{doc_id}`").alias("id"), "result.*"), "quality-statistics")
+    # Joined by their statistics: texts are larger and stay where they are read.
+    measured = annotate(documents.select(doc_id, text), text, _measured, MEASURED, [doc_id])
+    rows = stored(measured.select(F.col(f"row.`{doc_id}`").alias("id"), "result.*")
+                  .join(known.withColumnRenamed(doc_id, "id"), "id"), "quality-statistics")
     rules = (F.col("n_words") >= LEAST_WORDS) & (
         100 * F.col("n_repeat_words") <= MOST_REPEATED_PERCENT * F.col("n_words"))
     n = rows.where(rules).count()
