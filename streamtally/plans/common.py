@@ -22,8 +22,8 @@ from streamtally.operators.records import RECORD_KEYS, decoded_values, distinct_
 from streamtally.sources.tables import read_table
 
 FAILURE_TEXT = "login failed"
-# Parsed log fields a query can ask for; ``text`` is the decoded value as read.
-LOG_FIELDS = ("well_formed", "user_id", "event_time", "ip_address", "action", "message", "text")
+# Parsed log fields a query can ask for; ``raw_value`` holds the bytes of malformed lines.
+LOG_FIELDS = ("well_formed", "user_id", "event_time", "ip_address", "action", "message", "raw_value")
 # The fields most login reports use: everything but the free text.
 SHORT_LOG_FIELDS = ("well_formed", "user_id", "event_time", "ip_address", "action")
 
@@ -66,10 +66,10 @@ def parsed_logs(spark: SparkSession, tables_dir: str,
     offset, timestamp and ``fields`` (any of :data:`LOG_FIELDS`).
     """
     recs = topic_values(spark, tables_dir, "loglines")
-    parsed = recs.select(*RECORD_KEYS, "timestamp", "text",
+    parsed = recs.select(*RECORD_KEYS, "timestamp", "value",
                          parse_log_line(strip_blanks("text")).alias("_p"))
     flat = parsed.select(
-        *RECORD_KEYS, "timestamp", "text",
+        *RECORD_KEYS, "timestamp", F.when(~F.col("_p.ok"), F.col("value")).alias("raw_value"),
         F.col("_p.ok").alias("well_formed"),
         F.col("_p.user_id").alias("user_id"),
         F.col("_p.event_time").alias("event_time"),

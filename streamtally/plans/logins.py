@@ -172,7 +172,7 @@ def quarantine_malformed(parsed: DataFrame, quarantine_path: str) -> None:
     """Write the records that do not fit the log format, with their raw
     value, to a quarantine table."""
     (parsed.where(~F.col("well_formed"))
-     .select("topic", "partition", "offset", "timestamp", F.col("text").alias("raw_value"))
+     .select("topic", "partition", "offset", "timestamp", "raw_value")
      .write.mode("overwrite").parquet(quarantine_path))
 
 
@@ -195,7 +195,7 @@ def parsed_failed_login_updates(spark: SparkSession, tables_dir: str,
     windowed by event time; malformed records go to quarantine."""
     if quarantine_path is None:
         quarantine_path = work_dir(spark, "log-quarantine")
-    quarantine_malformed(parsed_logs(spark, tables_dir, ["well_formed", "text"],
+    quarantine_malformed(parsed_logs(spark, tables_dir, ["well_formed", "raw_value"],
                                      where=~F.col("well_formed")), quarantine_path)
     fails = failed_logins(spark, tables_dir, ["user_id", "event_time"])
     counts = window_count(fails, ["user_id"], "event_time", WINDOW_US, "n")

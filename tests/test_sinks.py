@@ -3,15 +3,29 @@ notification once across runs, and published topics keep file order."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from streamtally.plans.feeds import feed_text_files
+from streamtally.plans.logins import parse_log_lines
 from streamtally.plans.store import merge_count_updates
 from streamtally.sinks.delivery import deliver, read_ledger
 from streamtally.sinks.outbox import alert_rows, email_rows
+from streamtally.sources.topics import TOPIC_SCHEMA
+
+
+def test_quarantined_log_lines_keep_their_bytes(spark, scratch):
+    # Made-up values; the first two are no log lines, one of them not even text.
+    values = [b"\xff broken", b"cut off", b"user_id: a | timestamp: 2026-03-04 12:53:11 +0100 | ip_address: 1.2.3.4"
+              b" | action: login failed | message: x"]
+    rows = [(None, v, "t", 0, i, dt.datetime(2026, 3, 4)) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{scratch}/loglines.parquet")
+    parse_log_lines(spark, scratch, f"{scratch}/quarantine")
+    kept = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert {bytes(r.raw_value) for r in kept} == set(values[:2])
 
 
 def test_replayed_update_batches_apply_once(spark):
