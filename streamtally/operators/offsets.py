@@ -35,11 +35,16 @@ def mark_resumed(records: DataFrame, positions: DataFrame, out: str = "resumed")
             .drop("_resume_at"))
 
 
-def starting_offsets_json(positions: DataFrame, topic: str) -> str:
+def starting_offsets_json(positions: DataFrame, topic: str, partitions: int = 0) -> str:
     """Kafka ``startingOffsets`` JSON for the committed positions.
 
+    Kafka sources need an offset for every partition: of a topic with
+    ``partitions`` of them, those without a commit start at their earliest
+    record (-2).
+
     Collects one row per partition to the driver: the size is the partition
     count of one topic, not the data.
     """
     rows = positions.select("partition", "committed_offset").collect()
-    return json.dumps({topic: {str(r["partition"]): int(r["committed_offset"]) for r in rows}})
+    committed = {str(r["partition"]): int(r["committed_offset"]) for r in rows}
+    return json.dumps({topic: {str(p): -2 for p in range(partitions)} | committed})

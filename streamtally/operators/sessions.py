@@ -3,27 +3,23 @@ whole history in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.functions.time import DAY_US, HOUR_US, epoch_micros
-from streamtally.operators.prefix import blocked_running
+from streamtally.functions.time import HOUR_US, epoch_micros
 
 
 def gap_sessions(events: DataFrame, keys: list[str], ts: str, gap_us: int,
-                 bucket_us: int = HOUR_US, block_us: int = DAY_US) -> DataFrame:
+                 bucket_us: int = HOUR_US) -> DataFrame:
     """Group events into sessions: a new session starts when the gap to the
     previous event of the key exceeds ``gap_us``; equal times share a session.
 
     Level one builds sessions inside (key, time bucket) with Spark's
-    ``session_window``.  Level two stitches neighbouring bucket sessions
-    whose gap is at most ``gap_us``: each bucket session learns the latest
-    end among the key's earlier sessions and whether it starts a session,
-    and a running count of starts numbers the sessions.  Both running
-    aggregates work in ``block_us`` blocks with a small carried summary
-    (:func:`streamtally.operators.prefix.blocked_running`), so no task
-    orders all of one key's sessions.  Returns keys, ``session_start``,
-    ``session_end`` and ``events``.
+    ``session_window``.  Only the first and the last session of a bucket can
+    continue in a neighbouring one, so level two orders one row per key and
+    bucket and chains those.  A key thus has as many rows in a task as there
+    are buckets in the log, however many events it has.  Returns keys,
+    ``session_start``, ``session_end`` and ``events``.
     """
     # session_window joins an event to a session when it lies strictly
     # inside start..last+gap; one extra microsecond makes a gap of exactly
@@ -32,17 +28,26 @@ def gap_sessions(events: DataFrame, keys: list[str], ts: str, gap_us: int,
     local = (events.withColumn("_bucket", F.floor(epoch_micros(ts) / F.lit(bucket_us)))
              .groupBy(*keys, "_bucket", F.session_window(ts, gap))
              .agg(F.min(ts).alias("_start"), F.max(ts).alias("_end"),
-                  F.count(F.lit(1)).alias("_n"))
-             .withColumn("_start_us", epoch_micros("_start"))
-             .withColumn("_end_us", epoch_micros("_end")))
-    block = F.floor(F.col("_start_us") / F.lit(block_us))
-    with_prev = blocked_running(local, keys, block, ["_start_us"], "_end_us", "_prev_end",
-                                how="max", inclusive=False)
-    starts = with_prev.withColumn("_new", F.coalesce(
-        (F.col("_start_us") - F.col("_prev_end")) > F.lit(gap_us), F.lit(True)).cast("long"))
-    numbered = blocked_running(starts, keys, block, ["_start_us"], "_new", "_sid",
-                               how="sum", inclusive=True)
-    return (numbered.groupBy(*keys, "_sid")
-            .agg(F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
-                 F.sum("_n").alias("events"))
-            .drop("_sid"))
+                  F.count(F.lit(1)).alias("_n")))
+    buckets = local.groupBy(*keys, "_bucket").agg(
+        F.array_sort(F.collect_list(F.struct("_start", "_end", "_n"))).alias("_sessions"))
+
+    in_order = Window.partitionBy(*keys).orderBy("_bucket")
+    before = F.lag(F.element_at("_sessions", -1)["_end"]).over(in_order)
+    since = epoch_micros(F.col("_sessions")[0]["_start"]) - epoch_micros(before)
+    joins = F.coalesce(since <= F.lit(gap_us), F.lit(False))
+    # A bucket's last session opens a new chain unless it is also the first
+    # one and joins the bucket before.
+    opens = (~(F.col("_joins") & (F.size("_sessions") == 1))).cast("long")
+    chained = (buckets.withColumn("_joins", joins)
+               .withColumn("_chain", F.sum(opens).over(in_order.rowsBetween(Window.unboundedPreceding, 0))))
+    pieces = chained.select(*keys, "_joins", "_chain", F.size("_sessions").alias("_size"),
+                            F.posexplode("_sessions").alias("_at", "_s"))
+    chain = (F.when(F.col("_at") == F.col("_size") - 1, F.col("_chain"))
+             .when((F.col("_at") == 0) & F.col("_joins"), F.col("_chain") - 1))
+    # Sessions between the first and the last one of a bucket stand alone.
+    return (pieces.withColumn("_id", chain)
+            .groupBy(*keys, "_id", F.when(F.col("_id").isNull(), F.col("_s._start")).alias("_alone"))
+            .agg(F.min("_s._start").alias("session_start"), F.max("_s._end").alias("session_end"),
+                 F.sum("_s._n").alias("events"))
+            .drop("_id", "_alone"))

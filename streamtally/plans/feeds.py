@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.logs import render_log_line
-from streamtally.functions.text import strip_blanks
+from streamtally.functions.text import is_blank, strip_blanks
 from streamtally.plans.common import work_dir
 from streamtally.sinks.topics import publish
 from streamtally.sources.tables import read_table
@@ -16,31 +16,33 @@ from streamtally.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def file_lines(text_files: DataFrame) -> DataFrame:
-    """Split file contents into LF-separated lines numbered from 0.
+def split_lines(content: str) -> Column:
+    """LF-separated lines of a text column as an array.
 
     A final LF ends the last line without starting a new one, and an empty
-    file has no lines.  Columns: path, line_no, line, blank.
+    text has no lines.
     """
-    pieces = F.split("content", "\n", -1)
-    lines = (F.when(F.col("content") == F.lit(""), F.array().cast("array<string>"))
-             .when(F.col("content").endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1))
-             .otherwise(pieces))
-    return (text_files.select("path", F.posexplode(lines).alias("line_no", "line"))
+    pieces = F.split(content, "\n", -1)
+    return (F.when(F.col(content) == F.lit(""), F.array().cast("array<string>"))
+            .when(F.col(content).endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1))
+            .otherwise(pieces))
+
+
+def file_lines(text_files: DataFrame) -> DataFrame:
+    """File contents split into lines numbered from 0: path, line_no, line, blank."""
+    return (text_files.select("path", F.posexplode(split_lines("content")).alias("line_no", "line"))
             .withColumn("line_no", F.col("line_no").cast("long"))
             .withColumn("blank", strip_blanks("line") == F.lit("")))
 
 
 def line_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per text file: lines the feeder publishes and blank lines it drops."""
-    files = read_table(spark, tables_dir, "text_files")
-    tally = (file_lines(files).groupBy("path")
-             .agg(F.count(F.when(~F.col("blank"), 1)).alias("published"),
-                  F.count(F.when(F.col("blank"), 1)).alias("dropped")))
-    # Files without lines still get a row.
-    return (files.select("path").join(tally, "path", "left")
-            .select("path", F.coalesce("published", F.lit(0)).cast("long").alias("published"),
-                    F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped")))
+    blank = F.transform(F.coalesce(split_lines("content"), F.array().cast("array<string>")), is_blank)
+    tally = F.aggregate(blank, F.struct(F.lit(0).cast("long").alias("published"), F.lit(0).cast("long").alias("dropped")),
+                        lambda n, b: F.struct((n.published + (~b).cast("long")).alias("published"),
+                                              (n.dropped + b.cast("long")).alias("dropped")))
+    return (read_table(spark, tables_dir, "text_files").select("path", tally.alias("n"))
+            .select("path", "n.published", "n.dropped"))
 
 
 def feed_text_files(text_files: DataFrame, topic_dir: str, topic: str = "textlines") -> int:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.plans.common import work_dir
+from streamtally.sinks.archive import read_archive
+from streamtally.sinks.delivery import read_ledger
 from streamtally.sinks.outbox import read_outbox
 from streamtally.sinks.results import current_counts, read_update_log, write_table
 from streamtally.sources.tables import read_table, table_path
@@ -92,6 +94,34 @@ def processing_time_word_count(spark: SparkSession, tables_dir: str) -> DataFram
             .agg(F.max_by("count", "batch_id").alias("count")))
 
 
+def login_notification_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detect failed logins and notify while the job runs: an e-mail for the
+    first failure of a key and window, an alert for every further one.
+    Returns the notifications delivered, with their texts."""
+    run = work_dir(spark, "login-notifications")
+    run_once(jobs.start_failed_logins(_dump_stream(spark, tables_dir, "loglines"), f"{run}/out",
+                                      f"{run}/checkpoint", trigger=ONCE, notify=True))
+
+    def texts(outbox: str, route: str, text: str) -> DataFrame:
+        return read_outbox(spark, f"{run}/out", outbox).select(
+            "key", "time_window", "count", F.lit(route).alias("route"), F.col(text).alias("text"))
+
+    written = texts("alerts", "alert", "message").unionByName(texts("emails", "email", "body"))
+    delivered = read_ledger(spark, f"{run}/out/delivered").select("key", "time_window", "count", "route")
+    return (written.join(delivered, ["key", "time_window", "count", "route"], "left_semi")
+            .select("key", "time_window", "count", "route", "text"))
+
+
+def topic_archive_job(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive the records of the three topics, each once and unchanged, by topic and day."""
+    run = work_dir(spark, "topic-archive")
+    archive_dir = archive_dir or f"{run}/archive"
+    for topic in ("textlines", "words", "loglines"):
+        run_once(jobs.start_archive(_dump_stream(spark, tables_dir, topic), archive_dir,
+                                    f"{run}/checkpoint-{topic}", trigger=ONCE))
+    return read_archive(spark, archive_dir)
+
+
 def failed_login_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detect failed logins per key and 10-second window; every failure emits
     a routed update, and alert and e-mail outboxes are written."""

@@ -32,3 +32,17 @@ counts AS (SELECT epoch_ms("timestamp") // 10000 * 10000 AS time_window, word, c
 """
 
 FAILED_LOGIN_JOB_SQL = FAILED_LOGIN_UPDATES_SQL
+
+LOGIN_NOTIFICATION_JOB_SQL = f"""
+SELECT "key", time_window, "count", route,
+       CASE route WHEN 'alert'
+            THEN 'Too many login failures for ' || "key" || ', count: ' || "count" || '. Alerting to on-call.'
+            ELSE 'Hello, our realtime anomaly detector has detected an issue for ' || "key" || ' with ' || "count"
+                 || ' failed login attempts' END AS "text"
+FROM ({FAILED_LOGIN_UPDATES_SQL})
+"""
+
+TOPIC_ARCHIVE_JOB_SQL = " UNION ALL ".join(f"""
+SELECT DISTINCT topic, make_timestamp(epoch_us("timestamp"))::DATE AS day, "partition", "offset",
+       "key", value, "timestamp"
+FROM {table}""" for table in ("textlines", "words", "loglines"))

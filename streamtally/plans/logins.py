@@ -291,15 +291,11 @@ def success_after_failures(spark: SparkSession, tables_dir: str, threshold: int
     its look-back span in its own cluster.  A range frame then counts them,
     and a busy user is spread over many buckets instead of one task.
     """
-    wf = well_formed_logs(spark, tables_dir).withColumn("_us", epoch_micros("event_time"))
+    logs = parsed_logs(spark, tables_dir, where=F.col("action").isin(FAILED, SUCCEEDED))
+    timed = logs.withColumns({"_us": epoch_micros("event_time"),
+                              "_fail": (F.col("action") == F.lit(FAILED)).cast("int")})
     bucket = F.floor(F.col("_us") / F.lit(span_us))
-    fails = (wf.where(F.col("action") == F.lit(FAILED))
-             .select("user_id", "_us", F.explode(F.array(bucket, bucket + 1)).alias("_b"),
-                     F.lit(1).alias("_fail")))
-    succ = (wf.where(F.col("action") == F.lit(SUCCEEDED))
-            .select("user_id", "_us", bucket.alias("_b"), F.lit(0).alias("_fail"),
-                    "partition", "offset", "event_time", "ip_address"))
-    both = succ.unionByName(fails, allowMissingColumns=True)
+    both = timed.withColumn("_b", F.explode(F.sequence(bucket, bucket + F.col("_fail"))))
     w = Window.partitionBy("user_id", "_b").orderBy("_us").rangeBetween(-span_us, -1)
     counted = both.withColumn("prior_failures", F.sum("_fail").over(w))
     return (counted.where((F.col("_fail") == 0)
@@ -315,6 +311,36 @@ def failure_sessions(spark: SparkSession, tables_dir: str, gap_us: int = 60 * SE
     return s.select("user_id", "session_start", "session_end", F.col("events").alias("failures"))
 
 
+def attacked_accounts_report(spark: SparkSession, tables_dir: str, min_users: int = 5,
+                             gap_us: int = 10 * MINUTE_US) -> DataFrame:
+    """Accounts tried by attacking addresses, with failures and successes.
+
+    An address attacks while it fails logins for at least ``min_users`` users
+    with no gap over ``gap_us``; successes up to that long after the last
+    failure count too.  They mark accounts that may have to be locked.
+    """
+    logins = (parsed_logs(spark, tables_dir, where=F.col("action").isin(FAILED, SUCCEEDED))
+              .select("ip_address", "user_id", "event_time", (F.col("action") == F.lit(FAILED)).alias("failed"),
+                      F.floor(epoch_micros("event_time") / F.lit(HOUR_US)).alias("_hour"))
+              # Read twice below; the log is parsed once.
+              .checkpoint())
+    groups = gap_sessions(logins.where("failed"), ["ip_address"], "event_time", gap_us)
+    until = epoch_micros("session_end") + F.lit(gap_us)
+    # Joined hour by hour, so a busy address is spread over its hours.
+    spans = (groups.where(F.col("events") >= min_users)
+             .select("ip_address", F.col("session_start").alias("attack_start"), until.alias("_until"),
+                     F.explode(F.sequence(F.floor(epoch_micros("session_start") / F.lit(HOUR_US)),
+                                          F.floor(until / F.lit(HOUR_US)))).alias("_hour")))
+    tried = (logins.join(spans, ["ip_address", "_hour"])
+             .where((F.col("event_time") >= F.col("attack_start"))
+                    & (epoch_micros("event_time") <= F.col("_until")))
+             .groupBy("ip_address", "attack_start", "user_id")
+             .agg(F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("successes")))
+    users = tried.groupBy("ip_address", "attack_start").agg(F.count_if(F.col("failures") > 0).alias("users"))
+    attacks = users.where(F.col("users") >= min_users).select("ip_address", "attack_start")
+    return tried.join(attacks, ["ip_address", "attack_start"], "left_semi")
+
+
 def sliding_failure_count(spark: SparkSession, tables_dir: str, size: str = "60 seconds",
                           slide: str = "10 seconds") -> DataFrame:
     """Failed logins per user in sliding windows (each failure falls in size/slide windows)."""

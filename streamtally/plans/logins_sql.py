@@ -279,3 +279,25 @@ SELECT make_timestamp(epoch_us("timestamp") // 3600000000 * 3600000000) AS hour_
        count(*) FILTER (WHERE well_formed AND action NOT IN ('login failed', 'login succeeded')) AS other
 FROM parsed GROUP BY ALL
 """
+
+ATTACKED_ACCOUNTS_REPORT_SQL = f"""
+WITH {PARSED_LOGS},
+gaps AS (
+  SELECT *, coalesce(event_time - lag(event_time) OVER (PARTITION BY ip_address ORDER BY event_time)
+                     > INTERVAL 10 MINUTE, true)::INTEGER AS starts
+  FROM fails
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY ip_address ORDER BY event_time
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+  FROM gaps
+),
+attacks AS (
+  SELECT ip_address, min(event_time) AS attack_start, max(event_time) + INTERVAL 10 MINUTE AS until
+  FROM numbered GROUP BY ip_address, n HAVING count(DISTINCT user_id) >= 5
+)
+SELECT a.ip_address, attack_start, user_id, count(*) FILTER (WHERE action = 'login failed') AS failures,
+       count(*) FILTER (WHERE action = 'login succeeded') AS successes
+FROM wf JOIN attacks a ON wf.ip_address = a.ip_address AND event_time BETWEEN attack_start AND until
+WHERE action IN ('login failed', 'login succeeded') GROUP BY ALL
+"""

@@ -121,3 +121,42 @@ def upsert_window_counts(spark: SparkSession, tables_dir: str, out_path: str | N
     merged.write.mode("overwrite").parquet(out_path)
     return (spark.read.parquet(out_path).where(F.col("word").isNotNull())
             .select("time_window", "word", "count"))
+
+
+def recovered_counts(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Totals of the words whose counter lost its state and began again.
+
+    Counts only grow, so one below its predecessor means a fresh start, and
+    the predecessor has to be added back.  ``updates`` holds each update once.
+    Columns: time_window, word, last_count, recovered_count, losses.
+    """
+    first = (stored.where(F.col("word").isNotNull()).groupBy("time_window", "word")
+             .agg(F.max_by("count", "id").alias("count"))
+             .withColumns({"batch_id": F.lit(None).cast("long"), "seq": F.lit(None).cast("long")}))
+    history = first.unionByName(updates.where(F.col("word").isNotNull())
+                                .select("time_window", "word", "count", "batch_id", "seq"))
+    # The stored count has no batch and sorts first.
+    previous = F.lag("count").over(Window.partitionBy("time_window", "word").orderBy("batch_id", "seq"))
+    lost = F.when(F.col("count") < F.col("previous"), F.col("previous"))
+    return (history.withColumn("previous", previous).groupBy("time_window", "word")
+            .agg(F.max_by("count", F.struct("batch_id", "seq")).alias("last_count"),
+                 F.sum(lost).alias("lost"), F.count(lost).alias("losses"))
+            .where("losses > 0")
+            .select("time_window", "word", "last_count",
+                    (F.col("last_count") + F.col("lost")).alias("recovered_count"), "losses"))
+
+
+def lost_count_recovery_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Repair the stored counts that a restarted counter overwrote with lower ones.
+
+    Writes a new version of the result table, with all updates applied and
+    the recovered totals in place of the lost ones, and returns what was
+    recovered.
+    """
+    stored = read_table(spark, tables_dir, "windowed_counts")
+    updates = distinct_updates(spark, tables_dir)
+    recovered = recovered_counts(stored, updates).checkpoint()
+    changes = (last_updates(updates).join(recovered, ["time_window", "word"], "left")
+               .select("time_window", "word", F.coalesce("recovered_count", "count").alias("count")))
+    upsert_counts(stored, changes).write.mode("overwrite").parquet(out_path or work_dir(spark, "recovered-counts"))
+    return recovered

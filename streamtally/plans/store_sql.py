@@ -77,3 +77,20 @@ SELECT s.time_window, s.word, s."count" FROM windowed_counts s
 WHERE s.word IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM latest l WHERE l.time_window = s.time_window AND l.word = s.word)
 """
+
+LOST_COUNT_RECOVERY_JOB_SQL = """
+WITH history AS (
+  SELECT time_window, word, arg_max("count", id) AS "count", -1 AS batch_id, -1 AS seq
+  FROM windowed_counts WHERE word IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT time_window, word, "count", batch_id, seq
+  FROM (SELECT DISTINCT ON (batch_id, seq) * FROM count_updates) WHERE word IS NOT NULL
+),
+ordered AS (
+  SELECT *, lag("count") OVER pair AS previous, last_value("count") OVER (pair
+              ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_count
+  FROM history WINDOW pair AS (PARTITION BY time_window, word ORDER BY batch_id, seq)
+)
+SELECT time_window, word, last_count, (last_count + sum(previous))::BIGINT AS recovered_count, count(*) AS losses
+FROM ordered WHERE "count" < previous GROUP BY time_window, word, last_count
+"""

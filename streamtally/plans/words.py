@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import strip_blanks, tokens
 from streamtally.functions.time import DAY_US, HOUR_US, SECOND_US, bucket_start_ts, epoch_micros, floor_to
 from streamtally.operators.counting import WINDOW_US, running_totals, window_count, with_time_window
 from streamtally.operators.prefix import with_stream_time
-from streamtally.plans.common import text_records, text_tokens, word_records
+from streamtally.operators.records import RECORD_KEYS, distinct_records
+from streamtally.plans.common import text_records, text_tokens, topic_values, word_records
 from streamtally.sources.tables import read_table
 
 # 2024-01-01 00:00:00 UTC, the time origin of documents turned into lines.
@@ -25,11 +26,15 @@ def windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def total_word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every word over the whole text-line topic: token count and lines holding it."""
-    per_line = (text_tokens(spark, tables_dir)
-                .groupBy("word", "partition", "offset").agg(F.count(F.lit(1)).alias("k")))
-    return per_line.groupBy("word").agg(F.sum("k").alias("count"),
-                                        F.count(F.lit(1)).alias("lines"))
+    """Every word over the whole text-line topic: token count and lines holding it.
+
+    With a line's words sorted, each occurrence that differs from the one
+    before it is the word's first in that line, so one grouping counts both.
+    """
+    lines = text_records(spark, tables_dir, "textlines").select(F.array_sort(tokens("text")).alias("t"))
+    marked = F.expr("transform(t, (w, i) -> named_struct('word', w, 'first', i = 0 or t[i - 1] != w))")
+    return (lines.select(F.explode(marked).alias("w")).groupBy("w.word")
+            .agg(F.count(F.lit(1)).alias("count"), F.count_if("w.first").alias("lines")))
 
 
 def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,18 +48,15 @@ def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC hour: tokens, words first seen in that hour and the running vocabulary."""
-    from pyspark.sql import Window
-    toks = text_tokens(spark, tables_dir).withColumn(
-        "hour_start", bucket_start_ts("timestamp", HOUR_US))
-    per_hour = toks.groupBy("hour_start").agg(F.count(F.lit(1)).alias("tokens"))
-    first_hour = (toks.groupBy("word").agg(F.min("timestamp").alias("first"))
-                  .groupBy(bucket_start_ts("first", HOUR_US).alias("hour_start"))
-                  .agg(F.count(F.lit(1)).alias("new_words")))
+    counts = (text_tokens(spark, tables_dir)
+              .groupBy("word", bucket_start_ts("timestamp", HOUR_US).alias("hour_start"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    first = F.min("hour_start").over(Window.partitionBy("word"))
+    per_hour = (counts.withColumn("new", F.col("hour_start") == first).groupBy("hour_start")
+                .agg(F.sum("n").alias("tokens"), F.count_if("new").alias("new_words")))
     # One row per hour of the log: a single ordered window over a few hundred rows.
     w = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
-    return (per_hour.join(first_hour, "hour_start", "left")
-            .withColumn("new_words", F.coalesce("new_words", F.lit(0)).cast("long"))
-            .withColumn("vocabulary", F.sum("new_words").over(w))
+    return (per_hour.withColumn("vocabulary", F.sum("new_words").over(w))
             .select("hour_start", "tokens", "new_words", "vocabulary"))
 
 
@@ -106,7 +108,8 @@ def approx_line_length_quantiles(spark: SparkSession, tables_dir: str,
     ``percentile_approx`` returns actual lengths whose rank error is at most
     lines / ``accuracy``; count and maximum are exact.
     """
-    lens = text_records(spark, tables_dir, "textlines").select(F.char_length("text").alias("n"))
+    lens = distinct_records(topic_values(spark, tables_dir, "textlines")
+                            .select(*RECORD_KEYS, F.char_length("text").alias("n")))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
     return lens.agg(F.count(F.lit(1)).alias("lines"), q.alias("q"), F.max("n").alias("max_chars")) \
         .select("lines", F.col("q")[0].cast("long").alias("p50"), F.col("q")[1].cast("long").alias("p90"),

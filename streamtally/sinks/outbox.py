@@ -59,6 +59,10 @@ def append_outboxes(updates: DataFrame, batch_id: int, out_dir: str,
         updates.unpersist()
 
 
-def read_outbox(spark, out_dir: str, name: str) -> DataFrame:
-    """An outbox (``updates``, ``alerts`` or ``emails``) with replayed rows once."""
-    return read_batches(spark, f"{out_dir}/{name}", OUTBOXES[name]).dropDuplicates(NOTIFICATION_KEY)
+def read_outbox(spark, out_dir: str, name: str, batch_id: int | None = None) -> DataFrame:
+    """An outbox (``updates``, ``alerts`` or ``emails``), or what one
+    micro-batch added to it, with replayed rows once."""
+    rows = read_batches(spark, f"{out_dir}/{name}", OUTBOXES[name])
+    if batch_id is not None:
+        rows = rows.where(F.col("batch_id") == batch_id)
+    return rows.dropDuplicates(NOTIFICATION_KEY)

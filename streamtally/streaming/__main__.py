@@ -6,7 +6,7 @@
         --topic-prefix P --updates-dir OUT --checkpoint CK --window "10 seconds"
     python -m streamtally.streaming text-word-count ...
     python -m streamtally.streaming failed-logins --out-dir OUT --checkpoint CK \\
-        --needle "login failed" --window-ms 10000 --alert-above 1 --email-above 0
+        --needle "login failed" --window-ms 10000 --alert-above 1 --email-above 0 --notify
 
 Input is a Kafka topic (``--bootstrap-servers``; topic ``<prefix><name>``) or
 a folder of topic-dump Parquet files (``--source-dir``).  ``--resume-offsets``
@@ -20,8 +20,10 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
 
 from streamtally.session import build_session
+from streamtally.sinks.delivery import smtp_sender
 from streamtally.sources.topics import stream_kafka, stream_topic_dump
 from streamtally.streaming import jobs
 
@@ -40,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--max-offsets-per-trigger", type=int)
     p.add_argument("--resume-offsets", help="consumer-offsets Parquet table")
     p.add_argument("--group", help="consumer group whose commits to resume from")
+    p.add_argument("--partitions", type=int, default=0,
+                   help="partitions of the topic; those without a commit are read from their start")
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--words-dir", help="tokenizer output as a word topic dump; "
                                        "without it, words go to the Kafka topic <prefix>words")
@@ -55,6 +59,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--email-above", type=int, default=0)
     p.add_argument("--channel", default="on-call")
     p.add_argument("--recipient", default="security@example.com")
+    p.add_argument("--notify", action="store_true",
+                   help="deliver failed-login notifications while the job runs")
+    p.add_argument("--smtp-host", help="mail server; without it, e-mail texts go to the log")
+    p.add_argument("--smtp-port", type=int, default=587)
+    p.add_argument("--smtp-user", help="its password is read from SMTP_PASSWORD")
     p.add_argument("--trigger", default="1 second", help="processing-time trigger interval")
     p.add_argument("--once", action="store_true", help="drain available input, then stop")
     return p
@@ -70,7 +79,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.resume_offsets and args.group:
             from streamtally.operators.offsets import committed_positions, starting_offsets_json
             positions = committed_positions(spark.read.parquet(args.resume_offsets), args.group, topic)
-            starting = starting_offsets_json(positions, topic)
+            starting = starting_offsets_json(positions, topic, args.partitions)
         opts = {}
         if args.max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(args.max_offsets_per_trigger)
@@ -84,7 +93,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "tokenizer":
         to_kafka = args.bootstrap_servers if not args.words_dir else None
         q = jobs.start_tokenizer(source, args.words_dir, args.checkpoint, prefix, trigger, dedupe,
-                                 to_kafka)
+                                 to_kafka, args.late_after)
     elif args.job == "word-count":
         q = jobs.start_word_count(source, args.updates_dir, args.checkpoint, prefix, args.window,
                                   args.late_after, trigger, dedupe, args.processing_time)
@@ -93,10 +102,12 @@ def main(argv: list[str] | None = None) -> None:
                                        args.window, args.late_after, trigger, dedupe,
                                        args.processing_time)
     else:
+        sender = (smtp_sender(args.smtp_host, args.smtp_port, args.smtp_user, os.environ.get("SMTP_PASSWORD"))
+                  if args.smtp_host else None)
         q = jobs.start_failed_logins(source, args.out_dir, args.checkpoint, prefix, args.needle,
                                      args.window_ms, args.alert_above, args.email_above,
                                      args.channel, args.recipient, trigger, dedupe,
-                                     args.processing_time, args.late_after)
+                                     args.processing_time, args.late_after, args.notify, sender)
     q.awaitTermination()
 
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +29,8 @@ from streamtally.functions.text import tokens
 from streamtally.functions.time import bucket_start_ms
 from streamtally.operators.counting import route
 from streamtally.operators.records import decoded_values
+from streamtally.sinks.archive import append_to_archive
+from streamtally.sinks.delivery import Sender, deliver_batch
 from streamtally.sinks.outbox import append_outboxes
 from streamtally.sinks.results import append_updates
 
@@ -76,7 +77,8 @@ def tokenized(records: DataFrame) -> DataFrame:
 
 def start_tokenizer(records: DataFrame, words_dir: str | None, checkpoint: str,
                     topic_prefix: str = "", trigger: dict | None = None,
-                    dedupe: bool = True, bootstrap_servers: str | None = None) -> StreamingQuery:
+                    dedupe: bool = True, bootstrap_servers: str | None = None,
+                    late_after: str | None = None) -> StreamingQuery:
     """Stream text lines into the word topic.
 
     Each token becomes a keyless record with the source record's timestamp.
@@ -87,7 +89,7 @@ def start_tokenizer(records: DataFrame, words_dir: str | None, checkpoint: str,
     key and value go to the Kafka topic ``<prefix>words`` (at least once).
     """
     toks = tokenized(stream_records(records, f"{topic_prefix}textlines" if topic_prefix else None,
-                                    dedupe))
+                                    dedupe, late_after))
     out = toks.select(
         F.lit(None).cast("binary").alias("key"),
         F.encode("word", "UTF-8").alias("value"),
@@ -110,6 +112,18 @@ def start_tokenizer(records: DataFrame, words_dir: str | None, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
+# ------------------------------------------------------------------ archive
+
+def start_archive(records: DataFrame, archive_dir: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Stream topic records, unchanged, into a long-term table by topic and day."""
+    def write(batch: DataFrame, _: int) -> None:
+        append_to_archive(batch, archive_dir)
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 # ------------------------------------------------------------------ word counts
 
 def window_counts(words: DataFrame, key: str = "word", window: str = "10 seconds") -> DataFrame:
@@ -177,37 +191,29 @@ def start_text_word_count(lines: DataFrame, updates_dir: str, checkpoint: str,
 
 # ------------------------------------------------------------------ failed logins
 
-UPDATE_SCHEMA = "key string, time_window long, count long"
+# The first and last new count of a key and window in one micro-batch.
+NEW_COUNTS_SCHEMA = "key string, time_window long, first long, last long"
 COUNT_STATE_SCHEMA = "n long"
-# Update rows built per pandas frame when one group's batch is large.
-UPDATE_CHUNK = 100_000
 
 
-def _per_record_updates(key: tuple, batches: Iterator[pd.DataFrame],
-                        state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit counts p+1..p+m for the m new failures of a (key, window) group.
+def _new_counts(key: tuple, batches: Iterator[pd.DataFrame],
+                state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the range p+1..p+m for the m new failures of a (key, window) group.
 
     Only the row count of the incoming batches is used; the rows are not
-    kept, so a hot key costs one running total.
+    kept, so a hot key costs one running total and one row.
     """
     before = int(state.get[0]) if state.exists else 0
-    m = 0
-    for pdf in batches:
-        m += len(pdf)
+    m = sum(len(pdf) for pdf in batches)
     if m == 0:
         return
     state.update((before + m,))
-    k, window = key
-    for start in range(before + 1, before + m + 1, UPDATE_CHUNK):
-        end = min(before + m, start + UPDATE_CHUNK - 1)
-        counts = np.arange(start, end + 1, dtype="int64")
-        yield pd.DataFrame({"key": [k] * len(counts),
-                            "time_window": np.full(len(counts), int(window), dtype="int64"),
-                            "count": counts})
+    yield pd.DataFrame({"key": [key[0]], "time_window": [int(key[1])],
+                        "first": [before + 1], "last": [before + m]})
 
 
-def _expiring_updates(window_ms: int):
-    """:func:`_per_record_updates` whose state ends with its window: once the
+def _expiring_counts(window_ms: int):
+    """:func:`_new_counts` whose state ends with its window: once the
     event-time watermark passes the window's end, no record of the window
     can arrive any more, so its running total is removed."""
     def updates(key: tuple, batches: Iterator[pd.DataFrame],
@@ -215,7 +221,7 @@ def _expiring_updates(window_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        yield from _per_record_updates(key, batches, state)
+        yield from _new_counts(key, batches, state)
         if state.exists:
             state.setTimeoutTimestamp(int(key[1]) + int(window_ms))
     return updates
@@ -240,17 +246,20 @@ def failure_updates(logs: DataFrame, needle: str = "login failed", delimiter: st
                      bucket_start_ms("timestamp", window_ms * 1000).alias("time_window"),
                      *(["timestamp"] if expire else [])))
     if expire:
-        fn, timeout = _expiring_updates(window_ms), GroupStateTimeout.EventTimeTimeout
+        fn, timeout = _expiring_counts(window_ms), GroupStateTimeout.EventTimeTimeout
     else:
-        fn, timeout = _per_record_updates, GroupStateTimeout.NoTimeout
-    ups = fails.groupBy("key", "time_window").applyInPandasWithState(
-        fn, UPDATE_SCHEMA, COUNT_STATE_SCHEMA, "update", timeout)
+        fn, timeout = _new_counts, GroupStateTimeout.NoTimeout
+    new = fails.groupBy("key", "time_window").applyInPandasWithState(
+        fn, NEW_COUNTS_SCHEMA, COUNT_STATE_SCHEMA, "update", timeout)
+    ups = new.select("key", "time_window", F.explode(F.sequence("first", "last")).alias("count"))
     return ups.withColumn("route", route("count", alert_above, email_above))
 
 
-def _outbox_writer(out_dir: str, channel: str, recipient: str):
+def _outbox_writer(out_dir: str, channel: str, recipient: str, notify: bool, email_sender: Sender | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         append_outboxes(batch, batch_id, out_dir, channel, recipient)
+        if notify:
+            deliver_batch(batch.sparkSession, out_dir, batch_id, email_sender)
     return write
 
 
@@ -260,7 +269,8 @@ def start_failed_logins(logs: DataFrame, out_dir: str, checkpoint: str, topic_pr
                         channel: str = DEFAULT_CHANNEL, recipient: str = DEFAULT_RECIPIENT,
                         trigger: dict | None = None, dedupe: bool = True,
                         processing_time: bool = False,
-                        late_after: str | None = None) -> StreamingQuery:
+                        late_after: str | None = None, notify: bool = False,
+                        email_sender: Sender | None = None) -> StreamingQuery:
     """Detect failed logins and write routed updates plus both outboxes.
 
     One query serves both routes through one ``foreachBatch``, so the count
@@ -269,7 +279,9 @@ def start_failed_logins(logs: DataFrame, out_dir: str, checkpoint: str, topic_pr
     when their micro-batch runs.  With ``late_after`` a watermark of that
     delay drops records behind it and removes a window's total from state
     once the watermark passes the window's end; without it, every total is
-    kept for good.
+    kept for good.  With ``notify`` each micro-batch's notifications are
+    delivered before the next one starts (:func:`deliver_batch`): e-mails by
+    ``email_sender``, alerts, and e-mails without a sender, to the log.
     """
     if processing_time:
         logs = logs.withColumn("timestamp", F.current_timestamp())
@@ -278,6 +290,6 @@ def start_failed_logins(logs: DataFrame, out_dir: str, checkpoint: str, topic_pr
     ups = failure_updates(recs, needle, "|", window_ms, alert_above, email_above,
                           expire=late_after is not None)
     writer = (ups.writeStream.outputMode("update")
-              .foreachBatch(_outbox_writer(out_dir, channel, recipient))
+              .foreachBatch(_outbox_writer(out_dir, channel, recipient, notify, email_sender))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()

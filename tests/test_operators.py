@@ -4,6 +4,7 @@ hand-made inputs that include nulls, repeated rows and hot keys."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 from collections import Counter, defaultdict
 
@@ -17,7 +18,9 @@ from streamtally.operators.components import linked_groups
 from streamtally.operators.counting import expand_updates, route, running_totals, window_count
 from streamtally.operators.prefix import blocked_running, with_stream_time
 from streamtally.operators.records import distinct_records
+from streamtally.operators.offsets import starting_offsets_json
 from streamtally.operators.sessions import gap_sessions
+from streamtally.plans.store import recovered_counts
 from streamtally.operators.upsert import last_updates, upsert, upsert_counts
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -89,15 +92,15 @@ def test_stream_time_is_max_of_lower_offsets(spark):
         assert got[(p, o)] == (max(earlier) if earlier else None)
 
 
-@pytest.mark.parametrize("block_us", [24 * 3600 * 1_000_000, 3600 * 1_000_000])
-def test_gap_sessions_cross_hour_boundaries(spark, block_us):
+@pytest.mark.parametrize("bucket_us", [3600 * 1_000_000, 70 * 1_000_000, 45 * 1_000_000, 1_000_000])
+def test_gap_sessions_cross_bucket_boundaries(spark, bucket_us):
     # Gaps of exactly 60 s join a session (3640 -> 3700), 61 s split it (3700 -> 3761).
     secs = [0, 30, 95, 3590, 3640, 3700, 3761, 7300]
     rows = [("u", T0 + dt.timedelta(seconds=s)) for s in secs] + [("v", T0), ("v", T0)]
     df = spark.createDataFrame(rows, "user string, ts timestamp")
     got = sorted((r.user, r.session_start, r.events)
                  for r in gap_sessions(df, ["user"], "ts", 60 * 1_000_000,
-                                       block_us=block_us).collect())
+                                       bucket_us=bucket_us).collect())
     want = [("u", T0, 2), ("u", T0 + dt.timedelta(seconds=95), 1),
             ("u", T0 + dt.timedelta(seconds=3590), 3), ("u", T0 + dt.timedelta(seconds=3761), 1),
             ("u", T0 + dt.timedelta(seconds=7300), 1),
@@ -105,6 +108,19 @@ def test_gap_sessions_cross_hour_boundaries(spark, block_us):
     assert got == sorted(want)
 
 
+def test_partitions_without_a_commit_start_at_their_earliest_record(spark):
+    positions = spark.createDataFrame([(1, 40)], "partition int, committed_offset long")
+    assert json.loads(starting_offsets_json(positions, "t", 3)) == {"t": {"0": -2, "1": 40, "2": -2}}
+
+
+def test_recovered_counts_add_what_was_lost(spark):
+    stored = spark.createDataFrame([(1, 0, "a", 7), (2, 0, "b", 1), (3, 0, None, 9)],
+                                   "id long, time_window long, word string, count long")
+    updates = spark.createDataFrame([(0, "a", 9, 1, 0), (0, "a", 2, 2, 0), (0, "a", 5, 3, 0), (0, "b", 2, 1, 1)],
+                                    "time_window long, word string, count long, batch_id long, seq long")
+    assert [tuple(r) for r in recovered_counts(stored, updates).collect()] == [(0, "a", 5, 14, 1)]
+
+
 def test_linked_groups_match_union_find(spark):
     rnd = random.Random(3)
     edges = [(f"u{rnd.randint(0, 40):02d}", f"ip{rnd.randint(0, 30)}") for _ in range(60)]

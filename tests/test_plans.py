@@ -67,6 +67,21 @@ def test_no_python_in_batch_plans(spark, tiny_dir, query):
         assert node not in plan
 
 
+@pytest.mark.parametrize("query", [logins.failure_sessions, logins.success_after_failures, words.vocabulary_growth])
+def test_topics_are_read_once(spark, small_dir, query):
+    with many_splits(spark):
+        plan = plan_of(query(spark, small_dir))
+    assert plan.split("\n\n")[0].count("Scan parquet") == 1
+
+
+def test_word_frequency_shuffles_words_only_once(spark, small_dir):
+    with many_splits(spark):
+        plan = plan_of(words.total_word_frequency(spark, small_dir))
+    exchanges = [line for line in plan.split("\n\n")[0].splitlines() if "Exchange" in line]
+    # Removing copies of lines, and the count.
+    assert len(exchanges) == 2
+
+
 def test_top_words_cut_before_shuffle(spark, tiny_dir):
     plan = plan_of(store.top_words_per_window(spark, tiny_dir))
     assert "WindowGroupLimit" in plan

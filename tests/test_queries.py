@@ -19,6 +19,8 @@ QUERIES = [
     ("word_count_job", jobs.word_count_job, jobs_sql.WORD_COUNT_JOB_SQL),
     ("text_word_count_job", jobs.text_word_count_job, jobs_sql.TEXT_WORD_COUNT_JOB_SQL),
     ("failed_login_job", jobs.failed_login_job, jobs_sql.FAILED_LOGIN_JOB_SQL),
+    ("login_notification_job", jobs.login_notification_job, jobs_sql.LOGIN_NOTIFICATION_JOB_SQL),
+    ("topic_archive_job", jobs.topic_archive_job, jobs_sql.TOPIC_ARCHIVE_JOB_SQL),
     ("text_file_feed_job", feeds.text_file_feed_job, feeds_sql.TEXT_FILE_FEED_JOB_SQL),
     ("log_feed_job", feeds.log_feed_job, feeds_sql.LOG_FEED_JOB_SQL),
     ("windowed_counts_report", store.windowed_counts_report, store_sql.WINDOWED_COUNTS_REPORT_SQL),
@@ -29,6 +31,7 @@ QUERIES = [
     ("user_login_profile", logins.user_login_profile, logins_sql.USER_LOGIN_PROFILE_SQL),
     ("success_after_failures", logins.success_after_failures, logins_sql.SUCCESS_AFTER_FAILURES_SQL),
     ("failure_sessions", logins.failure_sessions, logins_sql.FAILURE_SESSIONS_SQL),
+    ("attacked_accounts_report", logins.attacked_accounts_report, logins_sql.ATTACKED_ACCOUNTS_REPORT_SQL),
     ("sliding_failure_count", logins.sliding_failure_count, logins_sql.SLIDING_FAILURE_COUNT_SQL),
     ("spraying_ips", logins.spraying_ips, logins_sql.SPRAYING_IPS_SQL),
     ("user_failure_baseline", logins.user_failure_baseline, logins_sql.USER_FAILURE_BASELINE_SQL),
@@ -50,6 +53,7 @@ QUERIES = [
     ("late_record_report", topics.late_record_report, topics_sql.LATE_RECORD_REPORT_SQL),
     ("retry_duplicate_report", topics.retry_duplicate_report, topics_sql.RETRY_DUPLICATE_REPORT_SQL),
     ("count_regressions", store.count_regressions, store_sql.COUNT_REGRESSIONS_SQL),
+    ("lost_count_recovery_job", store.lost_count_recovery_job, store_sql.LOST_COUNT_RECOVERY_JOB_SQL),
     ("replayed_batches", store.replayed_batches, store_sql.REPLAYED_BATCHES_SQL),
     ("word_topic_quarantine", topics.word_topic_quarantine, topics_sql.WORD_TOPIC_QUARANTINE_SQL),
     ("textline_quality_report", topics.textline_quality_report, topics_sql.TEXTLINE_QUALITY_REPORT_SQL),

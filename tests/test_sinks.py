@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from streamtally.plans.feeds import feed_text_files
 from streamtally.plans.logins import parse_log_lines
 from streamtally.plans.store import merge_count_updates
-from streamtally.sinks.delivery import deliver, read_ledger
-from streamtally.sinks.outbox import alert_rows, email_rows
+from streamtally.sinks.archive import append_to_archive, read_archive
+from streamtally.sinks.delivery import deliver, deliver_batch, read_ledger, smtp_sender
+from streamtally.sinks.outbox import alert_rows, append_outboxes, email_rows
 from streamtally.sources.topics import TOPIC_SCHEMA
 
 
@@ -106,3 +107,43 @@ def test_text_files_from_disk_feed_the_topic(spark, scratch):
          .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
     run_once(q)
     assert spark.read.parquet(os.path.join(scratch, "lines")).count() == 6
+
+
+def test_archiving_again_changes_nothing(spark, scratch):
+    records = spark.createDataFrame(
+        [(None, b"a", "t", 0, 0), (b"", b"\xff", "t", 0, 1), (b"", b"\xff", "t", 0, 1), (None, None, "u", 0, 0)],
+        "key binary, value binary, topic string, partition int, offset long")
+    at = lambda day: F.timestamp_seconds(F.col("offset") * 86400 + day * 86400)
+    archive = os.path.join(scratch, "archive")
+    for _ in range(2):
+        append_to_archive(records.withColumn("timestamp", at(0)), archive)
+    got = {(r.topic, r.day.day, r.offset, r.key, r.value) for r in read_archive(spark, archive).collect()}
+    assert read_archive(spark, archive).count() == 3
+    assert got == {("t", 1, 0, None, b"a"), ("t", 2, 1, b"", b"\xff"), ("u", 1, 0, None, None)}
+
+
+def test_a_repeated_batch_notifies_once(spark, scratch):
+    ups = spark.createDataFrame([("k ", 0, 1, "email"), ("k ", 0, 2, "alert")],
+                                "key string, time_window long, count long, route string")
+    for _ in range(2):
+        append_outboxes(ups, 4, scratch)
+        deliver_batch(spark, scratch, 4)
+    ledger = read_ledger(spark, os.path.join(scratch, "delivered")).collect()
+    assert sorted((r.route, r["count"]) for r in ledger) == [("alert", 2), ("email", 1)]
+
+
+def test_mail_holds_the_notification(monkeypatch):
+    sent = []
+
+    class Server:
+        """Stands in for a mail server."""
+        def __init__(self, *_): pass
+        def __enter__(self): return self
+        def __exit__(self, *_): pass
+        def starttls(self): pass
+        def send_message(self, mail): sent.append(mail)
+
+    monkeypatch.setattr("smtplib.SMTP", Server)
+    smtp_sender("mail.example.com")({"sender": "a@example.com", "recipient": "b@example.com", "subject": "s",
+                                     "body": "text", "notification_id": "1"})
+    assert sent[0]["To"] == "b@example.com" and sent[0].get_content() == "text\n"
