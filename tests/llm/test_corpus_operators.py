@@ -5,7 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from streamtally.llm import (
@@ -63,7 +67,7 @@ def test_benchmark_windows_match_brute_force(spark, documents, rows):
     assert decontamination.without_benchmark_passages(documents, items.limit(0)).count() == len(rows)
 
 
-def test_repeated_strings_match_brute_force(documents, rows):
+def without_repeats(rows: list[tuple]) -> dict[int, bytes]:
     seen, want = set(), {}
     for doc_id, text, *_ in sorted({r for r in rows if r[0] is not None}):
         data, covered = (text or "").encode(), set()
@@ -72,8 +76,48 @@ def test_repeated_strings_match_brute_force(documents, rows):
                 covered |= set(range(i, i + 100))
             seen.add(data[i:i + 100])
         want[doc_id] = bytes(b for i, b in enumerate(data) if i not in covered)
+    return want
+
+
+def test_repeated_strings_match_brute_force(documents, rows):
     got = {r.doc_id: bytes(r.kept) for r in substrings.remove_repeats(documents).collect()}
-    assert got.pop(None) == b"" and got == want
+    assert got.pop(None) == b"" and got == without_repeats(rows)
+
+
+def test_many_copies_are_settled_in_little_memory(spark, monkeypatch):
+    rnd = random.Random(9)
+    passage, line = words_of(rnd, 40), words_of(rnd, 8)
+    copies = [(i, i, f"{passage} {i}".encode()) for i in range(400)]
+    # Of copies within a batch one is dealt out; the others are only marked.
+    dealt = list(substrings._pieces(copies, 1, np.empty(0, np.uint64)))
+    assert [pieces is None for *_, pieces in dealt] == [True, False]
+    assert len(zstandard.decompress(dealt[1][2])) < 400 * 150
+    # A line that all share does not bring their own text to one bucket.
+    monkeypatch.setattr(substrings, "OFTEN", 100)
+    monkeypatch.setattr(substrings, "SAMPLED", 1)
+    texts = [f"{words_of(rnd, 30)} {line} {words_of(rnd, 30)}" for _ in range(400)]
+    rows = substrings.keyed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text")
+    common = substrings._common_strings(rows)
+    largest = lambda known: max(len(zstandard.decompress(pieces)) for _, _, pieces in substrings._pieces(
+        [(i, 0, t.encode()) for i, t in enumerate(texts)], 1000, known) if pieces)
+    assert largest(common) < largest(common[:0]) / 5
+
+
+def test_buckets_read_bit_by_bit_match_brute_force(rows, monkeypatch):
+    monkeypatch.setattr(substrings, "BATCH_BYTES", 1500)
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", 1000)
+    rows = [r for r in rows if r[0] is not None]
+    random.Random(3).shuffle(rows)
+    texts = [(r[1] or "").encode() for r in rows]
+    batch = pa.RecordBatch.from_pydict({"doc": [r[0] for r in rows], "text_hash": [0] * len(rows), "bytes": texts})
+    dealt = pa.Table.from_batches(substrings._deal([batch], 3, np.empty(0, np.uint64)))
+    covered = {r[0]: set() for r in rows}
+    for bucket in range(3):
+        for spans in substrings._settle_bucket(dealt.filter(pc.field("bucket") == bucket).to_batches()):
+            for span in spans.to_pylist():
+                covered[span["doc"]] |= set(range(span["start"], span["end"]))
+    got = {r[0]: bytes(b for i, b in enumerate(text) if i not in covered[r[0]]) for r, text in zip(rows, texts)}
+    assert got == without_repeats(rows)
 
 
 def test_links_match_pairwise_comparison(documents, rows):
