@@ -1,7 +1,8 @@
 """Keep documents whose rule statistics look like those of good documents.
 
-Every text gets a few statistics (word lengths, symbols, repeated lines and
-passages, letter case and the like).  An isolation forest, grown on documents
+Texts with few words or many repeated passages are rejected by fixed rules.
+For the others a few statistics are taken (word lengths, symbols, letter case,
+how often words come back and the like).  An isolation forest, grown on documents
 labelled good, isolates unusual combinations of them in few random splits: a
 short average path means an anomaly.  The path length below which a document
 is rejected is calibrated on all labelled documents.
@@ -91,7 +92,10 @@ def measure(text: bytes) -> tuple[list[int], list[float]]:
     counts = [n, chars, symbols, repeated_lines, repeats]
     # Shares are damped, so that a few odd words do not mark a short text.
     share = lambda part, total, usual=0.0: (part + usual * DAMPING) / (total + DAMPING)
-    return counts, [share(chars, n, 5), share(symbols, n), share(5 * marks, chars, 0.5),
+    # Of how few words a text is made.  Distinct words grow with a power of the
+    # length, so their share would mark long texts; the power does not.
+    variety = math.log(len(set(words))) / math.log(n) if n > 1 else 1.0
+    return counts, [variety, share(chars, n, 5), share(symbols, n), share(5 * marks, chars, 0.5),
                     share(upper, letters / 5), share(chars - letters - marks, chars)]
 
 

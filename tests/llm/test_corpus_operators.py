@@ -188,6 +188,18 @@ def test_quality_rejects_odd_documents(spark):
     assert quality.good_documents(data, labels.limit(0)).count() == 180
 
 
+def test_quality_rejects_texts_of_a_few_words(spark):
+    rnd = random.Random(8)
+    good = [words_of(rnd, rnd.randint(40, 400)) for _ in range(150)]
+    bad = [" ".join(rnd.choices(words_of(rnd, 8).split(), k=50)) for _ in range(30)]
+    data = spark.createDataFrame(list(enumerate([*good, *bad])), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 150)) for i in range(0, 180, 2)], "doc_id long, quality int")
+    found = {r.row.doc_id: r for r in quality.judge_quality(data, labels).collect()}
+    assert not any(r.base_failed for r in found.values())
+    kept = {i for i, r in found.items() if r.kept}
+    assert len(kept & set(range(150))) >= 145 and not kept & set(range(150, 180))
+
+
 def test_repeated_words_match_brute_force():
     rnd = random.Random(4)
     for _ in range(200):
