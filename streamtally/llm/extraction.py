@@ -7,7 +7,8 @@ neighbouring lines with a Gaussian, is split at a threshold into content and
 the rest.  A region of the page (an article, or else the lines of one parent
 element) is kept whole if any of its lines is content, so an article keeps its
 short paragraphs.  Elements that never hold content (menus, footers, forms,
-scripts, adverts, comments) are left out beforehand.
+scripts, adverts, comments) are left out beforehand, but not a form or an
+element with such a name that is wrapped around the page's article.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ LEFT_OUT = frozenset(
     "aside button canvas dialog embed footer form head iframe input map menu nav noscript object option script select"
     " style svg template textarea title".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-# Words in class and id that mark such an element.
+# Last words of a class or id that mark such an element.
 MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus"
     " footer gdpr menu modal nav navbar navigation newsletter notice popup promo promoted related replies reply respond"
@@ -52,30 +53,39 @@ class _Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self._open: list[tuple[str, bool, int]] = []
+        self._open: list[tuple[str, bool, int, tuple[int, ...]]] = []
+        # Blocks as text with the doubtful elements around it, tags and region;
+        # doubtful ones are left out unless they turn out to hold the article.
+        self._blocks: list[tuple[list[tuple[str, tuple[int, ...]]], int, int]] = []
+        self._doubtful: tuple[int, ...] = ()
+        self._doubts = 0
+        self._holders: set[int] = set()
+        self._found = False
         self._hidden = self._inside = self._tags = self._region = self._regions = 0
-        self._text: list[str] = []
+        self._text: list[tuple[str, tuple[int, ...]]] = []
 
     def _break(self) -> None:
-        line = " ".join("".join(self._text).split())
-        self._text.clear()
-        if line:
-            self.lines.append((line, self._tags, self._region))
-            self._tags = 0
+        if self._text:
+            self._blocks.append((self._text, self._tags, self._region))
+            self._text, self._tags = [], 0
 
     def _leaves_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in LEFT_OUT or tag == "header" and not self._inside:
+        if tag in LEFT_OUT and tag != "form" or tag == "header" and not self._inside:
             return True
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ROLES:
                 return True
-            if name in ("class", "id") and value and tag not in ("html", "body", *CONTENT):
-                if any(word.lower() in MARKS for word in WORD.findall(value)):
-                    return True
             if name == "style" and value and "display:none" in value.replace(" ", "").lower():
                 return True
         return False
 
+    @staticmethod
+    def _is_doubtful(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in ("html", "body", *CONTENT):
+            return False
+        names = (name for key, value in attrs if key in ("class", "id") and value for name in value.split())
+        return tag == "form" or any(words[-1].lower() in MARKS for words in map(WORD.findall, names) if words)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._break()
@@ -85,8 +95,15 @@ class _Lines(HTMLParser):
         if tag in ("p", "li", "option", "tr", "td", "th", "dt", "dd"):
             self._close_sibling(tag)
         out = self._leaves_out(tag, attrs)
-        self._open.append((tag, out, self._region))
+        self._open.append((tag, out, self._region, self._doubtful))
         self._hidden += out
+        if self._is_doubtful(tag, attrs):
+            self._doubts += 1
+            self._doubtful = (*self._doubtful, self._doubts)
+        # Articles after the first one may be comments or teasers.
+        if tag in CONTENT and not self._hidden and (tag == "main" or not self._found):
+            self._holders.update(self._doubtful)
+            self._found = True
         if tag in CONTENT or not self._inside and tag not in INLINE and tag not in BLOCKS:
             if not self._inside:
                 self._regions += 1
@@ -99,7 +116,7 @@ class _Lines(HTMLParser):
             self._pop()
 
     def _pop(self) -> str:
-        tag, out, self._region = self._open.pop()
+        tag, out, self._region, self._doubtful = self._open.pop()
         self._hidden -= out
         self._inside -= tag in CONTENT
         return tag
@@ -120,11 +137,18 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._hidden:
-            self._text.append(data)
+            self._text.append((data, self._doubtful))
 
     def close(self) -> None:
         super().close()
         self._break()
+        tags = 0
+        for parts, before, region in self._blocks:
+            tags += before
+            line = " ".join("".join(text for text, around in parts if self._holders.issuperset(around)).split())
+            if line:
+                self.lines.append((line, tags, region))
+                tags = 0
 
 
 def main_text(html: str) -> str:

@@ -229,6 +229,16 @@ def test_main_text_of_pages():
     assert extraction.main_text("") == "" == extraction.main_text("<nav>x")
 
 
+def test_wrappers_named_after_other_parts_keep_the_article():
+    text = ("long enough text " * 12).strip()
+    comments = f"<div id=comments><article><p>{text} no</article></div>"
+    for wrapper in ("div class='content-sidebar-wrap'", "div class='page has-sidebar'", "div id=no-comments", "form"):
+        for holder in ("article", "main"):
+            page = f"<{wrapper}><div class=sidebar>{text} no</div><{holder}><p>{text}</{holder}>{comments}</{wrapper.split()[0]}>"
+            assert extraction.main_text(page) == text
+    assert extraction.main_text(f"<div class='content-sidebar-wrap'><p>{text}</div>") == text
+
+
 def test_conversations_are_read_back(spark):
     # Made-up turns full of control strings.
     texts = ["<|end|>", "\\", "<\\|turn|>", "a\\<|", "", None]
