@@ -34,6 +34,7 @@ DIGIT = re.compile(r"[0-9]+")
 TOKEN = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
 REST_OF_TOKEN = re.compile(r"[A-Za-z0-9+/_-]*")
 LEAST_CHARS = 20
+PART = re.compile(r"[A-Za-z0-9+]{%d,}" % LEAST_CHARS)
 ENCODINGS = {
     "hex": "0123456789abcdef",
     "upper hex": "0123456789ABCDEF",
@@ -74,7 +75,11 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 
 
 def mixed_tokens(text: str) -> list[tuple[int, int]]:
-    """Long tokens with a digit; only the surroundings of digits are looked at."""
+    """Long tokens with a digit; only the surroundings of digits are looked at.
+
+    Paths and the like, whose characters no encoding has together, are split
+    at ``/``, ``-`` and ``_`` into their long parts.
+    """
     out, end = [], 0
     for digits in DIGIT.finditer(text):
         start = digits.start()
@@ -84,7 +89,11 @@ def mixed_tokens(text: str) -> list[tuple[int, int]]:
             start -= 1
         end = REST_OF_TOKEN.match(text, digits.end()).end()
         if end - start >= LEAST_CHARS:
-            out.append((start, end))
+            used = set(text[start:end])
+            if any(used <= values.keys() for values in VALUES.values()):
+                out.append((start, end))
+            else:
+                out += [m.span() for m in PART.finditer(text, start, end)]
     return out
 
 

@@ -177,6 +177,14 @@ def test_secrets_are_found(spark):
     assert got == {0: "assign:2:28,access:30:50", 1: "hex:0:32", 2: "random:4:36", 3: "", 4: "", 5: ""}
 
 
+def test_secrets_are_found_in_paths(spark):
+    # Made up for the test: the token opens nothing.
+    token = "76dfZTPtLLKjAyS96HBqcbCtx3GIobui"
+    data = spark.createDataFrame([(f"see example.com/my-app/{token}/a_b now",), ("a/b-1/final_version_of_it_all",)], "text string")
+    got = {r.spans for r in secrets.find_secrets(data).select(secrets.written("spans").alias("spans")).collect()}
+    assert got == {"random:23:55", ""}
+
+
 def test_quality_rejects_odd_documents(spark):
     rnd = random.Random(1)
     good = [words_of(rnd, 80) for _ in range(150)]
