@@ -106,18 +106,19 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Centroid
     """Learn centroids from ``labelled`` rows; null texts or languages are left out.
 
     Document frequencies cover all rows.  The clusters are made from about
-    :data:`TEXTS_PER_LANGUAGE` texts of each language, drawn by a hash of the
-    text.  Returns None if no row has a letter.
+    :data:`TEXTS_PER_LANGUAGE` distinct texts of each language, drawn by a hash
+    of the text.  Returns None if no row has a letter.
     """
     rows = labelled.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull()).select(text, lang)
-    counts = {name: n for name, n in rows.groupBy(lang).count().collect()}
+    # Copies count once, or a language of many copies of a few texts might get none drawn.
+    counts = {name: n for name, n in rows.groupBy(lang).agg(F.count_distinct(F.xxhash64(text))).collect()}
     if not counts:
         return None
     n, found = _document_frequency(rows.select(text))
     step = 1 << 20
     share = F.create_map(*[F.lit(x) for name, count in counts.items()
                            for x in (name, min(step, TEXTS_PER_LANGUAGE * step // count + 1))])
-    drawn = rows.where(F.pmod(F.xxhash64(text), F.lit(step)) < share[F.col(lang)])
+    drawn = rows.where(F.pmod(F.xxhash64(text), F.lit(step)) < share[F.col(lang)]).distinct()
 
     def vectors(texts: list[bytes | None]) -> list[bytes]:
         return [np.log1p(trigrams(t.decode())).astype(np.float16).tobytes() for t in texts]

@@ -226,6 +226,13 @@ def test_languages_are_told_apart(spark, small_dir):
     assert {r.lang for r in language.guess_language(odd, None).collect()} == {language.UNKNOWN}
 
 
+def test_languages_of_many_copies_are_learned(spark):
+    texts = F.array(*[F.lit(t) for t in ("der Hund schläft heute lange", "le chien dort bien", "the dog sleeps")])
+    place = (F.col("id") % 3).cast("int")
+    data = spark.range(60_000).select(texts[place].alias("text"), F.concat(F.lit("l"), place).alias("lang"))
+    assert language.fit(data).langs == ["l0", "l1", "l2"]
+
+
 def test_main_text_of_pages():
     body = "<p>" + "long enough text " * 12
     page = (f"<nav><a>Home</a></nav><article><h1>A &amp; B</h1>{body}<p>Ok.<aside>x</aside><div class=comments>no</div>"
