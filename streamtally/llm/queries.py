@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm import (
-    decontamination, extraction, language, mixing, near_duplicates, quality, secrets, sharding, substrings,
+    decontamination, discriminant, extraction, infilling, language, mixing, near_duplicates, quality, secrets, sharding,
+    substrings,
 )
-from streamtally.llm.common import load
+from streamtally.llm.common import load, stored
 
 SHARDS = 8
 # Most times a source is repeated while the least repeated one is used once.
 REPEATS = 2.0
+# Least quality score of a document that counts as good.
+GOOD_SCORE = 0.7
 
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,3 +101,26 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document and its number of links."""
     return near_duplicates.link_documents(load(spark, tables_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check figures of the fill-in-the-middle example made of every document,
+    and of the text restored from it."""
+    found = infilling.fill_in_middle(load(spark, tables_dir, "documents"), keep=["doc_id"])
+    return found.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("example", 256).alias("output_sha256"),
+                        F.sha2(infilling.restored("example", "form"), 256).alias("restored_sha256"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learned from three quarters of the labels.
+
+    A document's label is held out from learning if the CRC-32 of its id as
+    text leaves 2 when divided by 4.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    documents = load(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    measured = stored(discriminant.measure(documents, keep=["doc_id", "held_out"]), "document-statistics")
+    model = discriminant.fit(measured, load(spark, tables_dir, "labels").where(~held_out))
+    return discriminant.score_quality(measured, model).select(
+        "row.doc_id", "row.held_out", "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
