@@ -34,16 +34,17 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: list[str] | None = None)
                             allowMissingColumns=True).select(*cols)
 
 
-def upsert_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert ``time_window, word, count`` rows into a result table.
-
-    If the table has an ``id``, a changed row keeps its own; a new one is
-    numbered after the largest stored id, with gaps.
-    """
-    if "id" not in stored.columns:
-        return upsert(stored.select(*COUNT_KEYS, "count"), changes)
+def with_ids(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give changed rows the ``id`` of their stored row; new ones are numbered
+    after the largest stored id, with gaps."""
     ids = stored.groupBy(*COUNT_KEYS).agg(F.min("id").alias("id"))
     last = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    numbered = changes.join(ids, COUNT_KEYS, "left").withColumn(
+    return changes.join(ids, COUNT_KEYS, "left").withColumn(
         "id", F.coalesce("id", F.lit(last + 1) + F.monotonically_increasing_id()))
-    return upsert(stored.select("id", *COUNT_KEYS, "count"), numbered)
+
+
+def upsert_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert ``time_window, word, count`` rows into a result table, which may have an ``id``."""
+    if "id" not in stored.columns:
+        return upsert(stored.select(*COUNT_KEYS, "count"), changes)
+    return upsert(stored.select("id", *COUNT_KEYS, "count"), with_ids(changes, stored))

@@ -28,6 +28,15 @@ LOG_FIELDS = ("well_formed", "user_id", "event_time", "ip_address", "action", "m
 SHORT_LOG_FIELDS = ("well_formed", "user_id", "event_time", "ip_address", "action")
 
 
+def _shared_dir(spark: SparkSession) -> str:
+    base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    return f"{base.rstrip('/')}/streamtally"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables and checkpoints.
 
@@ -35,12 +44,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     which a cluster points at shared storage; executors and a restarted
     driver can all reach it.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return f"{base.rstrip('/')}/streamtally/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{_shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder, next to those of :func:`work_dir`, of a table that later runs
+    over the same ``tables_dir`` continue."""
+    return f"{_shared_dir(spark)}/{name}-of-{uuid.uuid5(uuid.NAMESPACE_URL, tables_dir.rstrip('/')).hex}"
 
 
 def topic_values(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:

@@ -15,8 +15,8 @@ from streamtally.plans.common import work_dir
 from streamtally.sinks.archive import read_archive
 from streamtally.sinks.delivery import read_ledger
 from streamtally.sinks.outbox import read_outbox
-from streamtally.sinks.results import current_counts, read_update_log, write_table
-from streamtally.sources.tables import read_table, table_path
+from streamtally.sinks.results import counts_table, fold_updates, read_update_log
+from streamtally.sources.tables import table_path
 from streamtally.sources.topics import TOPIC_SCHEMA, stream_topic_dump
 from streamtally.streaming import jobs
 
@@ -54,13 +54,12 @@ def tokenizer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "position", F.col("value").cast("string").alias("word"), F.col("timestamp").alias("ts"))
 
 
-def result_table(spark: SparkSession, tables_dir: str, updates_dir: str, out_path: str) -> DataFrame:
-    """Merge an update log into the stored result table, write the new
-    version and return its rows with a non-null word."""
-    stored = read_table(spark, tables_dir, "windowed_counts")
-    merged = current_counts(stored, read_update_log(spark, updates_dir))
-    return (write_table(merged, out_path).where(F.col("word").isNotNull())
-            .select("time_window", "word", "count"))
+def result_table(spark: SparkSession, tables_dir: str, updates_dir: str, folder: str) -> DataFrame:
+    """Upsert a stopped job's updates into the result table kept in ``folder``,
+    which starts as the stored one, and return its rows with a non-null word."""
+    table = counts_table(spark, folder, table_path(tables_dir, "windowed_counts"))
+    fold_updates(table, updates_dir, stopped=True)
+    return table.read().where(F.col("word").isNotNull()).select("time_window", "word", "count")
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:

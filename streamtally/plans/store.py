@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtally.operators.counting import WINDOW_US
-from streamtally.operators.upsert import last_updates, upsert_counts
-from streamtally.plans.common import word_records, work_dir
-from streamtally.operators.counting import with_time_window
-from streamtally.sources.tables import read_table
+from streamtally.functions.time import utc_day
+from streamtally.operators.counting import WINDOW_US, with_time_window
+from streamtally.operators.upsert import COUNT_KEYS, last_updates, upsert_counts
+from streamtally.plans.common import lasting_dir, word_records, work_dir
+from streamtally.sinks.results import counts_table
+from streamtally.sinks.versions import VersionedTable
+from streamtally.sources.tables import read_table, table_path
 
 HOUR_MS = 3_600_000
+VERSION_CHANGES = "version int, day date, time_window long, word string, previous_count long, count long"
 
 
 def windowed_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,15 +115,56 @@ def merge_count_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return upsert_counts(stored, latest)
 
 
-def upsert_window_counts(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Apply the update feed to the stored table and write the merged table as
-    the new version of the result table; returns its non-null-word rows."""
+def upsert_window_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the update feed to the result table and return its rows with a non-null word.
+
+    The merged table, null words included, becomes the newest version in
+    ``folder``.  A later call continues from it; the first one starts from the
+    stored table.
+    """
+    table = counts_table(spark, folder or lasting_dir(spark, "windowed-counts", tables_dir),
+                         table_path(tables_dir, "windowed_counts"))
+    table.replace(merge_count_updates(table.read(), read_table(spark, tables_dir, "count_updates")))
+    return table.read().where(F.col("word").isNotNull()).select("time_window", "word", "count")
+
+
+def result_table_versions_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Update the stored counts day by day and report what every version changed.
+
+    A batch belongs to the UTC day of its first delivery.  Each version is made
+    from the one before and one day's batches.  Rows carry the position of
+    their last update, so a batch that is older than what a pair already has
+    changes nothing, whatever day it comes on.
+    """
+    run = work_dir(spark, "count-versions")
     stored = read_table(spark, tables_dir, "windowed_counts")
-    merged = merge_count_updates(stored, read_table(spark, tables_dir, "count_updates"))
-    out_path = out_path or work_dir(spark, "windowed-counts")
-    merged.write.mode("overwrite").parquet(out_path)
-    return (spark.read.parquet(out_path).where(F.col("word").isNotNull())
-            .select("time_window", "word", "count"))
+    unset = {"batch_id": F.lit(None).cast("long"), "seq": F.lit(None).cast("long")}
+    once = stored.where("word is not null").groupBy("time_window", "word").agg(
+        F.max("id").alias("id"), F.max_by("count", "id").alias("count"))
+    table = VersionedTable(spark, folder or f"{run}/table", COUNT_KEYS)
+    table.replace(stored.where("word is null").select("id", *COUNT_KEYS, "count").unionByName(once).withColumns(unset))
+
+    updates = read_table(spark, tables_dir, "count_updates")
+    days = updates.groupBy("batch_id").agg(utc_day(F.min("emitted_at")).alias("day"))
+    updates.drop("emitted_at").join(days, "batch_id").write.partitionBy("day").parquet(f"{run}/updates")
+    by_day = spark.read.parquet(f"{run}/updates")
+    last_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    for (day,) in sorted(by_day.select("day").distinct().collect()):
+        last = (by_day.where(F.col("day") == F.lit(day)).groupBy(*COUNT_KEYS)
+                .agg(F.max_by(F.struct("count", "batch_id", "seq"), F.struct("batch_id", "seq")).alias("new")))
+        held = table.read().select(*COUNT_KEYS, "id", F.struct("batch_id", "seq").alias("held"),
+                                   F.col("count").alias("previous_count"))
+        changed = (last.join(held, COUNT_KEYS, "left")
+                   .where("id is null or held.batch_id is null or struct(new.batch_id, new.seq) > held")
+                   .select(F.coalesce("id", F.lit(last_id + 1) + F.monotonically_increasing_id()).alias("id"),
+                           *COUNT_KEYS, "new.*", "previous_count", F.lit(day).alias("day")))
+        version = table.change(changed)
+        last_id = table.changes(version).agg(F.max("id")).first()[0] or last_id
+    changes = table.changes()
+    if changes is None:
+        return spark.createDataFrame([], VERSION_CHANGES)
+    return (changes.where(~F.col("count").eqNullSafe(F.col("previous_count")))
+            .select(*[c.split()[0] for c in VERSION_CHANGES.split(", ")]))
 
 
 def recovered_counts(stored: DataFrame, updates: DataFrame) -> DataFrame:

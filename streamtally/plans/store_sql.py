@@ -78,6 +78,24 @@ WHERE s.word IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM latest l WHERE l.time_window = s.time_window AND l.word = s.word)
 """
 
+RESULT_TABLE_VERSIONS_JOB_SQL = """
+WITH days AS (SELECT batch_id, min(emitted_at)::DATE AS "day" FROM count_updates GROUP BY ALL),
+ups AS (
+  SELECT DISTINCT batch_id, seq, time_window, word, "count", "day", dense_rank() OVER (ORDER BY "day")::INTEGER AS version
+  FROM count_updates JOIN days USING (batch_id)
+),
+touched AS (SELECT DISTINCT version, "day", time_window, word FROM ups),
+totals AS (
+  SELECT t.version, t."day", time_window, word,
+         arg_max(u."count", (u.batch_id, u.seq)) FILTER (WHERE u.version < t.version) AS before,
+         arg_max(u."count", (u.batch_id, u.seq)) AS "count"
+  FROM touched t JOIN ups u USING (time_window, word) WHERE u.version <= t.version GROUP BY ALL
+),
+stored AS (SELECT time_window, word, arg_max("count", id) AS stored_count FROM windowed_counts GROUP BY ALL)
+SELECT version, "day", time_window, word, coalesce(before, stored_count) AS previous_count, "count"
+FROM totals LEFT JOIN stored USING (time_window, word) WHERE previous_count IS DISTINCT FROM "count"
+"""
+
 LOST_COUNT_RECOVERY_JOB_SQL = """
 WITH history AS (
   SELECT time_window, word, arg_max("count", id) AS "count", -1 AS batch_id, -1 AS seq

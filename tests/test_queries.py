@@ -64,6 +64,7 @@ QUERIES = [
     ("coalesced_word_updates", words.coalesced_word_updates, words_sql.COALESCED_WORD_UPDATES_SQL),
     ("late_word_count", words.late_word_count, words_sql.LATE_WORD_COUNT_SQL),
     ("upsert_window_counts", store.upsert_window_counts, store_sql.UPSERT_WINDOW_COUNTS_SQL),
+    ("result_table_versions_job", store.result_table_versions_job, store_sql.RESULT_TABLE_VERSIONS_JOB_SQL),
     ("document_word_count", words.document_word_count, words_sql.DOCUMENT_WORD_COUNT_SQL),
     ("line_tally", feeds.line_tally, feeds_sql.LINE_TALLY_SQL),
     ("total_word_frequency", words.total_word_frequency, words_sql.TOTAL_WORD_FREQUENCY_SQL),

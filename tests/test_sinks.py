@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from streamtally.plans.feeds import feed_text_files
 from streamtally.plans.logins import parse_log_lines
-from streamtally.plans.store import merge_count_updates
+from streamtally.plans.store import merge_count_updates, upsert_window_counts
+from streamtally.sinks import versions
 from streamtally.sinks.archive import append_to_archive, read_archive
 from streamtally.sinks.delivery import deliver, deliver_batch, read_ledger, smtp_sender
 from streamtally.sinks.outbox import alert_rows, append_outboxes, email_rows
+from streamtally.sinks.results import append_updates, counts_table, current_counts, fold_updates
+from streamtally.sinks.versions import VersionedTable
 from streamtally.sources.topics import TOPIC_SCHEMA
 
 
@@ -147,3 +150,68 @@ def test_mail_holds_the_notification(monkeypatch):
     smtp_sender("mail.example.com")({"sender": "a@example.com", "recipient": "b@example.com", "subject": "s",
                                      "body": "text", "notification_id": "1"})
     assert sent[0]["To"] == "b@example.com" and sent[0].get_content() == "text\n"
+
+
+COUNTS = "id long, time_window long, word string, count long"
+
+
+def test_versions_stay_readable_and_fold_into_snapshots(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "MOST_CHANGES", 2)
+    rows = lambda *values: spark.createDataFrame(values, COUNTS)
+    table = VersionedTable(spark, f"{scratch}/table", ["time_window", "word"])
+    assert table.versions() == []
+    table.replace(rows((1, 0, "a", 1), (2, 0, None, 7), (3, 0, None, 7)))
+    for count in range(2, 6):
+        assert table.change(rows((1, 0, "a", count), (8 + count, count, "b", count))) == count - 1
+    unchanged = {(2, 0, None, 7), (3, 0, None, 7)}
+    for version in range(5):
+        want = {(1, 0, "a", version + 1), *((8 + c, c, "b", c) for c in range(2, version + 2)), *unchanged}
+        assert {tuple(r) for r in table.read(version).collect()} == want
+    assert {tuple(r) for r in table.read().collect()} == want
+    # The first snapshot, and one in place of a third change to merge.
+    assert [v.version for v in table.versions() if v.snapshot] == [0, 3]
+    assert {r.version for r in table.changes().collect()} == {1, 2, 3, 4}
+
+
+def test_a_version_appears_when_it_is_complete(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/table", ["time_window", "word"])
+    table.replace(spark.createDataFrame([(1, 0, "a", 1)], COUNTS))
+    # Its files are written, but the run stopped before it entered the log.
+    table._write(spark.createDataFrame([(1, 0, "a", 9)], COUNTS))
+    assert [r["count"] for r in table.read().collect()] == [1]
+    assert table.replace(spark.createDataFrame([(1, 0, "a", 2)], COUNTS)) == 1
+
+
+def test_logged_batches_are_folded_into_the_table_once(spark, scratch):
+    spark.createDataFrame([(1, 0, "a", 1), (2, 0, None, 5)], COUNTS).write.parquet(f"{scratch}/stored")
+    table, log = counts_table(spark, f"{scratch}/table", f"{scratch}/stored"), f"{scratch}/log"
+    batch = lambda *values: spark.createDataFrame(values, "time_window long, word string, count long")
+    counts = lambda found: {(r.time_window, r.word): r["count"] for r in found.collect()}
+    fold_updates(table, log)
+    append_updates(batch((0, "a", 2)), 0, log)
+    append_updates(batch((0, "a", 3), (10, "b", 1)), 1, log)
+    want = {(0, "a"): 3, (0, None): 5, (10, "b"): 1}
+    assert counts(current_counts(table, log)) == want
+    # The job may still be writing its newest batch.
+    fold_updates(table, log)
+    assert counts(table.read()) == {(0, "a"): 2, (0, None): 5} and counts(current_counts(table, log)) == want
+    fold_updates(table, log, stopped=True)
+    fold_updates(table, log, stopped=True)
+    assert counts(table.read()) == want and len(table.versions()) == 3
+    # A job that lost its checkpoint numbers its batches anew, in a log of its own.
+    append_updates(batch((0, "a", 4)), 0, f"{scratch}/log-2")
+    fold_updates(table, f"{scratch}/log-2", stopped=True)
+    assert counts(table.read())[0, "a"] == 4
+
+
+def test_a_later_upsert_continues_from_the_newest_version(spark, scratch):
+    update = "batch_id long, seq long, time_window long, word string, count long, emitted_at timestamp"
+    spark.createDataFrame([(1, 0, "a", 1), (2, 0, None, 5)], COUNTS).write.parquet(f"{scratch}/windowed_counts.parquet")
+    for i, rows in enumerate([[(1, 0, 0, "b", 2, None)], [(2, 0, 10, "c", 3, None)]]):
+        tables = f"{scratch}/feed-{i}"
+        spark.createDataFrame(rows, update).write.parquet(f"{tables}/count_updates.parquet")
+        spark.read.parquet(f"{scratch}/windowed_counts.parquet").write.parquet(f"{tables}/windowed_counts.parquet")
+        got = upsert_window_counts(spark, tables, f"{scratch}/table")
+    assert {(r.word, r["count"]) for r in got.collect()} == {("a", 1), ("b", 2), ("c", 3)}
+    assert upsert_window_counts(spark, tables).where("word = 'b'").isEmpty()
+    assert upsert_window_counts(spark, tables).count() == 2
