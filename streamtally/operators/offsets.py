@@ -35,6 +35,15 @@ def mark_resumed(records: DataFrame, positions: DataFrame, out: str = "resumed")
             .drop("_resume_at"))
 
 
+def after_commits(records: DataFrame, consumer_offsets: DataFrame, group: str) -> DataFrame:
+    """The records, streamed or not, that the group has not committed yet; all
+    of a partition without a commit.  One row per partition is broadcast."""
+    commits = (consumer_offsets.where(F.col("group_id") == F.lit(group))
+               .groupBy("topic", "partition").agg(F.max("committed_offset").alias("_committed")))
+    return (records.join(F.broadcast(commits), ["topic", "partition"], "left")
+            .where("_committed is null or offset >= _committed").select(*records.columns))
+
+
 def starting_offsets_json(positions: DataFrame, topic: str, partitions: int = 0) -> str:
     """Kafka ``startingOffsets`` JSON for the committed positions.
 

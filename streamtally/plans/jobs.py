@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.operators.offsets import after_commits
 from streamtally.plans.common import work_dir
+from streamtally.plans.store import distinct_updates, repaired_totals
 from streamtally.sinks.archive import read_archive
 from streamtally.sinks.delivery import read_ledger
 from streamtally.sinks.outbox import read_outbox
 from streamtally.sinks.results import counts_table, fold_updates, read_update_log
-from streamtally.sources.tables import table_path
+from streamtally.sources.tables import read_table, table_path
 from streamtally.sources.topics import TOPIC_SCHEMA, stream_topic_dump
 from streamtally.streaming import jobs
 
@@ -50,8 +52,7 @@ def tokenizer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_once(jobs.start_tokenizer(_dump_stream(spark, tables_dir, "textlines"), f"{run}/words",
                                   f"{run}/checkpoint", trigger=ONCE))
     return spark.read.parquet(f"{run}/words").select(
-        F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
-        "position", F.col("value").cast("string").alias("word"), F.col("timestamp").alias("ts"))
+        "partition", "offset", "position", F.col("value").cast("string").alias("word"), F.col("timestamp").alias("ts"))
 
 
 def result_table(spark: SparkSession, tables_dir: str, updates_dir: str, folder: str) -> DataFrame:
@@ -70,6 +71,21 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result_table(spark, tables_dir, f"{run}/updates", f"{run}/windowed_counts")
 
 
+def word_count_reseed_job(spark: SparkSession, tables_dir: str, group: str = "word-counter") -> DataFrame:
+    """Restart the word count after its checkpoint is lost.
+
+    The new counter starts from the repaired stored totals instead of zero and
+    reads on where the consumer group had committed.  Its counts become a new
+    version of the result table, whose rows with a non-null word are returned.
+    """
+    run = work_dir(spark, "word-count-reseed")
+    totals = repaired_totals(read_table(spark, tables_dir, "windowed_counts"), distinct_updates(spark, tables_dir))
+    totals.select("time_window", "word", F.col("repaired_count").alias("count")).write.parquet(f"{run}/totals")
+    words = after_commits(_dump_stream(spark, tables_dir, "words"), read_table(spark, tables_dir, "consumer_offsets"), group)
+    run_once(jobs.start_word_count(words, f"{run}/updates", f"{run}/checkpoint", trigger=ONCE, totals_dir=f"{run}/totals"))
+    return result_table(spark, tables_dir, f"{run}/updates", f"{run}/windowed_counts")
+
+
 def text_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokenize and count the text-line topic in one streaming job and upsert."""
     run = work_dir(spark, "text-word-count")

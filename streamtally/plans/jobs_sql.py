@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB) for the streaming jobs' results (:mod:`streamtally.plans.jobs`)."""
 
 from streamtally.plans.logins_sql import FAILED_LOGIN_UPDATES_SQL
+from streamtally.plans.sql_parts import records
+from streamtally.plans.store_sql import COUNT_HISTORY
 from streamtally.plans.words_sql import TEXT_TOKENS, WORD_RECORDS
 
 TOKENIZER_JOB_SQL = f"""
@@ -24,6 +26,26 @@ counts AS (SELECT time_window, word, count(*) AS "count" FROM wwords GROUP BY AL
 {UPSERTED}
 """
 
+WORD_COUNT_RESEED_JOB_SQL = f"""
+WITH {COUNT_HISTORY},
+totals AS (
+  SELECT time_window, word, any_value(last_count) + coalesce(sum(previous) FILTER (WHERE "count" < previous), 0) AS n
+  FROM ordered GROUP BY ALL
+),
+recs AS ({records('words')}),
+commits AS (
+  SELECT topic, "partition", max(committed_offset) AS committed_offset FROM consumer_offsets
+  WHERE group_id = 'word-counter' GROUP BY ALL
+),
+resumed AS (
+  SELECT epoch_ms(r."timestamp") // 10000 * 10000 AS time_window, r.text AS word, count(*) AS n
+  FROM recs r LEFT JOIN commits c ON c.topic = r.topic AND c."partition" = r."partition"
+  WHERE c.committed_offset IS NULL OR r."offset" >= c.committed_offset GROUP BY ALL
+)
+SELECT time_window, word, sum(n)::BIGINT AS "count"
+FROM (SELECT * FROM totals UNION ALL SELECT * FROM resumed) GROUP BY ALL
+"""
+
 TEXT_WORD_COUNT_JOB_SQL = f"""
 WITH {TEXT_TOKENS},
 counts AS (SELECT epoch_ms("timestamp") // 10000 * 10000 AS time_window, word, count(*) AS "count"

@@ -167,12 +167,12 @@ def result_table_versions_job(spark: SparkSession, tables_dir: str, folder: str
             .select(*[c.split()[0] for c in VERSION_CHANGES.split(", ")]))
 
 
-def recovered_counts(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Totals of the words whose counter lost its state and began again.
+def repaired_totals(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The true total of every word and window, though its counter may have lost its state.
 
     Counts only grow, so one below its predecessor means a fresh start, and
     the predecessor has to be added back.  ``updates`` holds each update once.
-    Columns: time_window, word, last_count, recovered_count, losses.
+    Columns: time_window, word, last_count, repaired_count, losses.
     """
     first = (stored.where(F.col("word").isNotNull()).groupBy("time_window", "word")
              .agg(F.max_by("count", "id").alias("count"))
@@ -184,10 +184,16 @@ def recovered_counts(stored: DataFrame, updates: DataFrame) -> DataFrame:
     lost = F.when(F.col("count") < F.col("previous"), F.col("previous"))
     return (history.withColumn("previous", previous).groupBy("time_window", "word")
             .agg(F.max_by("count", F.struct("batch_id", "seq")).alias("last_count"),
-                 F.sum(lost).alias("lost"), F.count(lost).alias("losses"))
-            .where("losses > 0")
+                 F.coalesce(F.sum(lost), F.lit(0)).alias("lost"), F.count(lost).alias("losses"))
             .select("time_window", "word", "last_count",
-                    (F.col("last_count") + F.col("lost")).alias("recovered_count"), "losses"))
+                    (F.col("last_count") + F.col("lost")).alias("repaired_count"), "losses"))
+
+
+def recovered_counts(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The totals that :func:`repaired_totals` had to repair.
+    Columns: time_window, word, last_count, recovered_count, losses."""
+    return (repaired_totals(stored, updates).where("losses > 0")
+            .withColumnRenamed("repaired_count", "recovered_count"))
 
 
 def lost_count_recovery_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

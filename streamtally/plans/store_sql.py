@@ -96,8 +96,9 @@ SELECT version, "day", time_window, word, coalesce(before, stored_count) AS prev
 FROM totals LEFT JOIN stored USING (time_window, word) WHERE previous_count IS DISTINCT FROM "count"
 """
 
-LOST_COUNT_RECOVERY_JOB_SQL = """
-WITH history AS (
+# Every stored or updated count of a word and window with the one before and the last one.
+COUNT_HISTORY = """
+history AS (
   SELECT time_window, word, arg_max("count", id) AS "count", -1 AS batch_id, -1 AS seq
   FROM windowed_counts WHERE word IS NOT NULL GROUP BY ALL
   UNION ALL
@@ -108,7 +109,10 @@ ordered AS (
   SELECT *, lag("count") OVER pair AS previous, last_value("count") OVER (pair
               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_count
   FROM history WINDOW pair AS (PARTITION BY time_window, word ORDER BY batch_id, seq)
-)
+)"""
+
+LOST_COUNT_RECOVERY_JOB_SQL = f"""
+WITH {COUNT_HISTORY}
 SELECT time_window, word, last_count, (last_count + sum(previous))::BIGINT AS recovered_count, count(*) AS losses
 FROM ordered WHERE "count" < previous GROUP BY time_window, word, last_count
 """

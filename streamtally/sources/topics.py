@@ -21,6 +21,10 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
 ])
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
+# A dump can hold several records made from one, such as the words of a line.
+# They keep its offset and are told apart by their position in it, which is
+# null for all other records.
+DUMP_SCHEMA = T.StructType([*TOPIC_SCHEMA.fields, T.StructField("position", T.IntegerType())])
 
 
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -35,14 +39,15 @@ def stream_topic_dump(spark: SparkSession, directory: str, file_glob: str | None
     Files are picked up as they appear; ``file_glob`` restricts the files read
     (for example ``"loglines*.parquet"``) and ``max_files_per_trigger`` caps
     each micro-batch.  The file source records which files it has read in the
-    query checkpoint, so a restarted query only reads new files.
+    query checkpoint, so a restarted query only reads new files.  The stream
+    has the columns of :data:`DUMP_SCHEMA`.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA).format("parquet")
+    reader = spark.readStream.schema(DUMP_SCHEMA).format("parquet")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(directory).select(*TOPIC_COLUMNS)
+    return reader.load(directory).select(*DUMP_SCHEMA.names)
 
 
 def _kafka_options(reader, bootstrap_servers: str, topic: str, starting_offsets: str,

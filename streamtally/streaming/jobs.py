@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,11 +35,8 @@ from streamtally.sinks.delivery import Sender, deliver_batch
 from streamtally.sinks.outbox import append_outboxes
 from streamtally.sinks.results import append_updates
 
-STREAM_KEYS = ["topic", "partition", "offset"]
-# Offsets of the word topic written as files: source offset times this plus
-# the token position, so words keep the order of their lines.  No line has so
-# many tokens: Spark's strings and arrays are shorter.
-TOKEN_OFFSET_STRIDE = 1 << 31
+# What tells records apart; only file dumps have a position.
+STREAM_KEYS = ["topic", "partition", "offset", "position"]
 
 
 def _trigger(writer, trigger: dict | None):
@@ -49,7 +47,7 @@ def stream_records(records: DataFrame, topic: str | None = None, dedupe: bool =
                    late_after: str | None = None) -> DataFrame:
     """Records of one topic with tombstones dropped and values decoded.
 
-    ``dedupe`` drops repeated (topic, partition, offset) rows, which a file
+    ``dedupe`` drops records repeated by their :data:`STREAM_KEYS`, which a file
     dump can hold.  Without ``late_after`` the seen positions stay in state
     for good; with it, a watermark of that delay on the record timestamp
     lets Spark forget positions older than the watermark (copies share
@@ -58,12 +56,13 @@ def stream_records(records: DataFrame, topic: str | None = None, dedupe: bool =
     """
     if topic:
         records = records.where(F.col("topic") == F.lit(topic))
+    records = decoded_values(records)
     if late_after:
         records = records.withWatermark("timestamp", late_after)
     if dedupe:
-        records = (records.dropDuplicatesWithinWatermark(STREAM_KEYS) if late_after
-                   else records.dropDuplicates(STREAM_KEYS))
-    return decoded_values(records)
+        keys = [key for key in STREAM_KEYS if key in records.columns]
+        records = records.dropDuplicatesWithinWatermark(keys) if late_after else records.dropDuplicates(keys)
+    return records
 
 
 # ------------------------------------------------------------------ tokenizer
@@ -82,8 +81,8 @@ def start_tokenizer(records: DataFrame, words_dir: str | None, checkpoint: str,
     """Stream text lines into the word topic.
 
     Each token becomes a keyless record with the source record's timestamp.
-    With ``words_dir`` the topic is a file dump there: the source partition,
-    offset and position travel as extra columns, and the file sink commits
+    With ``words_dir`` the topic is a file dump there: a word has the partition
+    and offset of its line and its position in it.  The file sink commits
     each micro-batch once through its log in the checkpoint, so a restart
     neither repeats nor skips records.  With ``bootstrap_servers`` instead,
     key and value go to the Kafka topic ``<prefix>words`` (at least once).
@@ -94,12 +93,9 @@ def start_tokenizer(records: DataFrame, words_dir: str | None, checkpoint: str,
         F.lit(None).cast("binary").alias("key"),
         F.encode("word", "UTF-8").alias("value"),
         F.lit(f"{topic_prefix}words").alias("topic"),
-        F.col("partition"),
-        (F.col("offset") * F.lit(TOKEN_OFFSET_STRIDE) + F.col("position")).alias("offset"),
+        "partition", "offset",
         F.col("ts").alias("timestamp"),
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        F.col("position"),
+        "position",
     )
     if bootstrap_servers:
         writer = (out.select("key", "value").writeStream.format("kafka")
@@ -126,19 +122,30 @@ def start_archive(records: DataFrame, archive_dir: str, checkpoint: str,
 
 # ------------------------------------------------------------------ word counts
 
-def window_counts(words: DataFrame, key: str = "word", window: str = "10 seconds") -> DataFrame:
+def window_counts(words: DataFrame, key: str = "word", window: str = "10 seconds",
+                  worth: str | None = None) -> DataFrame:
     """Streaming count per key and tumbling window of the record timestamp.
 
     Without a watermark on the input no record is ever dropped as late and
     window state is kept for good (the result table's size).  With one
     (see :func:`stream_records`), Spark evicts windows that closed before
-    the watermark and drops records behind it.
+    the watermark and drops records behind it.  A row counts once, or as often
+    as the column ``worth`` says.
     """
-    counts = words.groupBy(F.window("timestamp", window).alias("w"), key).agg(
-        F.count(F.lit(1)).alias("count"))
+    total = F.sum(worth) if worth else F.count(F.lit(1))
+    counts = words.groupBy(F.window("timestamp", window).alias("w"), key).agg(total.alias("count"))
     return counts.select(F.unix_millis("w.start").alias("time_window"), key, "count")
 
 
+def with_totals(words: DataFrame, totals_dir: str) -> DataFrame:
+    """Add stored totals (``time_window, word, count``) to a stream of words, as
+    rows ``worth`` as many words as they count."""
+    totals = words.sparkSession.readStream.schema("time_window long, word string, count long").parquet(totals_dir)
+    return (words.select("timestamp", "word", F.lit(1).cast("long").alias("worth"))
+            .unionByName(totals.select(F.timestamp_millis("time_window").alias("timestamp"), "word",
+                                       F.col("count").alias("worth"))))
+
+
 def _update_log_writer(updates_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         append_updates(batch, batch_id, updates_dir)
@@ -148,7 +155,8 @@ def _update_log_writer(updates_dir: str):
 def start_word_count(words: DataFrame, updates_dir: str, checkpoint: str,
                      topic_prefix: str = "", window: str = "10 seconds",
                      late_after: str | None = None, trigger: dict | None = None,
-                     dedupe: bool = True, processing_time: bool = False) -> StreamingQuery:
+                     dedupe: bool = True, processing_time: bool = False,
+                     totals_dir: str | None = None) -> StreamingQuery:
     """Count words of the word topic per window and log every changed count.
 
     Update mode emits, per micro-batch, the new total of each (window, word)
@@ -156,12 +164,18 @@ def start_word_count(words: DataFrame, updates_dir: str, checkpoint: str,
     table is merged from (:mod:`streamtally.sinks.results`).  With
     ``processing_time`` records are stamped with the consumer's clock when
     their micro-batch runs, instead of their own timestamp.
+
+    After a checkpoint is lost, a new one can start from the totals stored in
+    the folder ``totals_dir``: its first micro-batch reads them all and logs
+    them with what it counts itself.  Restarts have to name the folder again.
     """
     if processing_time:
         words = words.withColumn("timestamp", F.current_timestamp())
     recs = stream_records(words, f"{topic_prefix}words" if topic_prefix else None, dedupe,
                           late_after)
-    counts = window_counts(recs.withColumn("word", F.col("text")), "word", window)
+    found = recs.withColumn("word", F.col("text"))
+    counts = (window_counts(with_totals(found, totals_dir), "word", window, "worth") if totals_dir
+              else window_counts(found, "word", window))
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(_update_log_writer(updates_dir))
               .option("checkpointLocation", checkpoint))
@@ -191,20 +205,35 @@ def start_text_word_count(lines: DataFrame, updates_dir: str, checkpoint: str,
 
 # ------------------------------------------------------------------ failed logins
 
+# Failures of one key and window that a task has read, with their latest time.
+TALLY = pa.schema([("key", pa.string()), ("time_window", pa.int64()), ("timestamp", pa.timestamp("us", "UTC")),
+                   ("n", pa.int64())])
+# Most tallies that a task holds before it passes them on.
+HELD_TALLIES = 100_000
 # The first and last new count of a key and window in one micro-batch.
 NEW_COUNTS_SCHEMA = "key string, time_window long, first long, last long"
 COUNT_STATE_SCHEMA = "n long"
 
 
+def _tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up rows of :data:`TALLY` by key and window, so that a task passes on
+    one row for a key, however often it failed."""
+    held = TALLY.empty_table()
+    for batch in batches:
+        rows = pa.concat_tables([held, pa.Table.from_batches([batch]).cast(TALLY)])
+        sums = rows.group_by(["key", "time_window"]).aggregate([("timestamp", "max"), ("n", "sum")])
+        held = pa.table([sums[c] for c in ("key", "time_window", "timestamp_max", "n_sum")], schema=TALLY)
+        if len(held) > HELD_TALLIES:
+            yield from held.to_batches()
+            held = TALLY.empty_table()
+    yield from held.to_batches()
+
+
 def _new_counts(key: tuple, batches: Iterator[pd.DataFrame],
                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the range p+1..p+m for the m new failures of a (key, window) group.
-
-    Only the row count of the incoming batches is used; the rows are not
-    kept, so a hot key costs one running total and one row.
-    """
+    """Emit the range p+1..p+m for the m new failures of a (key, window) group."""
     before = int(state.get[0]) if state.exists else 0
-    m = sum(len(pdf) for pdf in batches)
+    m = sum(int(pdf["n"].sum()) for pdf in batches)
     if m == 0:
         return
     state.update((before + m,))
@@ -229,27 +258,34 @@ def _expiring_counts(window_ms: int):
 
 def failure_updates(logs: DataFrame, needle: str = "login failed", delimiter: str = "|",
                     window_ms: int = 10_000, alert_above: int = 1,
-                    email_above: int = 0, expire: bool = False) -> DataFrame:
+                    email_above: int = 0, late_after: str | None = None, tally: bool = True) -> DataFrame:
     """Streaming per-failure count updates with routes.
 
     A failure is a record whose text contains ``needle``; its key is the
     text before the first ``delimiter``.  Each failure of a (key, window)
     emits the next count, and the route is ``alert`` above ``alert_above``,
-    else ``email`` above ``email_above``.  With ``expire`` (the input must
-    carry a watermark on ``timestamp``) a window's total is dropped from
-    state once the watermark passes the window's end.
+    else ``email`` above ``email_above``.
+
+    Each task adds up its failures before the running totals are looked up, so
+    a hot key costs one row per task.  With ``late_after`` a watermark of that
+    delay on the failures removes a window's total from state once it passes
+    the window's end.  A stream that has this watermark already cannot get
+    another one: its failures go on one by one, with ``tally`` off.
     """
-    # Only the row count reaches Python; the record time stays in the rows
-    # only when the watermark needs it to drop late records.
     fails = (logs.where(F.col("text").contains(needle))
              .select(first_field("text", delimiter).alias("key"),
                      bucket_start_ms("timestamp", window_ms * 1000).alias("time_window"),
-                     *(["timestamp"] if expire else [])))
-    if expire:
+                     "timestamp", F.lit(1).cast("long").alias("n")))
+    tallies = fails
+    if tally:
+        tallies = fails.mapInArrow(_tallied, "key string, time_window long, timestamp timestamp, n long")
+    if late_after:
+        if tally:
+            tallies = tallies.withWatermark("timestamp", late_after)
         fn, timeout = _expiring_counts(window_ms), GroupStateTimeout.EventTimeTimeout
     else:
         fn, timeout = _new_counts, GroupStateTimeout.NoTimeout
-    new = fails.groupBy("key", "time_window").applyInPandasWithState(
+    new = tallies.groupBy("key", "time_window").applyInPandasWithState(
         fn, NEW_COUNTS_SCHEMA, COUNT_STATE_SCHEMA, "update", timeout)
     ups = new.select("key", "time_window", F.explode(F.sequence("first", "last")).alias("count"))
     return ups.withColumn("route", route("count", alert_above, email_above))
@@ -285,10 +321,11 @@ def start_failed_logins(logs: DataFrame, out_dir: str, checkpoint: str, topic_pr
     """
     if processing_time:
         logs = logs.withColumn("timestamp", F.current_timestamp())
+    # Forgetting the positions of old records takes the watermark before the failures are added up.
     recs = stream_records(logs, f"{topic_prefix}loglines" if topic_prefix else None, dedupe,
-                          late_after)
-    ups = failure_updates(recs, needle, "|", window_ms, alert_above, email_above,
-                          expire=late_after is not None)
+                          late_after if dedupe else None)
+    ups = failure_updates(recs, needle, "|", window_ms, alert_above, email_above, late_after,
+                          tally=not (dedupe and late_after))
     writer = (ups.writeStream.outputMode("update")
               .foreachBatch(_outbox_writer(out_dir, channel, recipient, notify, email_sender))
               .option("checkpointLocation", checkpoint))

@@ -17,6 +17,7 @@ QUERIES = [
     ("windowed_word_count", words.windowed_word_count, words_sql.WINDOWED_WORD_COUNT_SQL),
     ("tokenizer_job", jobs.tokenizer_job, jobs_sql.TOKENIZER_JOB_SQL),
     ("word_count_job", jobs.word_count_job, jobs_sql.WORD_COUNT_JOB_SQL),
+    ("word_count_reseed_job", jobs.word_count_reseed_job, jobs_sql.WORD_COUNT_RESEED_JOB_SQL),
     ("text_word_count_job", jobs.text_word_count_job, jobs_sql.TEXT_WORD_COUNT_JOB_SQL),
     ("failed_login_job", jobs.failed_login_job, jobs_sql.FAILED_LOGIN_JOB_SQL),
     ("login_notification_job", jobs.login_notification_job, jobs_sql.LOGIN_NOTIFICATION_JOB_SQL),

@@ -11,6 +11,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import tokens
@@ -180,7 +181,8 @@ def test_failed_logins_in_processing_time_keep_totals(spark, scratch):
     assert len({r.time_window for r in ups}) == 1
 
 
-def test_failed_login_windows_expire_under_a_watermark(spark, scratch):
+@pytest.mark.parametrize("dedupe", [True, False])
+def test_failed_login_windows_expire_under_a_watermark(spark, scratch, dedupe):
     src = f"{scratch}/src"
     ann, bob = FAILURES.format(u="ann"), FAILURES.format(u="bob")
     write_batch(src, "b0", [(0, 0, ann, 1.0), (0, 1, ann, 2.0)], "loglines", 0)
@@ -190,7 +192,7 @@ def test_failed_login_windows_expire_under_a_watermark(spark, scratch):
     write_batch(src, "b3", [(0, 4, ann, 3.0), (0, 5, bob, 5002.0)], "loglines", 3)
     q = jobs.start_failed_logins(stream_topic_dump(spark, src, max_files_per_trigger=1),
                                  f"{scratch}/out", f"{scratch}/ck", trigger=ONCE,
-                                 late_after="60 seconds")
+                                 late_after="60 seconds", dedupe=dedupe)
     run_once(q)
     ups = Counter((r.key, r["count"]) for r in
                   read_outbox(spark, f"{scratch}/out", "updates").collect())
@@ -244,3 +246,45 @@ def test_second_publish_continues_the_offsets(spark, scratch):
         publish(lines, f"{scratch}/topic", "lines", F.col("line"))
     records = spark.read.parquet(f"{scratch}/topic")
     assert records.select("partition", "offset").distinct().count() == 4
+
+
+def test_tokenizer_takes_offsets_of_any_size(spark, scratch):
+    first = 1 << 62
+    write_batch(f"{scratch}/src", "b0", [(0, first, "the end the", 1.0), (0, first + 1, "the", 1.0)], "textlines", 0)
+    run_once(jobs.start_tokenizer(stream_topic_dump(spark, f"{scratch}/src"), f"{scratch}/words", f"{scratch}/ck",
+                                  trigger=ONCE))
+    words = spark.read.parquet(f"{scratch}/words").select("offset", "position", F.col("value").cast("string"))
+    assert sorted(map(tuple, words.collect())) == [(first, 0, "the"), (first, 1, "end"), (first, 2, "the"), (first + 1, 0, "the")]
+    # The counter tells the words of a line apart, though they share its offset.
+    run_once(jobs.start_word_count(stream_topic_dump(spark, f"{scratch}/words"), f"{scratch}/updates", f"{scratch}/ck2",
+                                   trigger=ONCE))
+    assert {word: n for (_, word), n in latest(read_update_log(spark, f"{scratch}/updates")).items()} == {"the": 3, "end": 1}
+
+
+def test_new_counter_continues_from_stored_totals(spark, scratch):
+    base = int(T0.timestamp() * 1000)
+    spark.createDataFrame([(base, "a", 40), (base, "b", 7)], "time_window long, word string, count long").write.parquet(f"{scratch}/totals")
+    count = lambda late: run_once(jobs.start_word_count(
+        stream_topic_dump(spark, f"{scratch}/src"), f"{scratch}/updates", f"{scratch}/ck", trigger=ONCE,
+        totals_dir=f"{scratch}/totals", late_after=late))
+    write_batch(f"{scratch}/src", "b0", [(0, 0, "a", 1.0), (0, 1, "c", 1.0)], "words", 0)
+    count("1 day")
+    assert latest(read_update_log(spark, f"{scratch}/updates")) == {(base, "a"): 41, (base, "b"): 7, (base, "c"): 1}
+    # A restart reads neither the totals nor the first records again.
+    write_batch(f"{scratch}/src", "b1", [(0, 2, "a", 2.0)], "words", 1)
+    count("1 day")
+    assert latest(read_update_log(spark, f"{scratch}/updates")) == {(base, "a"): 42, (base, "b"): 7, (base, "c"): 1}
+
+
+def test_a_task_passes_on_one_tally_for_a_key(monkeypatch):
+    # Made-up failures of two accounts, one of them under attack.
+    rows = lambda keys: pa.RecordBatch.from_pydict(
+        {"key": keys, "time_window": [0] * len(keys), "timestamp": [T0 + dt.timedelta(seconds=i) for i in range(len(keys))],
+         "n": [1] * len(keys)}, schema=jobs.TALLY)
+    batches = [rows(["hot"] * 1000), rows(["hot"] * 500 + ["calm"])]
+    found = [r for batch in jobs._tallied(iter(batches)) for r in batch.to_pylist()]
+    assert {r["key"]: (r["n"], r["timestamp"]) for r in found} == {
+        "hot": (1500, T0 + dt.timedelta(seconds=999)), "calm": (1, T0 + dt.timedelta(seconds=500))} and len(found) == 2
+    monkeypatch.setattr(jobs, "HELD_TALLIES", 1)
+    assert sum(r["n"] for batch in jobs._tallied(iter(batches)) for r in batch.to_pylist()) == 1501
+    assert not sum(batch.num_rows for batch in jobs._tallied(iter([])))
