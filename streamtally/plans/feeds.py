@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.logs import render_log_line
 from streamtally.functions.text import is_blank, strip_blanks
 from streamtally.plans.common import work_dir
-from streamtally.sinks.topics import publish
+from streamtally.sinks.topics import publish, publish_kafka
 from streamtally.sources.tables import read_table
-
-log = logging.getLogger(__name__)
+from streamtally.sources.topics import TOPIC_SCHEMA
 
 
 def split_lines(content: str) -> Column:
@@ -45,18 +42,30 @@ def line_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("path", "n.published", "n.dropped"))
 
 
-def feed_text_files(text_files: DataFrame, topic_dir: str, topic: str = "textlines") -> int:
+def send_lines(rows: DataFrame, line: str, topic: str, topic_dir: str | None = None,
+               bootstrap_servers: str | None = None, **options) -> int:
+    """Publish a text column as keyless records: to Kafka if servers are named,
+    else to the file dump in ``topic_dir``, for which :func:`publish` takes
+    ``options``.  Returns the number published."""
+    if bootstrap_servers:
+        return publish_kafka(rows, bootstrap_servers, topic, F.col(line))
+    if not topic_dir:
+        raise ValueError("name a folder or the servers to publish to")
+    return publish(rows, topic_dir, topic, F.col(line), **options)
+
+
+def feed_text_files(text_files: DataFrame, topic_dir: str | None = None, topic: str = "textlines",
+                    bootstrap_servers: str | None = None, behind: DataFrame | None = None) -> int:
     """Publish the stripped, non-blank lines of text files as keyless records.
 
-    Lines of one file stay in one topic partition in file order; the path and
-    line number travel as header columns.  Returns the number published.
+    In a file dump the lines of one file stay in one topic partition in file
+    order, and the path and line number travel as header columns.  Returns
+    the number published.
     """
     kept = (file_lines(text_files).where(~F.col("blank"))
             .select("path", "line_no", strip_blanks("line").alias("line")))
-    published = publish(kept, topic_dir, topic, F.col("line"), headers=["path", "line_no"],
-                        cluster=["path"], order=["path", "line_no"])
-    log.info("text file feed: %d lines published to %s", published, topic)
-    return published
+    return send_lines(kept, "line", topic, topic_dir, bootstrap_servers, headers=["path", "line_no"],
+                      cluster=["path"], order=["path", "line_no"], behind=behind)
 
 
 def text_file_feed_job(spark: SparkSession, tables_dir: str, topic_dir: str | None = None,
@@ -80,12 +89,36 @@ def event_log_lines(events: DataFrame, failure_type: str = "error") -> DataFrame
         F.col("event_type"), failure_type).alias("value"))
 
 
+def feed_events(events: DataFrame, topic_dir: str | None = None, topic: str = "loglines",
+                bootstrap_servers: str | None = None, behind: DataFrame | None = None) -> int:
+    """Publish events as log lines (:func:`event_log_lines`); returns the number published."""
+    return send_lines(event_log_lines(events), "value", topic, topic_dir, bootstrap_servers,
+                      headers=["event_id"], behind=behind)
+
+
 def log_feed_job(spark: SparkSession, tables_dir: str, topic_dir: str | None = None,
                  topic: str = "loglines") -> DataFrame:
     """Render the event table as log lines, publish them to the log-line topic,
     and return what was published (event_id, value)."""
     topic_dir = topic_dir or work_dir(spark, "loglines-topic")
-    lines = event_log_lines(read_table(spark, tables_dir, "events"))
-    publish(lines, topic_dir, topic, F.col("value"), headers=["event_id"])
+    feed_events(read_table(spark, tables_dir, "events"), topic_dir, topic)
     return spark.read.parquet(topic_dir).select(
         "event_id", F.col("value").cast("string").alias("value"))
+
+
+def topic_feed_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the text files and the events to the topics of the dumps
+    ``textlines`` and ``loglines``, behind the records that these hold.
+
+    What is published goes to ``folder``; the dumps stay as they are.  Another
+    call for the same folder adds the messages once more, behind the first ones.
+    Returns every message there.
+    """
+    folder = folder or work_dir(spark, "topic-feed")
+    for table, source, feed in (("textlines", "text_files", feed_text_files), ("loglines", "events", feed_events)):
+        held = read_table(spark, tables_dir, table)
+        named = held.where(F.col("topic").isNotNull()).select("topic").first()
+        feed(read_table(spark, tables_dir, source), f"{folder}/{table}", named["topic"] if named else table, behind=held)
+    columns = ["topic", "partition", "offset", F.col("value").cast("string").alias("value")]
+    return (spark.read.schema(TOPIC_SCHEMA).parquet(f"{folder}/textlines").select(*columns)
+            .unionByName(spark.read.schema(TOPIC_SCHEMA).parquet(f"{folder}/loglines").select(*columns)))

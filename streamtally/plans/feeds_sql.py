@@ -41,3 +41,10 @@ SELECT event_id,
 FROM events
 WHERE ts IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL
 """
+
+# What the topic feed publishes; partitions and offsets are free.
+TOPIC_FEED_MESSAGES_SQL = f"""
+SELECT (SELECT any_value(topic) FROM textlines) AS topic, value FROM ({TEXT_FILE_FEED_JOB_SQL})
+UNION ALL
+SELECT (SELECT any_value(topic) FROM loglines), value FROM ({LOG_FEED_JOB_SQL})
+"""

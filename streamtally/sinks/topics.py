@@ -13,64 +13,89 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from streamtally.sources.topics import SOURCE_TIME
+
 log = logging.getLogger(__name__)
 
 
 def as_records(df: DataFrame, topic: str, value: Column, key: Column | None = None,
                timestamp: Column | None = None, headers: list[str] | None = None,
-               first_offset: int = 0) -> DataFrame:
+               ends: DataFrame | None = None) -> DataFrame:
     """Shape rows as topic records: key and value bytes, topic, record time,
-    optional header columns, and partition/offset as a file dump assigns them,
-    counted from ``first_offset`` in each partition."""
-    cols = [
+    optional header columns, and partition and offset as a file dump assigns
+    them.  ``ends`` tells where partitions end that hold records already
+    (:func:`partition_ends`); a topic has few partitions, so it is broadcast."""
+    records = df.select(
         (key.cast("binary") if key is not None else F.lit(None).cast("binary")).alias("key"),
         F.encode(value, "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
         # The low bits number the rows of a partition.
-        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(first_offset)).alias("offset"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
         (timestamp if timestamp is not None else F.current_timestamp()).alias("timestamp"),
-    ]
-    return df.select(*cols, *(headers or []))
+        *(headers or []))
+    if ends is None:
+        return records
+    return (records.join(F.broadcast(ends), "partition", "left")
+            .withColumn("offset", F.col("offset") + F.coalesce("end", F.lit(0))).select(*records.columns))
+
+
+def partition_ends(records: DataFrame) -> DataFrame:
+    """The offset after the last record of every partition: ``partition, end``."""
+    return records.groupBy("partition").agg((F.max("offset") + 1).alias("end"))
 
 
 def publish(df: DataFrame, topic_dir: str, topic: str, value: Column, key: Column | None = None,
             timestamp: Column | None = None, headers: list[str] | None = None,
-            order: list[str] | None = None, cluster: list[str] | None = None) -> int:
+            order: list[str] | None = None, cluster: list[str] | None = None,
+            behind: DataFrame | None = None) -> int:
     """Append rows as records to a file-dump topic and return how many were published.
 
     ``cluster`` keeps rows that share these columns in one topic partition and
     ``order`` fixes their order inside it (for example a file's lines in file
     order).  The count is collected with an observation during the write, not
-    by a second pass.  Offsets continue after the largest one in the dump, so
-    none is used twice.
+    by a second pass.  Each partition continues after its last record, in the
+    dump or in ``behind`` (records of the topic that are stored elsewhere), so
+    no offset is used twice.  One program at a time may publish to a dump.
     """
     held = "partition int, offset long"
     spark = df.sparkSession
     spark.createDataFrame([], held).write.mode("append").partitionBy("partition").parquet(topic_dir)
-    end = spark.read.schema(held).parquet(topic_dir).agg(F.max("offset")).first()[0]
+    records = spark.read.schema(held).parquet(topic_dir)
+    if behind is not None:
+        records = records.unionByName(behind.select("partition", "offset"))
     data = df
     if cluster:
         data = data.repartition(*cluster)
     if order:
         data = data.sortWithinPartitions(*order)
     obs = Observation("published")
-    records = as_records(data, topic, value, key, timestamp, headers,
-                         first_offset=0 if end is None else end + 1)
-    records = records.observe(obs, F.count(F.lit(1)).alias("records"))
-    records.write.mode("append").parquet(topic_dir)
+    added = as_records(data, topic, value, key, timestamp, headers, partition_ends(records))
+    added.observe(obs, F.count(F.lit(1)).alias("records")).write.mode("append").parquet(topic_dir)
     published = int(obs.get.get("records", 0))
     log.info("published %d records to %s", published, topic)
     return published
 
 
+def kafka_rows(df: DataFrame, value: Column, key: Column | None = None, timestamp: Column | None = None) -> DataFrame:
+    """Rows as Spark's Kafka sink takes them.  The sink stamps every record with
+    the time of writing, so the record's own ``timestamp`` travels as a header."""
+    time = F.encode(F.unix_micros(timestamp).cast("string"), "UTF-8") if timestamp is not None else F.lit(None).cast("binary")
+    header = F.struct(F.lit(SOURCE_TIME).alias("key"), time.alias("value"))
+    return df.select((key.cast("binary") if key is not None else F.lit(None).cast("binary")).alias("key"),
+                     F.encode(value, "UTF-8").alias("value"),
+                     F.filter(F.array(header), lambda h: h.value.isNotNull()).alias("headers"))
+
+
 def publish_kafka(df: DataFrame, bootstrap_servers: str, topic: str, value: Column,
-                  key: Column | None = None, options: dict[str, str] | None = None) -> None:
-    """Publish rows to a Kafka topic with acknowledgement from all replicas."""
-    out = df.select((key.cast("binary") if key is not None else F.lit(None).cast("binary")).alias("key"),
-                    F.encode(value, "UTF-8").alias("value"))
-    writer = (out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("topic", topic).option("kafka.acks", "all"))
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    writer.save()
+                  key: Column | None = None, timestamp: Column | None = None,
+                  options: dict[str, str] | None = None) -> int:
+    """Publish rows to a Kafka topic with acknowledgement from all replicas and
+    return how many were published."""
+    obs = Observation("published")
+    rows = kafka_rows(df, value, key, timestamp).observe(obs, F.count(F.lit(1)).alias("records"))
+    (rows.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic).option("kafka.acks", "all").options(**(options or {})).save())
+    published = int(obs.get.get("records", 0))
+    log.info("published %d records to %s", published, topic)
+    return published

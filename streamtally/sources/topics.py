@@ -10,6 +10,7 @@ inferred: streams need a schema up front, and batch reads project to it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOPIC_SCHEMA = T.StructType([
@@ -21,6 +22,8 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
 ])
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
+# Header with the time of the record that a record was made from, in epoch microseconds.
+SOURCE_TIME = "source-time"
 # A dump can hold several records made from one, such as the words of a line.
 # They keep its offset and are told apart by their position in it, which is
 # null for all other records.
@@ -55,12 +58,21 @@ def _kafka_options(reader, bootstrap_servers: str, topic: str, starting_offsets:
     reader = (reader.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
+              .option("includeHeaders", "true")
               .option("startingOffsets", starting_offsets))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader
 
 
+def with_source_time(records: DataFrame) -> DataFrame:
+    """Kafka records with the columns of :data:`TOPIC_SCHEMA`, stamped with the
+    time in their :data:`SOURCE_TIME` header, if they have one."""
+    header = F.filter("headers", lambda h: h.key == SOURCE_TIME)
+    sent = F.timestamp_micros(F.decode(F.get(header, F.lit(0)).value, "UTF-8").cast("long"))
+    return records.withColumn("timestamp", F.coalesce(sent, "timestamp")).select(*TOPIC_COLUMNS)
+
+
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                  starting_offsets: str = "earliest",
                  options: dict[str, str] | None = None) -> DataFrame:
@@ -72,7 +84,7 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
     classpath; security settings go in ``options`` as ``kafka.*`` keys.
     """
     reader = _kafka_options(spark.readStream, bootstrap_servers, topic, starting_offsets, options)
-    return reader.load().select(*TOPIC_COLUMNS)
+    return with_source_time(reader.load())
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -80,4 +92,4 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                options: dict[str, str] | None = None) -> DataFrame:
     """Read the retained records of a Kafka topic as a batch DataFrame."""
     reader = _kafka_options(spark.read, bootstrap_servers, topic, starting_offsets, options)
-    return reader.load().select(*TOPIC_COLUMNS)
+    return with_source_time(reader.load())

@@ -34,6 +34,7 @@ from streamtally.sinks.archive import append_to_archive
 from streamtally.sinks.delivery import Sender, deliver_batch
 from streamtally.sinks.outbox import append_outboxes
 from streamtally.sinks.results import append_updates
+from streamtally.sinks.topics import kafka_rows
 
 # What tells records apart; only file dumps have a position.
 STREAM_KEYS = ["topic", "partition", "offset", "position"]
@@ -85,24 +86,24 @@ def start_tokenizer(records: DataFrame, words_dir: str | None, checkpoint: str,
     and offset of its line and its position in it.  The file sink commits
     each micro-batch once through its log in the checkpoint, so a restart
     neither repeats nor skips records.  With ``bootstrap_servers`` instead,
-    key and value go to the Kafka topic ``<prefix>words`` (at least once).
+    the words go to the Kafka topic ``<prefix>words`` (at least once).
     """
     toks = tokenized(stream_records(records, f"{topic_prefix}textlines" if topic_prefix else None,
                                     dedupe, late_after))
-    out = toks.select(
-        F.lit(None).cast("binary").alias("key"),
-        F.encode("word", "UTF-8").alias("value"),
-        F.lit(f"{topic_prefix}words").alias("topic"),
-        "partition", "offset",
-        F.col("ts").alias("timestamp"),
-        "position",
-    )
     if bootstrap_servers:
-        writer = (out.select("key", "value").writeStream.format("kafka")
+        writer = (kafka_rows(toks, F.col("word"), timestamp=F.col("ts")).writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", bootstrap_servers)
                   .option("topic", f"{topic_prefix}words")
                   .option("checkpointLocation", checkpoint))
     else:
+        out = toks.select(
+            F.lit(None).cast("binary").alias("key"),
+            F.encode("word", "UTF-8").alias("value"),
+            F.lit(f"{topic_prefix}words").alias("topic"),
+            "partition", "offset",
+            F.col("ts").alias("timestamp"),
+            "position",
+        )
         writer = (out.writeStream.format("parquet").outputMode("append")
                   .option("path", words_dir).option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()

@@ -9,7 +9,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from streamtally.plans.feeds import feed_text_files
+from streamtally import feeder
+from streamtally.plans.feeds import feed_text_files, topic_feed_job
+from streamtally.plans.feeds_sql import TOPIC_FEED_MESSAGES_SQL
 from streamtally.plans.logins import parse_log_lines
 from streamtally.plans.store import merge_count_updates, upsert_window_counts
 from streamtally.sinks import versions
@@ -18,7 +20,9 @@ from streamtally.sinks.delivery import deliver, deliver_batch, read_ledger, smtp
 from streamtally.sinks.outbox import alert_rows, append_outboxes, email_rows
 from streamtally.sinks.results import append_updates, counts_table, current_counts, fold_updates
 from streamtally.sinks.versions import VersionedTable
-from streamtally.sources.topics import TOPIC_SCHEMA
+from streamtally.sinks.topics import kafka_rows
+from streamtally.sources.topics import TOPIC_SCHEMA, with_source_time
+from support import assert_same_rows, duck_views
 
 
 def test_quarantined_log_lines_keep_their_bytes(spark, scratch):
@@ -215,3 +219,39 @@ def test_a_later_upsert_continues_from_the_newest_version(spark, scratch):
     assert {(r.word, r["count"]) for r in got.collect()} == {("a", 1), ("b", 2), ("c", 3)}
     assert upsert_window_counts(spark, tables).where("word = 'b'").isEmpty()
     assert upsert_window_counts(spark, tables).count() == 2
+
+
+def test_feeding_topics_again_adds_and_changes_nothing(spark, tiny_dir, scratch):
+    want = duck_views(tiny_dir).sql(TOPIC_FEED_MESSAGES_SQL).to_arrow_table().to_pandas()
+    first = topic_feed_job(spark, tiny_dir, scratch)
+    assert_same_rows(first.select("topic", "value").toPandas(), want)
+    before = {tuple(r) for r in first.collect()}
+    after = [tuple(r) for r in topic_feed_job(spark, tiny_dir, scratch).collect()]
+    assert before < set(after) and len(after) == 2 * len(want) == len({r[:3] for r in after})
+    held = {}
+    for table in ("textlines", "loglines"):
+        for r in spark.read.parquet(f"{tiny_dir}/{table}.parquet").groupBy("topic", "partition").agg(F.max("offset").alias("end")).collect():
+            held[r.topic, r.partition] = r.end
+    assert all(offset > held.get((topic, partition), -1) for topic, partition, offset, _ in after)
+
+
+def test_feeder_command(spark, scratch, capsys):
+    with open(f"{scratch}/a.txt", "w") as file:
+        file.write("one\n\n two\n")
+    for _ in range(2):
+        feeder.main(["lines", f"{scratch}/a.txt", "--topic-dir", f"{scratch}/topic", "--topic-prefix", "test."])
+    assert capsys.readouterr().out == "2 messages published to test.textlines\n" * 2
+    records = spark.read.parquet(f"{scratch}/topic").select("topic", "partition", "offset", F.col("value").cast("string")).collect()
+    assert sorted(r.value for r in records) == ["one", "one", "two", "two"] and {r.topic for r in records} == {"test.textlines"}
+    assert len({(r.partition, r.offset) for r in records}) == 4
+
+
+def test_source_time_travels_through_kafka(spark):
+    at = dt.datetime(2026, 3, 4, 12, 0, 0, 123456)
+    sent = kafka_rows(spark.createDataFrame([("word", at), ("other", None)], "word string, ts timestamp"), F.col("word"),
+                      timestamp=F.col("ts"))
+    # What the broker adds to a record.
+    received = sent.select("*", F.lit("words").alias("topic"), F.lit(0).alias("partition"), F.lit(7).cast("long").alias("offset"),
+                           F.lit(dt.datetime(2030, 1, 1)).alias("timestamp"))
+    got = {bytes(r.value): r.timestamp for r in with_source_time(received).collect()}
+    assert got == {b"word": at, b"other": dt.datetime(2030, 1, 1)}
