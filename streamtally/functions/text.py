@@ -6,7 +6,7 @@ whole-stage code generation; no Python is involved per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters removed from both ends of a line: space, tab, LF, VT, FF, CR, NUL.
@@ -49,6 +49,26 @@ def is_one_word(col: Column | str) -> Column:
     return c.rlike(_ONE_WORD)
 
 
+def split_lines(content: str) -> Column:
+    """LF-separated lines of a text column as an array.
+
+    A final LF ends the last line without starting a new one, and an empty
+    text has no lines.
+    """
+    pieces = F.split(content, "\n", -1)
+    return (F.when(F.col(content) == F.lit(""), F.array().cast("array<string>"))
+            .when(F.col(content).endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1))
+            .otherwise(pieces))
+
+
+def file_lines(text_files: DataFrame, *keep: str) -> DataFrame:
+    """File contents split into lines numbered from 0: path, line_no, line, blank
+    and the columns in ``keep``."""
+    return (text_files.select("path", *keep, F.posexplode(split_lines("content")).alias("line_no", "line"))
+            .withColumn("line_no", F.col("line_no").cast("long"))
+            .withColumn("blank", strip_blanks("line") == F.lit("")))
+
+
 def tokens(col: Column | str) -> Column:
     """Lower-case a line and split it into words, as an array of strings.
 

@@ -6,32 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.logs import render_log_line
-from streamtally.functions.text import is_blank, strip_blanks
+from streamtally.functions.text import file_lines, is_blank, split_lines, strip_blanks
 from streamtally.plans.common import work_dir
 from streamtally.sinks.topics import publish, publish_kafka
 from streamtally.sources.tables import read_table
 from streamtally.sources.topics import TOPIC_SCHEMA
 
 
-def split_lines(content: str) -> Column:
-    """LF-separated lines of a text column as an array.
-
-    A final LF ends the last line without starting a new one, and an empty
-    text has no lines.
-    """
-    pieces = F.split(content, "\n", -1)
-    return (F.when(F.col(content) == F.lit(""), F.array().cast("array<string>"))
-            .when(F.col(content).endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1))
-            .otherwise(pieces))
-
-
-def file_lines(text_files: DataFrame) -> DataFrame:
-    """File contents split into lines numbered from 0: path, line_no, line, blank."""
-    return (text_files.select("path", F.posexplode(split_lines("content")).alias("line_no", "line"))
-            .withColumn("line_no", F.col("line_no").cast("long"))
-            .withColumn("blank", strip_blanks("line") == F.lit("")))
-
-
 def line_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per text file: lines the feeder publishes and blank lines it drops."""
     blank = F.transform(F.coalesce(split_lines("content"), F.array().cast("array<string>")), is_blank)

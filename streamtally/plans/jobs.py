@@ -12,30 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators.offsets import after_commits
+from streamtally.operators.upsert import COUNT_KEYS
 from streamtally.plans.common import work_dir
 from streamtally.plans.store import distinct_updates, repaired_totals
 from streamtally.sinks.archive import read_archive
 from streamtally.sinks.delivery import read_ledger
 from streamtally.sinks.outbox import read_outbox
 from streamtally.sinks.results import counts_table, fold_updates, read_update_log
+from streamtally.sinks.versions import VersionedTable
+from streamtally.sources.files import stream_file_table
 from streamtally.sources.tables import read_table, table_path
-from streamtally.sources.topics import TOPIC_SCHEMA, stream_topic_dump
+from streamtally.sources.topics import stream_topic_dump
 from streamtally.streaming import jobs
 
 ONCE = {"availableNow": True}
 
 
-def _dump_stream(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    """Stream a topic table stored as a folder of part files or as a single file.
+def _arriving(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder, and the name in it if need be, under which a table is streamed.
 
-    Spark streams from folders only, so a single file is picked by name from
-    the folder that holds it.
+    Spark streams from folders only, so a table stored as a single file is
+    picked by name from the folder that holds it.
     """
-    path = table_path(tables_dir, topic)
-    files = spark.read.schema(TOPIC_SCHEMA).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{topic}.parquet"):
-        return stream_topic_dump(spark, tables_dir, file_glob=f"{topic}.parquet")
-    return stream_topic_dump(spark, path)
+    path = table_path(tables_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return tables_dir, f"{name}.parquet"
+    return path, None
+
+
+def _dump_stream(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
+    """Stream a topic table stored as a folder of part files or as a single file."""
+    return stream_topic_dump(spark, *_arriving(spark, tables_dir, topic))
 
 
 def run_once(query) -> None:
@@ -52,7 +60,7 @@ def tokenizer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_once(jobs.start_tokenizer(_dump_stream(spark, tables_dir, "textlines"), f"{run}/words",
                                   f"{run}/checkpoint", trigger=ONCE))
     return spark.read.parquet(f"{run}/words").select(
-        "partition", "offset", "position", F.col("value").cast("string").alias("word"), F.col("timestamp").alias("ts"))
+        "partition", "offset", F.col("position").cast("int").alias("position"), F.col("value").cast("string").alias("word"), F.col("timestamp").alias("ts"))
 
 
 def result_table(spark: SparkSession, tables_dir: str, updates_dir: str, folder: str) -> DataFrame:
@@ -94,6 +102,22 @@ def text_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result_table(spark, tables_dir, f"{run}/updates", f"{run}/windowed_counts")
 
 
+def inbox_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carry arriving text files through every stage: publish their lines, split
+    them into words, and keep word counts per window in a result table."""
+    run = work_dir(spark, "inbox-word-count")
+    files = stream_file_table(spark, *_arriving(spark, tables_dir, "text_files"))
+    run_once(jobs.start_text_feed(files, f"{run}/lines", f"{run}/checkpoint/lines", trigger=ONCE))
+    run_once(jobs.start_tokenizer(stream_topic_dump(spark, f"{run}/lines"), f"{run}/words", f"{run}/checkpoint/words",
+                                  trigger=ONCE, dedupe=False))
+    run_once(jobs.start_word_count(stream_topic_dump(spark, f"{run}/words"), f"{run}/updates", f"{run}/checkpoint/counts",
+                                   trigger=ONCE, dedupe=False))
+    table = VersionedTable(spark, f"{run}/counts", COUNT_KEYS)
+    table.replace(spark.createDataFrame([], "time_window long, word string, count long"))
+    fold_updates(table, f"{run}/updates", stopped=True)
+    return table.read()
+
+
 def processing_time_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per 10-second window of the consumer's clock when each
     micro-batch is read, as a wall-clock stamping consumer counts them.

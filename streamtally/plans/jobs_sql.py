@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB) for the streaming jobs' results (:mod:`streamtally.plans.jobs`)."""
 
+from streamtally.plans.feeds_sql import TEXT_FILE_FEED_JOB_SQL
 from streamtally.plans.logins_sql import FAILED_LOGIN_UPDATES_SQL
-from streamtally.plans.sql_parts import records
+from streamtally.plans.sql_parts import records, tokens_sql
 from streamtally.plans.store_sql import COUNT_HISTORY
 from streamtally.plans.words_sql import TEXT_TOKENS, WORD_RECORDS
 
@@ -53,6 +54,15 @@ counts AS (SELECT epoch_ms("timestamp") // 10000 * 10000 AS time_window, word, c
 {UPSERTED}
 """
 
+INBOX_WORD_COUNT_JOB_SQL = f"""
+WITH published AS ({TEXT_FILE_FEED_JOB_SQL}),
+toks AS (
+  SELECT epoch_ms(modified_at) // 10000 * 10000 AS time_window, unnest({tokens_sql('value')}) AS word
+  FROM published JOIN text_files USING (path)
+)
+SELECT time_window, word, count(*) AS "count" FROM toks GROUP BY ALL
+"""
+
 FAILED_LOGIN_JOB_SQL = FAILED_LOGIN_UPDATES_SQL
 
 LOGIN_NOTIFICATION_JOB_SQL = f"""

@@ -529,7 +529,7 @@ def login_outcomes_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def notification_delivery(spark: SparkSession, tables_dir: str,
-                          alert_sender=None, email_sender=None) -> DataFrame:
+                          alert_channel=None, email_channel=None) -> DataFrame:
     """Deliver the alert and e-mail outboxes exactly once and return the ledger.
 
     A later delivery with the same ledger sends only what is new.  Without
@@ -542,7 +542,7 @@ def notification_delivery(spark: SparkSession, tables_dir: str,
     counts = failure_window_counts(spark, tables_dir).checkpoint()
     alerts = alert_outbox(counts)
     emails = email_outbox(counts)
-    deliver(alerts, "alert", ledger, alert_sender)
-    deliver(emails, "email", ledger, email_sender)
+    deliver(alerts, "alert", ledger, alert_channel)
+    deliver(emails, "email", ledger, email_channel)
     return read_ledger(spark, ledger).select("notification_id", "route", "key", "time_window",
                                              "count", "status", "delivered_at")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.time import utc_day
 from streamtally.operators.records import RECORD_KEYS
+from streamtally.sources.tables import read_stored
 from streamtally.sources.topics import TOPIC_COLUMNS
 
 ARCHIVE_SCHEMA = ("topic string, day date, partition int, offset long, key binary, value binary,"
@@ -20,24 +21,24 @@ ARCHIVE_SCHEMA = ("topic string, day date, partition int, offset long, key binar
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The archive; a filter on topic and day reads only their files.  An empty
-    append creates the folder on first use."""
-    (spark.createDataFrame([], ARCHIVE_SCHEMA).write.mode("append")
-     .partitionBy("topic", "day").parquet(archive_dir))
+    """The archive; a filter on topic and day reads only their files."""
     columns = [c.split()[0] for c in ARCHIVE_SCHEMA.split(",")]
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_dir).select(*columns)
+    return read_stored(spark, archive_dir, ARCHIVE_SCHEMA).select(*columns)
 
 
 def append_to_archive(records: DataFrame, archive_dir: str) -> None:
     """Add the records whose positions the archive does not hold yet.
 
-    Only the days that occur among ``records`` are looked up; their list has
-    one row per topic and day, so it is broadcast.
+    Only the days and the range of offsets that occur among ``records`` are
+    looked up.  Records usually lie behind all that are archived, and then the
+    files' statistics rule every one of them out.  The list of days has one
+    row per topic and day, so it is broadcast.
     """
     dated = records.select(*TOPIC_COLUMNS, utc_day("timestamp").alias("day"))
     days = dated.select("topic", "day").distinct()
-    held = (read_archive(records.sparkSession, archive_dir).select("day", *RECORD_KEYS)
-            .join(F.broadcast(days), ["topic", "day"], "left_semi"))
+    low, high = dated.agg(F.min("offset"), F.max("offset")).first()
+    held = (read_archive(records.sparkSession, archive_dir).where(F.col("offset").between(low, high))
+            .select("day", *RECORD_KEYS).join(F.broadcast(days), ["topic", "day"], "left_semi"))
     new = dated.dropDuplicates(RECORD_KEYS).join(held, ["day", *RECORD_KEYS], "left_anti")
     # Few and evenly sized files for each day.
     (new.hint("rebalance", "topic", "day").write.mode("append")

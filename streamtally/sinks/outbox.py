@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.messages import (
     DEFAULT_CHANNEL, DEFAULT_RECIPIENT, EMAIL_SENDER, alert_text, email_body, email_subject,
 )
-from streamtally.sinks.results import read_batches
+from streamtally.sources.tables import read_stored
 
 NOTIFICATION_KEY = ["key", "time_window", "count"]
 OUTBOXES = {
@@ -62,7 +62,9 @@ def append_outboxes(updates: DataFrame, batch_id: int, out_dir: str,
 def read_outbox(spark, out_dir: str, name: str, batch_id: int | None = None) -> DataFrame:
     """An outbox (``updates``, ``alerts`` or ``emails``), or what one
     micro-batch added to it, with replayed rows once."""
-    rows = read_batches(spark, f"{out_dir}/{name}", OUTBOXES[name])
-    if batch_id is not None:
-        rows = rows.where(F.col("batch_id") == batch_id)
+    if batch_id is None:
+        rows = read_stored(spark, f"{out_dir}/{name}", OUTBOXES[name])
+    else:
+        own = OUTBOXES[name].removesuffix(", batch_id long")
+        rows = read_stored(spark, f"{out_dir}/{name}/batch_id={batch_id}", own).withColumn("batch_id", F.lit(batch_id))
     return rows.dropDuplicates(NOTIFICATION_KEY)

@@ -19,17 +19,11 @@ from pyspark.sql import functions as F
 
 from streamtally.operators.upsert import COUNT_KEYS, last_updates, upsert_counts, with_ids
 from streamtally.sinks.versions import VersionedTable
+from streamtally.sources.tables import read_stored
 
 UPDATE_SCHEMA = "time_window long, word string, count long, batch_id long"
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """What micro-batches have appended to ``folder``; an empty append creates
-    the folder, as a job that found nothing new has not written to it."""
-    spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(folder)
-    return spark.read.schema(schema).parquet(folder)
-
-
 def append_updates(batch: DataFrame, batch_id: int, updates_dir: str) -> None:
     """Append one micro-batch of ``time_window, word, count`` updates to the log."""
     (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -38,7 +32,7 @@ def append_updates(batch: DataFrame, batch_id: int, updates_dir: str) -> None:
 
 def read_update_log(spark: SparkSession, updates_dir: str) -> DataFrame:
     """The update log: ``time_window, word, count, batch_id``; empty if nothing was logged yet."""
-    return read_batches(spark, updates_dir, UPDATE_SCHEMA)
+    return read_stored(spark, updates_dir, UPDATE_SCHEMA)
 
 
 def counts_table(spark: SparkSession, folder: str, start: str) -> VersionedTable:

@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from streamtally.sources.tables import read_stored
 from streamtally.sources.topics import SOURCE_TIME
 
 log = logging.getLogger(__name__)
@@ -58,10 +59,7 @@ def publish(df: DataFrame, topic_dir: str, topic: str, value: Column, key: Colum
     dump or in ``behind`` (records of the topic that are stored elsewhere), so
     no offset is used twice.  One program at a time may publish to a dump.
     """
-    held = "partition int, offset long"
-    spark = df.sparkSession
-    spark.createDataFrame([], held).write.mode("append").partitionBy("partition").parquet(topic_dir)
-    records = spark.read.schema(held).parquet(topic_dir)
+    records = read_stored(df.sparkSession, topic_dir, "partition int, offset long")
     if behind is not None:
         records = records.unionByName(behind.select("partition", "offset"))
     data = df

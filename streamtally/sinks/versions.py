@@ -16,11 +16,11 @@ import uuid
 from functools import reduce
 from itertools import zip_longest
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators.upsert import upsert
+from streamtally.sources.tables import read_stored
 
 LOG_SCHEMA = "version int, changes string, snapshot string, update_log string, through_batch long"
 # Changes that a reader merges at most; one more, and they are folded into a snapshot.
@@ -38,12 +38,7 @@ class VersionedTable:
 
     def versions(self) -> list[Row]:
         """The log, oldest version first; its size is the number of versions."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.folder}/log").collect()
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
+        log = read_stored(self.spark, f"{self.folder}/log", LOG_SCHEMA).collect()
         log.sort(key=lambda entry: entry.version)
         if [entry.version for entry in log] != list(range(len(log))):
             raise RuntimeError(f"{self.folder} was changed by two writers at once")

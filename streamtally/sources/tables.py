@@ -18,3 +18,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a named table; topic dumps are projected to the record schema."""
     path = table_path(tables_dir, name)
     return read_topic_dump(spark, path) if name in TOPIC_TABLES else spark.read.parquet(path)
+
+
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that earlier runs have written to ``path``; none if it does not exist yet."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)

@@ -24,10 +24,10 @@ TOPIC_SCHEMA = T.StructType([
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 # Header with the time of the record that a record was made from, in epoch microseconds.
 SOURCE_TIME = "source-time"
-# A dump can hold several records made from one, such as the words of a line.
-# They keep its offset and are told apart by their position in it, which is
-# null for all other records.
-DUMP_SCHEMA = T.StructType([*TOPIC_SCHEMA.fields, T.StructField("position", T.IntegerType())])
+# A dump can hold several records made from one thing, such as the words of a
+# line or the lines of a file.  They share an offset and are told apart by their
+# position, which is null for all other records.
+DUMP_SCHEMA = T.StructType([*TOPIC_SCHEMA.fields, T.StructField("position", T.LongType())])
 
 
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:

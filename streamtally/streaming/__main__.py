@@ -8,7 +8,12 @@
     python -m streamtally.streaming failed-logins --out-dir OUT --checkpoint CK \\
         --needle "login failed" --window-ms 10000 --alert-above 1 --email-above 0 --notify
 
-Input is a Kafka topic (``--bootstrap-servers``; topic ``<prefix><name>``) or
+    python -m streamtally.streaming text-feed --source-dir INBOX --topic-dir LINES --checkpoint CK
+
+``text-feed`` publishes the lines of text files as they appear in an inbox; the
+tokenizer can read them with ``--source-dir LINES --no-dedupe``.
+
+Input of the other jobs is a Kafka topic (``--bootstrap-servers``; topic ``<prefix><name>``) or
 a folder of topic-dump Parquet files (``--source-dir``).  ``--resume-offsets``
 points at a consumer-offsets table and ``--group`` names the group, so a
 first run on Kafka starts at the group's committed positions; once the
@@ -23,12 +28,13 @@ import logging
 import os
 
 from streamtally.session import build_session
-from streamtally.sinks.delivery import smtp_sender
+from streamtally.sinks.delivery import smtp_channel
+from streamtally.sources.files import stream_text_files
 from streamtally.sources.topics import stream_kafka, stream_topic_dump
 from streamtally.streaming import jobs
 
 TOPIC_OF = {"tokenizer": "textlines", "word-count": "words", "text-word-count": "textlines",
-            "failed-logins": "loglines"}
+            "failed-logins": "loglines", "text-feed": "textlines"}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -47,6 +53,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--words-dir", help="tokenizer output as a word topic dump; "
                                        "without it, words go to the Kafka topic <prefix>words")
+    p.add_argument("--topic-dir", help="text-feed output as a text-line topic dump")
+    p.add_argument("--no-dedupe", action="store_true",
+                   help="the dump was written by these jobs and holds no record twice")
+    p.add_argument("--totals-dir", help="totals from which word-count starts after its checkpoint is lost")
     p.add_argument("--updates-dir", help="word-count update log")
     p.add_argument("--out-dir", help="failed-login updates and outboxes")
     p.add_argument("--window", default="10 seconds")
@@ -74,6 +84,11 @@ def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO)
     spark = build_session(f"streamtally-{args.job}")
     topic = f"{args.topic_prefix}{TOPIC_OF[args.job]}"
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
+    if args.job == "text-feed":
+        files = stream_text_files(spark, args.source_dir, args.max_files_per_trigger)
+        jobs.start_text_feed(files, args.topic_dir, args.checkpoint, topic, trigger).awaitTermination()
+        return
     if args.bootstrap_servers:
         starting = "earliest"
         if args.resume_offsets and args.group:
@@ -87,8 +102,7 @@ def main(argv: list[str] | None = None) -> None:
         dedupe = False
     else:
         source = stream_topic_dump(spark, args.source_dir, args.file_glob, args.max_files_per_trigger)
-        dedupe = True
-    trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
+        dedupe = not args.no_dedupe
     prefix = args.topic_prefix
     if args.job == "tokenizer":
         to_kafka = args.bootstrap_servers if not args.words_dir else None
@@ -96,18 +110,18 @@ def main(argv: list[str] | None = None) -> None:
                                  to_kafka, args.late_after)
     elif args.job == "word-count":
         q = jobs.start_word_count(source, args.updates_dir, args.checkpoint, prefix, args.window,
-                                  args.late_after, trigger, dedupe, args.processing_time)
+                                  args.late_after, trigger, dedupe, args.processing_time, args.totals_dir)
     elif args.job == "text-word-count":
         q = jobs.start_text_word_count(source, args.updates_dir, args.checkpoint, prefix,
                                        args.window, args.late_after, trigger, dedupe,
                                        args.processing_time)
     else:
-        sender = (smtp_sender(args.smtp_host, args.smtp_port, args.smtp_user, os.environ.get("SMTP_PASSWORD"))
-                  if args.smtp_host else None)
+        mail = (smtp_channel(args.smtp_host, args.smtp_port, args.smtp_user, os.environ.get("SMTP_PASSWORD"))
+                if args.smtp_host else None)
         q = jobs.start_failed_logins(source, args.out_dir, args.checkpoint, prefix, args.needle,
                                      args.window_ms, args.alert_above, args.email_above,
                                      args.channel, args.recipient, trigger, dedupe,
-                                     args.processing_time, args.late_after, args.notify, sender)
+                                     args.processing_time, args.late_after, args.notify, mail)
     q.awaitTermination()
 
 

@@ -26,12 +26,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamtally.functions.logs import first_field
 from streamtally.functions.messages import DEFAULT_CHANNEL, DEFAULT_RECIPIENT
-from streamtally.functions.text import tokens
+from streamtally.functions.text import file_lines, strip_blanks, tokens
 from streamtally.functions.time import bucket_start_ms
 from streamtally.operators.counting import route
 from streamtally.operators.records import decoded_values
 from streamtally.sinks.archive import append_to_archive
-from streamtally.sinks.delivery import Sender, deliver_batch
+from streamtally.sinks.delivery import Channel, deliver_batch
 from streamtally.sinks.outbox import append_outboxes
 from streamtally.sinks.results import append_updates
 from streamtally.sinks.topics import kafka_rows
@@ -66,13 +66,48 @@ def stream_records(records: DataFrame, topic: str | None = None, dedupe: bool =
     return records
 
 
+# ------------------------------------------------------------------ text files
+
+# Topic partitions that the lines of text files are dealt to, a file to one.
+FILE_PARTITIONS = 16
+
+
+def start_text_feed(files: DataFrame, topic_dir: str, checkpoint: str, topic: str = "textlines",
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Publish the lines of text files as they arrive (``path, content, modified_at``).
+
+    Lines are stripped, blank ones dropped.  A line's record has the file's
+    time and, within a topic partition, the file's offset and the line's
+    position, so the records keep the order of the file.  The file sink commits
+    each micro-batch once, so a restart publishes no line twice.  Offsets are
+    hashes of paths: jobs that read the dump need not de-duplicate it and
+    should not.
+    """
+    place = F.xxhash64("path")
+    lines = file_lines(files, "modified_at").where(~F.col("blank"))
+    records = lines.select(
+        F.lit(None).cast("binary").alias("key"), F.encode(strip_blanks("line"), "UTF-8").alias("value"),
+        F.lit(topic).alias("topic"), F.pmod(place, F.lit(FILE_PARTITIONS)).cast("int").alias("partition"),
+        F.shiftrightunsigned(place, 1).alias("offset"), F.col("modified_at").alias("timestamp"),
+        F.col("line_no").alias("position"), "path")
+    writer = (records.writeStream.format("parquet").outputMode("append")
+              .option("path", topic_dir).option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger).start()
+
+
 # ------------------------------------------------------------------ tokenizer
 
 def tokenized(records: DataFrame) -> DataFrame:
-    """One row per token: partition, offset, position, word, ts (source record time)."""
-    return records.select("partition", "offset",
-                          F.posexplode(tokens("text")).alias("position", "word"),
-                          F.col("timestamp").alias("ts"))
+    """One row per token: partition, offset, position, word, ts (source record time).
+
+    The position counts the tokens of a record.  If the record itself has a
+    position, that one fills the upper 32 bits; neither needs more, as Spark's
+    arrays are shorter.
+    """
+    line = F.coalesce("position", F.lit(0)) if "position" in records.columns else F.lit(0)
+    return (records.select("partition", "offset", line.cast("long").alias("line"),
+                           F.posexplode(tokens("text")).alias("at", "word"), F.col("timestamp").alias("ts"))
+            .select("partition", "offset", (F.shiftleft("line", 32) + F.col("at")).alias("position"), "word", "ts"))
 
 
 def start_tokenizer(records: DataFrame, words_dir: str | None, checkpoint: str,
@@ -292,11 +327,11 @@ def failure_updates(logs: DataFrame, needle: str = "login failed", delimiter: st
     return ups.withColumn("route", route("count", alert_above, email_above))
 
 
-def _outbox_writer(out_dir: str, channel: str, recipient: str, notify: bool, email_sender: Sender | None):
+def _outbox_writer(out_dir: str, channel: str, recipient: str, notify: bool, email_channel: Channel | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         append_outboxes(batch, batch_id, out_dir, channel, recipient)
         if notify:
-            deliver_batch(batch.sparkSession, out_dir, batch_id, email_sender)
+            deliver_batch(batch.sparkSession, out_dir, batch_id, email_channel)
     return write
 
 
@@ -307,7 +342,7 @@ def start_failed_logins(logs: DataFrame, out_dir: str, checkpoint: str, topic_pr
                         trigger: dict | None = None, dedupe: bool = True,
                         processing_time: bool = False,
                         late_after: str | None = None, notify: bool = False,
-                        email_sender: Sender | None = None) -> StreamingQuery:
+                        email_channel: Channel | None = None) -> StreamingQuery:
     """Detect failed logins and write routed updates plus both outboxes.
 
     One query serves both routes through one ``foreachBatch``, so the count
@@ -318,7 +353,7 @@ def start_failed_logins(logs: DataFrame, out_dir: str, checkpoint: str, topic_pr
     once the watermark passes the window's end; without it, every total is
     kept for good.  With ``notify`` each micro-batch's notifications are
     delivered before the next one starts (:func:`deliver_batch`): e-mails by
-    ``email_sender``, alerts, and e-mails without a sender, to the log.
+    ``email_channel``, alerts, and e-mails without a sender, to the log.
     """
     if processing_time:
         logs = logs.withColumn("timestamp", F.current_timestamp())
@@ -328,6 +363,6 @@ def start_failed_logins(logs: DataFrame, out_dir: str, checkpoint: str, topic_pr
     ups = failure_updates(recs, needle, "|", window_ms, alert_above, email_above, late_after,
                           tally=not (dedupe and late_after))
     writer = (ups.writeStream.outputMode("update")
-              .foreachBatch(_outbox_writer(out_dir, channel, recipient, notify, email_sender))
+              .foreachBatch(_outbox_writer(out_dir, channel, recipient, notify, email_channel))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()

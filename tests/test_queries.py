@@ -19,6 +19,7 @@ QUERIES = [
     ("word_count_job", jobs.word_count_job, jobs_sql.WORD_COUNT_JOB_SQL),
     ("word_count_reseed_job", jobs.word_count_reseed_job, jobs_sql.WORD_COUNT_RESEED_JOB_SQL),
     ("text_word_count_job", jobs.text_word_count_job, jobs_sql.TEXT_WORD_COUNT_JOB_SQL),
+    ("inbox_word_count_job", jobs.inbox_word_count_job, jobs_sql.INBOX_WORD_COUNT_JOB_SQL),
     ("failed_login_job", jobs.failed_login_job, jobs_sql.FAILED_LOGIN_JOB_SQL),
     ("login_notification_job", jobs.login_notification_job, jobs_sql.LOGIN_NOTIFICATION_JOB_SQL),
     ("topic_archive_job", jobs.topic_archive_job, jobs_sql.TOPIC_ARCHIVE_JOB_SQL),

@@ -6,7 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter
+from contextlib import contextmanager
 
+import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from streamtally import feeder
@@ -14,9 +17,9 @@ from streamtally.plans.feeds import feed_text_files, topic_feed_job
 from streamtally.plans.feeds_sql import TOPIC_FEED_MESSAGES_SQL
 from streamtally.plans.logins import parse_log_lines
 from streamtally.plans.store import merge_count_updates, upsert_window_counts
-from streamtally.sinks import versions
+from streamtally.sinks import delivery, versions
 from streamtally.sinks.archive import append_to_archive, read_archive
-from streamtally.sinks.delivery import deliver, deliver_batch, read_ledger, smtp_sender
+from streamtally.sinks.delivery import deliver, deliver_batch, read_ledger
 from streamtally.sinks.outbox import alert_rows, append_outboxes, email_rows
 from streamtally.sinks.results import append_updates, counts_table, current_counts, fold_updates
 from streamtally.sinks.versions import VersionedTable
@@ -57,15 +60,18 @@ def test_delivery_sends_each_notification_once(spark, scratch):
     os.makedirs(sent_dir)
     ledger = os.path.join(scratch, "ledger")
 
-    def sender(payload: dict) -> None:
+    @contextmanager
+    def channel():
         # Runs on the executors; each send leaves a mark in a file named by the id.
-        with open(os.path.join(sent_dir, payload["notification_id"]), "a") as fh:
-            fh.write("sent\n")
-
-    first = deliver(alert_rows(ups), "alert", ledger, sender) + \
-        deliver(email_rows(ups), "email", ledger, sender)
-    again = deliver(alert_rows(ups), "alert", ledger, sender) + \
-        deliver(email_rows(ups), "email", ledger, sender)
+        def send(payload: dict) -> None:
+            with open(os.path.join(sent_dir, payload["notification_id"]), "a") as fh:
+                fh.write("sent\n")
+        yield send
+
+    first = deliver(alert_rows(ups), "alert", ledger, channel) + \
+        deliver(email_rows(ups), "email", ledger, channel)
+    again = deliver(alert_rows(ups), "alert", ledger, channel) + \
+        deliver(email_rows(ups), "email", ledger, channel)
     assert (first, again) == (3, 0)
     sends = [open(os.path.join(sent_dir, f)).read().count("sent") for f in os.listdir(sent_dir)]
     assert sorted(sends) == [1, 1, 1]
@@ -139,21 +145,38 @@ def test_a_repeated_batch_notifies_once(spark, scratch):
     assert sorted((r.route, r["count"]) for r in ledger) == [("alert", 2), ("email", 1)]
 
 
-def test_mail_holds_the_notification(monkeypatch):
-    sent = []
+def test_one_mail_connection_serves_a_partition(monkeypatch):
+    events = []
 
     class Server:
         """Stands in for a mail server."""
-        def __init__(self, *_): pass
+        def __init__(self, *_): events.append("open")
         def __enter__(self): return self
-        def __exit__(self, *_): pass
+        def __exit__(self, *_): events.append("close")
         def starttls(self): pass
-        def send_message(self, mail): sent.append(mail)
+
+        def send_message(self, mail):
+            if mail["Subject"] == "bad":
+                raise OSError("refused")
+            events.append((mail["To"], mail.get_content()))
 
     monkeypatch.setattr("smtplib.SMTP", Server)
-    smtp_sender("mail.example.com")({"sender": "a@example.com", "recipient": "b@example.com", "subject": "s",
-                                     "body": "text", "notification_id": "1"})
-    assert sent[0]["To"] == "b@example.com" and sent[0].get_content() == "text\n"
+    row = lambda subject: Row(sender="a@example.com", recipient="b@example.com", subject=subject, body="text", notification_id="1")
+    send = delivery._send_partition(delivery.smtp_channel("mail.example.com"))
+    send(iter([]))
+    assert events == []
+    send(iter([row("one"), row("two")]))
+    assert events == ["open", ("b@example.com", "text\n"), ("b@example.com", "text\n"), "close"]
+    events.clear()
+    with pytest.raises(OSError):
+        send(iter([row("one"), row("bad"), row("two")]))
+    assert events == ["open", ("b@example.com", "text\n"), "close"]
+
+
+def test_bodies_are_logged_without_credentials(caplog):
+    with delivery.log_channel("alert")() as send:
+        send({"notification_id": "7", "message": "too many failures"})
+    assert "notification 7: too many failures" in caplog.text
 
 
 COUNTS = "id long, time_window long, word string, count long"

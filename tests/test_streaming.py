@@ -288,3 +288,38 @@ def test_a_task_passes_on_one_tally_for_a_key(monkeypatch):
     monkeypatch.setattr(jobs, "HELD_TALLIES", 1)
     assert sum(r["n"] for batch in jobs._tallied(iter(batches)) for r in batch.to_pylist()) == 1501
     assert not sum(batch.num_rows for batch in jobs._tallied(iter([])))
+
+
+def test_arriving_files_are_published_once_in_order(spark, scratch):
+    from streamtally.streaming.__main__ import main
+
+    inbox, lines = f"{scratch}/inbox", f"{scratch}/lines"
+    os.makedirs(inbox)
+    want = {}
+    for name, text in (("a.txt", "one\r\n\n  two \nthree"), ("b.txt", "one")):
+        with open(f"{inbox}/{name}", "w", newline="") as file:
+            file.write(text)
+        want[name] = text.split()
+        # The second run is a restart that finds one new file.
+        main(["text-feed", "--source-dir", inbox, "--topic-dir", lines, "--checkpoint", f"{scratch}/ck", "--once"])
+        rows = spark.read.parquet(lines).orderBy("partition", "offset", "position").collect()
+        got = {}
+        for r in rows:
+            got.setdefault(os.path.basename(r.path), []).append(bytes(r.value).decode())
+        assert got == want
+    main(["tokenizer", "--source-dir", lines, "--words-dir", f"{scratch}/words", "--checkpoint", f"{scratch}/ck2", "--once"])
+    words = spark.read.parquet(f"{scratch}/words")
+    assert words.count() == words.select("partition", "offset", "position").distinct().count() == 4
+
+
+def test_closed_windows_leave_the_state(spark, scratch):
+    src = f"{scratch}/src"
+    for i, at in enumerate([1.0, 5000.0, 10_000.0]):
+        write_batch(src, f"b{i}", [(0, i, "word", at)], "words", i)
+    q = jobs.start_word_count(stream_topic_dump(spark, src, max_files_per_trigger=1), f"{scratch}/updates", f"{scratch}/ck",
+                              trigger=ONCE, late_after="60 seconds", dedupe=False)
+    run_once(q)
+    # Every window was counted, and only the last one is still open.
+    assert len(latest(read_update_log(spark, f"{scratch}/updates"))) == 3
+    (counts,) = q.lastProgress["stateOperators"]
+    assert counts["numRowsTotal"] == 1
