@@ -9,7 +9,8 @@ expanded.  A conversation becomes
 
 for each turn.  ``<|`` starts every control string and cannot occur in
 formatted roles or texts: there it is written ``<\\|``, and ``\\`` is doubled,
-so the original is read back exactly.
+so the original is read back exactly.  A ``<`` that ends a part gets its
+backslash too, as the next part may go on with ``|``.
 """
 
 from __future__ import annotations
@@ -25,14 +26,16 @@ from pyspark.sql import functions as F
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 FORMATTED = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.S)
 PLACEHOLDER = re.compile(r"<\|(image|audio|document):(\d+)\|>")
-ESCAPED = re.compile(r"\\(.)", re.S)
+# The start of a control string, or what could become one.
+OPENING = re.compile(r"<(?=\||\Z)")
+ESCAPED = re.compile(r"\\(.?)", re.S)
 
 PART = "struct<type:string,text:string,reference:string,size:long>"
 ATTACHMENT = "struct<number:long,type:string,reference:string,tokens:long>"
 
 
 def escape(text: str) -> str:
-    return text.replace("\\", "\\\\").replace("<|", "<\\|")
+    return OPENING.sub(r"<\\", text.replace("\\", "\\\\"))
 
 
 def unescape(text: str) -> str:

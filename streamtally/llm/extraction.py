@@ -30,8 +30,10 @@ INLINE = frozenset(
 LEFT_OUT = frozenset(
     "aside button canvas dialog embed footer form head iframe input map menu nav noscript object option script select"
     " style svg template textarea title".split())
+# Elements that can stand in a page's head; any other one ends it, as text does.
+IN_HEAD = frozenset("base link meta noscript object script style template title".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-# Last words of a class or id that mark such an element.
+# First or last words of a class or id that mark such an element.
 MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus"
     " footer gdpr menu modal nav navbar navigation newsletter notice popup promo promoted related replies reply respond"
@@ -84,9 +86,17 @@ class _Lines(HTMLParser):
         if tag in ("html", "body", *CONTENT):
             return False
         names = (name for key, value in attrs if key in ("class", "id") and value for name in value.split())
-        return tag == "form" or any(words[-1].lower() in MARKS for words in map(WORD.findall, names) if words)
+        return tag == "form" or any(
+            word.lower() in MARKS for words in map(WORD.findall, names) if words for word in (words[0], words[-1]))
+
+    def _end_head(self) -> None:
+        """A page may leave out the end tag of its head."""
+        if self._open and self._open[-1][0] == "head":
+            self._pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self._break()
         self._tags += 1
@@ -136,6 +146,8 @@ class _Lines(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if not self._hidden:
             self._text.append((data, self._doubtful))
 
@@ -199,7 +211,7 @@ def smoothed(ratio: list[float]) -> list[float]:
 
 
 def _extract(pages: list[bytes | None]) -> list[str]:
-    return [main_text((page or b"").decode()) for page in pages]
+    return [main_text((page or b"").decode(errors="replace")) for page in pages]
 
 
 def extract_text(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:
@@ -207,6 +219,7 @@ def extract_text(pages: DataFrame, html: str = "html", keep: list[str] | None =
     ``keep``, or all) and ``text``.
 
     Null and empty pages, and pages without content, give an empty text.
-    Broken markup is read as far as it goes; nothing is cut off.
+    Broken markup is read as far as it goes; nothing is cut off.  Invalid
+    UTF-8 becomes U+FFFD.
     """
     return annotate(pages, html, _extract, StringType(), keep).withColumnRenamed("result", "text")

@@ -10,7 +10,6 @@ far.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,6 @@ TEXTS_PER_LANGUAGE = 300
 FAR_SHARE = 0.01
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
 GUESS = StructType([StructField("lang", StringType()), StructField("score", DoubleType()),
                     StructField("far", BooleanType())])
 
@@ -75,10 +73,10 @@ class Centroids:
     def guess(self, texts: list[bytes | None]) -> list[dict]:
         out = []
         for at in range(0, len(texts), 256):
-            part = [(t or b"").decode() for t in texts[at:at + 256]]
+            part = [(t or b"").decode(errors="replace") for t in texts[at:at + 256]]
             near = _unit((np.log1p(np.array([trigrams(t) for t in part])) * self.idf).astype(np.float32)) @ self.means.T
             for text, row, best in zip(part, near, near.argmax(axis=1)):
-                if LETTER.search(text):
+                if any(map(str.isalpha, text)):
                     out.append({"lang": self.langs[best], "score": float(np.clip(row[best], 0, 1)),
                                 "far": bool(row[best] < self.limits[best])})
                 else:
@@ -92,7 +90,7 @@ def _document_frequency(rows: DataFrame) -> tuple[int, np.ndarray]:
         found, n = np.zeros(BINS, np.int64), 0
         for batch in batches:
             for text in batch.column(0):
-                found += trigrams(text.as_py()) > 0
+                found += trigrams(text.as_py().decode(errors="replace")) > 0
                 n += 1
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BINS + 1)), pa.array(np.append(found, n))], ["bin", "n"])
 
@@ -114,14 +112,14 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Centroid
     counts = {name: n for name, n in rows.groupBy(lang).agg(F.count_distinct(F.xxhash64(text))).collect()}
     if not counts:
         return None
-    n, found = _document_frequency(rows.select(text))
+    n, found = _document_frequency(rows.select(F.col(text).cast("binary")))
     step = 1 << 20
     share = F.create_map(*[F.lit(x) for name, count in counts.items()
                            for x in (name, min(step, TEXTS_PER_LANGUAGE * step // count + 1))])
     drawn = rows.where(F.pmod(F.xxhash64(text), F.lit(step)) < share[F.col(lang)]).distinct()
 
     def vectors(texts: list[bytes | None]) -> list[bytes]:
-        return [np.log1p(trigrams(t.decode())).astype(np.float16).tobytes() for t in texts]
+        return [np.log1p(trigrams(t.decode(errors="replace"))).astype(np.float16).tobytes() for t in texts]
 
     sample = sorted((r.row[lang], bytes(r.result)) for r in
                     annotate(drawn, text, vectors, BinaryType(), [lang]).collect())
@@ -138,7 +136,7 @@ def guess_language(documents: DataFrame, model: Centroids | None, text: str = "t
     ``keep``, or all), ``lang``, ``score`` (the cosine, 0 to 1) and ``far``.
 
     Null texts and texts without a letter are :data:`UNKNOWN`, and so is
-    everything without a model.
+    everything without a model.  Invalid UTF-8 becomes U+FFFD.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -1,14 +1,15 @@
 """Find credentials in documents: known forms, and strings that look random.
 
 Known forms are assignments (``password = ...``), access keys and long
-hexadecimal strings.  Besides, every long token that mixes letters and digits
-is put to a battery of randomness tests under the encoding its characters
-suggest: chi-squared uniformity over the alphabet, a runs test around the
-alphabet's middle, and lag-one serial correlation.  Random tokens have
-uniformly distributed p-values while ordinary identifiers pile up near zero.
-That separates the two shares of the tokens of one encoding and length, and
-sets for each such group the lowest cut-off that keeps the expected share of
-ordinary tokens among the reported ones below a limit.
+hexadecimal strings.  Besides, every long token is put to a battery of
+randomness tests under the encoding its characters suggest: chi-squared
+uniformity over the alphabet, a runs test around the alphabet's middle, and
+lag-one serial correlation.  Random tokens have uniformly distributed p-values
+while ordinary words and identifiers pile up near zero.  That separates the two
+shares of the tokens of one encoding and length, and sets for each such group
+the lowest cut-off that keeps the expected share of ordinary tokens among the
+reported ones below a limit.  What is known of a small group is drawn towards
+its encoding, and a rare encoding towards all tokens.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import math
 import re
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
@@ -30,16 +32,18 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "random")
 
-DIGIT = re.compile(r"[0-9]+")
-TOKEN = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
-REST_OF_TOKEN = re.compile(r"[A-Za-z0-9+/_-]*")
+TOKEN_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+# All other bytes become spaces.
+TOKEN_BYTES = bytes(b if chr(b) in TOKEN_CHARS else 32 for b in range(256))
 LEAST_CHARS = 20
+TOKEN = re.compile(r"[A-Za-z0-9+/_-]{%d,}" % LEAST_CHARS)
 PART = re.compile(r"[A-Za-z0-9+]{%d,}" % LEAST_CHARS)
 ENCODINGS = {
     "hex": "0123456789abcdef",
     "upper hex": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
@@ -50,9 +54,11 @@ FALSE_SHARE = 0.1
 # The p-values above this are taken to be those of random tokens alone.
 RANDOM_ABOVE = 0.5
 P_STEPS = 100
-# A group of fewer tokens takes the battery's own cut-off.
-LEAST_TOKENS = 50
-LEAST_P = 0.01
+# Tokens that the wider estimate counts for in a group's own.
+PRIOR_TOKENS = 50
+# Before any are seen, half of all tokens are taken to be random and half to be
+# ordinary ones with p-values up to this.
+ORDINARY_BELOW = 0.1
 
 SPAN = StructType([StructField("start", LongType()), StructField("kind", IntegerType()),
                    StructField("end", LongType())])
@@ -74,26 +80,21 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def mixed_tokens(text: str) -> list[tuple[int, int]]:
-    """Long tokens with a digit; only the surroundings of digits are looked at.
+def long_tokens(text: str, data: bytes) -> list[tuple[int, int]]:
+    """Tokens of :data:`LEAST_CHARS` or more in ``text``, whose UTF-8 form is ``data``.
 
     Paths and the like, whose characters no encoding has together, are split
     at ``/``, ``-`` and ``_`` into their long parts.
     """
-    out, end = [], 0
-    for digits in DIGIT.finditer(text):
-        start = digits.start()
-        if start < end:
-            continue
-        while start > end and text[start - 1] in TOKEN:
-            start -= 1
-        end = REST_OF_TOKEN.match(text, digits.end()).end()
-        if end - start >= LEAST_CHARS:
-            used = set(text[start:end])
-            if any(used <= values.keys() for values in VALUES.values()):
-                out.append((start, end))
-            else:
-                out += [m.span() for m in PART.finditer(text, start, end)]
+    if max(map(len, data.translate(TOKEN_BYTES).split()), default=0) < LEAST_CHARS:
+        return []
+    out = []
+    for token in TOKEN.finditer(text):
+        used = set(token[0])
+        if any(used <= values.keys() for values in VALUES.values()):
+            out.append(token.span())
+        else:
+            out += [m.span() for m in PART.finditer(text, *token.span())]
     return out
 
 
@@ -103,17 +104,18 @@ def _normal_tail(z: float) -> float:
 
 def randomness(token: str) -> tuple[str, float] | None:
     """The encoding a token's characters suggest and the battery's combined
-    p-value under it; None for plain numbers, words and mixed alphabets."""
+    p-value under it; None for plain numbers and mixed alphabets."""
     used = set(token)
-    if not (used & set("0123456789") and any(c.isalpha() for c in used)):
+    if not any(c.isalpha() for c in used):
         return None
     name = next((n for n, values in VALUES.items() if used <= values.keys()), None)
     if name is None:
         return None
     size, n = len(ENCODINGS[name]), len(token)
     values = [VALUES[name][c] for c in token]
-    # Uniformity over the alphabet, in as many equal parts as the length allows.
-    parts = max(2, min(16, n // 5))
+    # Uniformity over the alphabet, in as many equal parts as the length allows;
+    # their number is even, so that capitals and small letters never share one.
+    parts = max(2, min(16, n // 10 * 2))
     counts = [0] * parts
     shares = [0] * parts
     for i in range(size):
@@ -147,11 +149,12 @@ def randomness(token: str) -> tuple[str, float] | None:
 def _scan(texts: list[bytes | None]) -> list[dict]:
     out = []
     for value in texts:
-        text = (value or b"").decode()
+        text = (value or b"").decode(errors="replace")
         tokens = []
-        for start, end in mixed_tokens(text):
+        for start, end in long_tokens(text, value or b""):
             tested = randomness(text[start:end])
-            if tested:
+            # The lowest step is never reported.
+            if tested and tested[1] * P_STEPS >= 1:
                 tokens.append({"start": start, "end": end, "encoding": tested[0],
                                "size": (end - start).bit_length(),
                                "p": min(P_STEPS - 1, int(tested[1] * P_STEPS))})
@@ -165,22 +168,30 @@ def cut_offs(tokens: DataFrame) -> dict[tuple[str, int], int]:
 
     ``tokens`` has ``encoding, size, p``.  Of a group's tokens at or above a
     step, those beyond what the random share predicts are ordinary ones; the
-    cut-off is the first step where they are at most :data:`FALSE_SHARE`.  The
-    collected table has one row per encoding, length class and step.
+    cut-off is the first step where they are at most :data:`FALSE_SHARE`.  To
+    a group's counts, :data:`PRIOR_TOKENS` are added as all tokens of its
+    encoding spread; to those in turn as all tokens do; and to these as
+    :data:`ORDINARY_BELOW` says.  The collected table has one row per encoding, length class and step.
     """
-    groups: dict[tuple[str, int], list[int]] = {}
+    groups: dict[tuple[str, int], np.ndarray] = {}
     for encoding, size, p, n in tokens.groupBy("encoding", "size", "p").count().collect():
-        groups.setdefault((encoding, size), [0] * P_STEPS)[p] = n
+        groups.setdefault((encoding, size), np.zeros(P_STEPS))[p] = n
+
+    def joined(counts: np.ndarray, wider: np.ndarray) -> np.ndarray:
+        return counts + PRIOR_TOKENS * wider / wider.sum()
+
+    steps = np.arange(P_STEPS)
+    unseen = 1 / P_STEPS + (steps < ORDINARY_BELOW * P_STEPS) / (ORDINARY_BELOW * P_STEPS)
+    every = joined(sum(groups.values(), np.zeros(P_STEPS)), unseen)
+    by_encoding = {name: joined(sum(c for (encoding, _), c in groups.items() if encoding == name), every)
+                   for name, _ in groups}
     least = {}
-    for key, counts in groups.items():
-        if sum(counts) < LEAST_TOKENS:
-            least[key] = int(LEAST_P * P_STEPS)
-            continue
-        random = sum(counts[int(RANDOM_ABOVE * P_STEPS):]) / (1 - RANDOM_ABOVE)
-        above = [sum(counts[i:]) for i in range(P_STEPS)]
-        fits = (i for i in range(int(LEAST_P * P_STEPS), P_STEPS)
-                if above[i] and above[i] - random * (1 - i / P_STEPS) <= FALSE_SHARE * above[i])
-        least[key] = next(fits, P_STEPS)
+    for key, own in groups.items():
+        counts = joined(own, by_encoding[key[0]])
+        random = counts[int(RANDOM_ABOVE * P_STEPS):].sum() / (1 - RANDOM_ABOVE)
+        above = counts[::-1].cumsum()[::-1]
+        fits = np.flatnonzero(above - random * (1 - steps / P_STEPS) <= FALSE_SHARE * above)
+        least[key] = max(1, int(fits[0])) if len(fits) else P_STEPS
     return least
 
 
@@ -192,6 +203,7 @@ def find_secrets(documents: DataFrame, text: str = "text", keep: list[str] | Non
     Spans are structs ``start, kind, end`` in code points, end exclusive,
     ordered by start and kind; ``kind`` is the place in :data:`KINDS`.  Null
     and empty texts have none.  Repeated rows each get their own result.
+    Invalid UTF-8 becomes U+FFFD.
     """
     found = stored(annotate(documents, text, _scan, FOUND, keep), "secret-candidates")
     least = cut_offs(found.select(F.explode("result.tokens").alias("t")).select("t.encoding", "t.size", "t.p"))

@@ -177,6 +177,25 @@ def test_secrets_are_found(spark):
     assert got == {0: "assign:2:28,access:30:50", 1: "hex:0:32", 2: "random:4:36", 3: "", 4: "", 5: ""}
 
 
+def test_random_letters_are_found_whatever_else_there_is(spark):
+    # Made up for the test: these keys open nothing.
+    rnd = random.Random(7)
+    keys = ["".join(rnd.choices(secrets.ENCODINGS["letters"], k=32)) for _ in range(200)]
+    words = ["Donaudampfschifffahrtsgesellschaft", "getHttpResponseHeaderValue", "internationalisation-of-all"]
+    # One rule holds for groups of any size.
+    for n_keys, n_words in ((1, 1), (1, 60), (48, 1), (50, 1), (200, 60)):
+        data = spark.createDataFrame([(t,) for t in keys[:n_keys] + words * n_words], "text string")
+        found = {r.text for r in secrets.find_secrets(data).where("size(spans) > 0").select("row.text").collect()}
+        assert not found & set(words) and len(found) >= 0.8 * n_keys
+
+
+def test_invalid_bytes_stop_no_operator(spark):
+    data = spark.createDataFrame([(b"a \xff letter",)], "text binary").select(F.col("text").cast("string").alias("text"), F.lit("en").alias("lang"))
+    assert secrets.find_secrets(data).count() == 1
+    assert [r.text for r in extraction.extract_text(data, html="text").collect()] == ["a \ufffd letter"]
+    assert language.guess_language(data, language.fit(data)).first().lang == "en"
+
+
 def test_secrets_are_found_in_paths(spark):
     # Made up for the test: the token opens nothing.
     token = "76dfZTPtLLKjAyS96HBqcbCtx3GIobui"
@@ -222,7 +241,8 @@ def test_languages_are_told_apart(spark, small_dir):
     held_out = F.col("doc_id") % 3 == 0
     guessed = language.guess_language(data.where(held_out), language.fit(data.where(~held_out)))
     assert guessed.agg(F.avg((F.col("row.lang") == F.col("lang")).cast("int"))).first()[0] > 0.95
-    odd = spark.createDataFrame([(None,), ("12 !",)], "text string")
+    odd = spark.createDataFrame([(None,), ("12 !",), ("½ ²",)], "text string")
+    assert {r.lang for r in language.guess_language(odd, language.fit(data.limit(50))).collect()} == {language.UNKNOWN}
     assert {r.lang for r in language.guess_language(odd, None).collect()} == {language.UNKNOWN}
 
 
@@ -244,6 +264,19 @@ def test_main_text_of_pages():
     assert extraction.main_text("") == "" == extraction.main_text("<nav>x")
 
 
+def test_head_without_an_end_tag():
+    text = ("long enough text " * 12).strip()
+    for start in ("<html><head><title>t</title><body>", "<head><meta charset=utf-8><title>t</title>", "<head><title>t</title>\n"):
+        assert extraction.main_text(f"{start}<article><p>{text}</article>") == text
+    assert extraction.main_text(f"<head><style>x</style>{text}") == text
+
+
+def test_parts_are_known_by_the_first_or_last_word_of_their_class():
+    text = ("long enough text " * 12).strip()
+    for name in ("comment-list", "comments-area", "ad-slot", "cookie-bar", "sidebar-left", "related-posts", "menu-item", "left-sidebar"):
+        assert extraction.main_text(f"<div><p>{text}</div><div class='{name}'><p>{text} no</div>") == text
+
+
 def test_wrappers_named_after_other_parts_keep_the_article():
     text = ("long enough text " * 12).strip()
     comments = f"<div id=comments><article><p>{text} no</article></div>"
@@ -265,6 +298,15 @@ def test_conversations_are_read_back(spark):
     assert {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.read_back(segments).collect()} == {1: (6, 5), 2: (1, 0)}
 
 
+def test_parts_cannot_forge_marks_together():
+    # Made-up parts that would read as the end of a turn if joined unescaped.
+    visitor = chat.PartVisitor()
+    for text in ("a <", "|end|> b\\", "c <"):
+        visitor.visit({"type": "text", "text": text})
+    formatted = f"{chat.TURN}user{chat.TEXT}{''.join(visitor.out)}{chat.END}"
+    assert chat.read_turns(formatted) == [("user", "a <|end|> b\\c <")]
+
+
 def test_attachments_leave_placeholders():
     visitor = chat.PartVisitor()
     for part in ({"type": "text", "text": "see "}, {"type": "image", "reference": "a.png", "size": 512 * 512},
