@@ -55,7 +55,7 @@ FALSE_SHARE = 0.1
 RANDOM_ABOVE = 0.5
 P_STEPS = 100
 # Tokens that the wider estimate counts for in a group's own.
-PRIOR_TOKENS = 50
+PRIOR_TOKENS = 100
 # Before any are seen, half of all tokens are taken to be random and half to be
 # ordinary ones with p-values up to this.
 ORDINARY_BELOW = 0.1
