@@ -2,22 +2,29 @@
 
 A document is the set of its five-word shingles.  Documents with equal sets
 are one class from the start.  Every class has a MinHash signature, cut into
-trees; a tree orders the signatures as a trie, and classes that share a prefix
-there are candidates.  The prefix starts long and is shortened until pairs at
-the similarity limit are found with the wanted recall.  Candidates that hang
-together are then compared exactly, in blocks of bounded size, so a large
-group is spread over many tasks and no pair is ever written out.
+trees.  In each tree the signatures form a trie, and classes that share a node
+there may be similar.  How deep a class looks for others depends on the crowd:
+it starts at the shortest prefix and goes one hash deeper wherever a node has
+too many members.  Longer prefixes match less often, so they are looked up in
+more trees, as many as the wanted recall takes.
+
+Classes that share a node are tied if their whole signatures agree well enough.
+What hangs together by ties is then compared exactly, in blocks of bounded
+size, so a large group is spread over many tasks and no pair is ever written out.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from streamtally.llm.common import annotate, lower_words, stored
 from streamtally.llm.hashing import prefix_sums, range_hashes
@@ -25,22 +32,26 @@ from streamtally.operators.components import linked_groups
 
 SHINGLE = 5
 SIMILARITY = 0.8
-TREES = 16
-LONGEST_PREFIX = 8
+# Hashes in the shortest and longest prefix of a tree.
+SHORTEST_PREFIX, LONGEST_PREFIX = 4, 8
+# Probability that a pair at the similarity limit shares a node.
 RECALL = 0.9995
-# Classes compared with each other in one task.
+# Standard deviations by which the signatures of a pair at the limit may understate it.
+DEVIATIONS = 4
+# Most members of a node that are compared at once, and the most classes and
+# bytes of text in a block of exact comparisons.
+CROWD = 512
 BLOCK = 512
+BLOCK_BYTES = 16 << 20
+
 
-SIGNATURE = StructType([StructField("shingles", BinaryType()), StructField("prefixes", ArrayType(LongType()))])
+def trees_needed(length: int, similarity: float = SIMILARITY, recall: float = RECALL) -> int:
+    """Trees in which a pair at ``similarity`` shares a prefix of ``length``
+    hashes at least once with probability ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** length))
 
 
-def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES) -> int:
-    """Shorten the prefix until a pair at ``similarity`` shares one in some
-    tree with probability ``recall``."""
-    length = LONGEST_PREFIX
-    while length > 1 and 1 - (1 - similarity ** length) ** trees < recall:
-        length -= 1
-    return length
+SIGNATURE = StructType([StructField("shingles", BinaryType()), StructField("signature", BinaryType())])
 
 
 def shingles(text: bytes, size: int = SHINGLE) -> np.ndarray:
@@ -56,26 +67,96 @@ def shingles(text: bytes, size: int = SHINGLE) -> np.ndarray:
     return np.unique(range_hashes(prefix_sums(joined), starts[:len(starts) - size + 1], ends[size - 1:]))
 
 
-def _signatures(texts: list[bytes | None], length: int) -> list[dict]:
-    factors = np.random.default_rng(11).integers(0, 1 << 31, (TREES * length, 1), np.uint32) * np.uint32(2) + np.uint32(1)
-    places = np.arange(TREES, dtype=np.uint64)
+def _signatures(texts: list[bytes | None], trees: int) -> list[dict]:
+    """A digest of each text's shingles and, for each tree, the upper halves of its 32-bit MinHashes."""
+    factors = np.random.default_rng(11).integers(0, 1 << 31, (trees * LONGEST_PREFIX, 1), np.uint32) * np.uint32(2) + np.uint32(1)
     out = []
     for text in texts:
         found = shingles(text or b"")
         if not len(found):
-            out.append({"shingles": None, "prefixes": []})
+            out.append({"shingles": None, "signature": None})
             continue
         low = (found >> np.uint64(32)).astype(np.uint32)
         least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
-        for at in range(0, len(low), 4096):
-            np.minimum(least, (low[at:at + 4096] * factors).min(axis=1), out=least)
-        trees = np.ascontiguousarray(least.reshape(TREES, length)).view(np.uint8)
-        keys = [int.from_bytes(hashlib.blake2b(bytes([t]) + row.tobytes(), digest_size=8).digest(), "little", signed=True)
-                for t, row in zip(places.tolist(), trees)]
-        out.append({"shingles": hashlib.blake2b(found.tobytes(), digest_size=16).digest(), "prefixes": keys})
+        for at in range(0, len(low), 1024):
+            np.minimum(least, (low[at:at + 1024] * factors).min(axis=1), out=least)
+        # Least values are small: their distinct bits are spread before the cut.
+        short = (least * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.uint16)
+        out.append({"shingles": hashlib.blake2b(found.tobytes(), digest_size=16).digest(), "signature": short.tobytes()})
     return out
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Consecutive rows with equal values in all but the last three columns, as
+    lists of these three."""
+    key, run = None, []
+    for batch in batches:
+        *keys, a, b, c = (column.to_pylist() for column in batch.columns)
+        for found, *row in zip(zip(*keys), a, b, c):
+            if found != key:
+                if len(run) > 1:
+                    yield run
+                key, run = found, []
+            run.append(row)
+    if len(run) > 1:
+        yield run
+
+
+def _ties(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Tie every class to one before it in its run whose signature agrees with
+    its own in a share of at least ``least``, directly or through others."""
+    sets, ties = [], []
+
+    def found() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), pa.array(ties, pa.binary())], names=["set", "tie"])
+
+    for run in _runs(batches):
+        values = np.frombuffer(b"".join(signature for *_, signature in run), np.uint16).reshape(len(run), -1)
+        open_ = np.arange(len(run))
+        while len(open_) > 1:
+            # Everything that hangs together with the first open class.
+            edge, open_ = open_[:1], open_[1:]
+            while len(edge) and len(open_):
+                at, edge = edge[0], edge[1:]
+                near = (values[open_] == values[at]).mean(axis=1) >= least
+                sets += [run[i][1] for i in open_[near]]
+                ties += [run[at][1]] * int(near.sum())
+                edge, open_ = np.concatenate([edge, open_[near]]), open_[~near]
+        if len(sets) > 10_000:
+            yield found()
+            sets, ties = [], []
+    yield found()
+
+
+def tied_classes(classes: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """Pairs ``set, tie`` that join all classes which may be similar; ``classes`` has ``set, signature``."""
+    least = similarity - DEVIATIONS * math.sqrt(
+        similarity * (1 - similarity) / (LONGEST_PREFIX * trees_needed(LONGEST_PREFIX, similarity, recall)))
+    looking, found = classes.select("set", "signature"), []
+    for length in range(SHORTEST_PREFIX, LONGEST_PREFIX + 1):
+        trees = F.sequence(F.lit(0), F.lit(trees_needed(length, similarity, recall) - 1))
+        node = lambda tree: F.xxhash64(tree, F.substr("signature", tree * (2 * LONGEST_PREFIX) + 1, F.lit(2 * length)))
+        inside = looking.select("set", F.explode(F.transform(trees, node)).alias("node"))
+        sizes = inside.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+        members = stored(inside.join(sizes, "node"), "forest-nodes")
+        # At the longest prefix a crowd is compared in pairs of parts.
+        last = length == LONGEST_PREFIX
+        parts = F.ceil(F.col("n") / CROWD) if last else F.lit(1).cast("long")
+        near = (members.where(F.lit(last) | (F.col("n") <= CROWD)).withColumn("parts", parts)
+                .withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
+                .select("set", "node", "part", F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
+                .join(classes.select("set", "signature"), "set")
+                .select("node", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"),
+                        "part", "set", "signature"))
+        found.append(near.repartition("node", "first", "second").sortWithinPartitions("node", "first", "second")
+                     .mapInArrow(lambda batches: _ties(batches, least), "set binary, tie binary"))
+        crowded = members.where(F.col("n") > CROWD).select("set").distinct()
+        if last or crowded.isEmpty():
+            break
+        looking = stored(classes.select("set", "signature").join(crowded, "set", "left_semi"), "crowded-classes")
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
 def _links(left: list[np.ndarray], right: list[np.ndarray] | None, similarity: float) -> np.ndarray:
     """Which sets of ``left`` and ``right`` (or of ``left`` among themselves)
     are at least so similar; counts common members a slice of the shingles at a time."""
@@ -113,7 +194,7 @@ def _compare(group: pa.Table, similarity: float) -> pa.Table:
     rows = sorted(members.values(), key=lambda r: r["part"])
     a = sum(r["part"] == r["first"] for r in rows)
     inside = rows[0]["first"] == rows[0]["second"]
-    sets = [shingles(r["text"].encode()) for r in rows]
+    sets = [shingles(r["text"]) for r in rows]
     copies = np.array([r["copies"] for r in rows])
     linked = np.zeros((len(rows), len(rows)), bool)
     if inside:
@@ -135,6 +216,11 @@ def _compare(group: pa.Table, similarity: float) -> pa.Table:
                      "links": pa.array((linked @ copies).astype(np.int64))})
 
 
+def _groups(ties: DataFrame) -> DataFrame:
+    """``set, label`` of everything that hangs together by ``set, tie``."""
+    return linked_groups(ties.unionByName(ties.select(F.col("tie").alias("set"), "tie")), "set", "tie")
+
+
 def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    similarity: float = SIMILARITY) -> DataFrame:
     """Groups and links of every document.
@@ -149,25 +235,23 @@ def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     one shingle.  Repeated rows are copies of each other, and all of them are
     ``first`` if one is.  A null id is the smallest.
     """
-    length = prefix_length(similarity)
-    rows = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    signed = stored(annotate(rows, "text", lambda texts: _signatures(texts, length), SIGNATURE, ["doc_id", "text_hash"])
-                    .select("row.*", F.col("result.shingles").alias("set"), "result.prefixes"), "signatures")
+    trees = trees_needed(LONGEST_PREFIX, similarity)
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
+                            F.col(text).cast("binary").alias("text"), F.octet_length(text).alias("size"))
+    signed = stored(annotate(rows, "text", lambda texts: _signatures(texts, trees), SIGNATURE, ["doc_id", "text_hash", "size"])
+                    .select("row.*", F.col("result.shingles").alias("set"), "result.signature"), "signatures")
     worded = signed.where(F.col("set").isNotNull())
     classes = stored(worded.groupBy("set").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("copies"),
-        F.first("prefixes").alias("prefixes")), "classes")
-
-    # Classes that share a prefix in some tree, directly or through others.
-    keys = classes.select("set", F.explode("prefixes").alias("prefix"))
-    shared = keys.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
-    hanging = stored(linked_groups(keys.join(shared, "prefix"), "set", "prefix"), "candidates")
+        F.min(F.struct("doc_id", "text_hash", "size")).alias("first"), F.count("*").alias("copies"),
+        F.first("signature").alias("signature")), "classes")
+    ties = tied_classes(classes, similarity)
+    hanging = stored(_groups(ties), "candidates")
 
     # Each pair of a candidate group's blocks is one task's work.
-    sizes = hanging.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    members = (hanging.join(sizes, "label").join(classes.drop("prefixes"), "set")
-               .withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
-               .select("set", "label", "copies", "part", "parts", "first.*"))
+    members = hanging.join(classes.drop("signature"), "set").select("set", "label", "copies", "first.*")
+    sizes = members.groupBy("label").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_BYTES)).alias("parts"))
+    members = (members.drop("size").join(sizes, "label").withColumn("part", F.pmod(F.xxhash64("set"), "parts")))
     texts = rows.join(members, members.doc_id.eqNullSafe(rows.doc_id) & (members.text_hash == rows.text_hash)).select(
         "set", "label", "copies", "part", "text", F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
     paired = texts.select("set", "label", "copies", "part", "text", F.least("part", "other").alias("first"),
@@ -175,10 +259,9 @@ def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     compared = stored(paired.groupBy("label", "first", "second").applyInArrow(
         lambda group: _compare(group, similarity), "set binary, tie binary, links long"), "links")
 
-    groups = linked_groups(compared.where("set != tie").select("set", "tie").unionByName(
-        compared.where("set != tie").select(F.col("tie").alias("set"), "tie")), "set", "tie")
+    groups = _groups(compared.where("set != tie").select("set", "tie"))
     counts = compared.groupBy("set").agg(F.sum("links").alias("links"))
-    found = (classes.drop("prefixes").join(groups, "set", "left").join(counts, "set", "left")
+    found = (classes.drop("signature").join(groups, "set", "left").join(counts, "set", "left")
              .withColumn("label", F.coalesce("label", "set")))
     leaders = found.groupBy("label").agg(F.min("first").alias("leader"))
     per_set = found.join(leaders, "label").select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
+from support import union_find
 from streamtally.llm import (
     chat, decontamination, extraction, language, mixing, near_duplicates, quality, secrets, sharding, substrings,
 )
@@ -144,6 +146,47 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in got.collect()} == {(0, len(texts) - 1)}
 
 
+def classes_of(spark, texts: list[str]):
+    """Signed texts as the forest takes them, numbered by their sets."""
+    trees = near_duplicates.trees_needed(near_duplicates.LONGEST_PREFIX)
+    signed = near_duplicates._signatures([t.encode() for t in texts], trees)
+    return spark.createDataFrame([(i.to_bytes(4), bytearray(s["signature"])) for i, s in enumerate(signed)],
+                                 "set binary, signature binary")
+
+
+def test_shared_boilerplate_ties_no_documents(spark):
+    rnd = random.Random(12)
+    shared = words_of(rnd, 100)
+    texts = [f"{shared} {words_of(rnd, 100)}" for _ in range(2000)]
+    assert near_duplicates.tied_classes(classes_of(spark, texts)).isEmpty()
+
+
+def test_crowded_nodes_are_left_for_longer_prefixes(spark, monkeypatch):
+    rnd = random.Random(13)
+    groups = [words_of(rnd, 120).split() for _ in range(3)]
+    texts = [" ".join([*words[:i], "x", *words[i + 1:]]) for words in groups for i in range(0, 120, 6)]
+    want = [{i for i in range(60) if i // 20 == g} for g in range(3)]
+    for crowd in (512, 5, 2):
+        monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+        ties = near_duplicates.tied_classes(classes_of(spark, texts)).collect()
+        groups_found = union_find([(int.from_bytes(n), min(r.set, r.tie) + max(r.set, r.tie)) for r in ties for n in (r.set, r.tie)])
+        assert [{i for i, label in groups_found.items() if label == g * 20} for g in range(3)] == want
+
+
+def test_links_of_a_table_match_counting_shared_shingles(spark, small_dir):
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    got = {r.doc_id: r.n_links for r in near_duplicates.link_documents(documents).collect()}
+    sets = {r.doc_id: set(near_duplicates.shingles((r.text or "").encode()).tolist()) for r in documents.collect()}
+    holders, common = defaultdict(list), Counter()
+    for doc, shingles in sets.items():
+        for shingle in shingles:
+            common.update((other, doc) for other in holders[shingle])
+            holders[shingle].append(doc)
+    links = Counter(doc for (a, b), n in common.items() if 10 * n >= 8 * len(sets[a] | sets[b]) for doc in (a, b))
+    missed = sum(abs(got[doc] - links[doc]) for doc in got)
+    assert sum(links.values()) > 100 and missed <= 0.001 * sum(links.values())
+
+
 def test_shards_have_equal_sizes_and_mixture(documents, rows):
     clashing = documents.withColumn("shard", F.lit("x")).withColumn("row", F.lit(1))
     got = sharding.interleave(clashing, 4).collect()
