@@ -6,21 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _towards_smallest(edges: DataFrame) -> DataFrame:
+# Most nodes of a graph whose table of smallest neighbours is broadcast.  Then the
+# edges of a hub stay spread over their tasks; in larger graphs Spark splits
+# them by their size (``spark.sql.adaptive.skewJoin.enabled``).
+BROADCAST_NODES = 200_000
+
+
+def _with_smallest(rows: DataFrame, group: str, member: str, n_rows: int) -> DataFrame:
+    """Add the smallest ``member`` of each row's ``group`` as ``m``."""
+    smallest = rows.groupBy(group).agg(F.min(member).alias("m"))
+    return rows.join(F.broadcast(smallest) if n_rows <= BROADCAST_NODES else smallest, group)
+
+
+def _towards_smallest(edges: DataFrame, n_edges: int) -> DataFrame:
     """For every ``u``, point its neighbours ``v`` and itself at the smallest of them all."""
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
-    return edges.join(smallest, "u")
+    return _with_smallest(edges, "u", "v", n_edges).withColumn("m", F.least("m", "u"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return (_towards_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return (_towards_smallest(both, 2 * n_edges).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     # Every edge of a large star already leads from a node to a smaller one.
-    found = _towards_smallest(edges)
+    found = _towards_smallest(edges, n_edges)
     return (found.select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionByName(found.select("u", F.col("m").alias("v"))).where("u > v").distinct())
 
@@ -39,8 +50,7 @@ def linked_groups(edges: DataFrame, node: str, via: str) -> DataFrame:
     """
     pairs = edges.select(F.col(node).alias("n"), F.col(via).alias("w")).where(
         F.col("n").isNotNull() & F.col("w").isNotNull()).distinct().checkpoint()
-    smallest = pairs.groupBy("w").agg(F.min("n").alias("m"))
-    links = (pairs.join(smallest, "w").where("n > m")
+    links = (_with_smallest(pairs, "w", "n", pairs.count()).where("n > m")
              .select(F.col("n").alias("u"), F.col("m").alias("v")).distinct().checkpoint())
     seen = None
     while True:
@@ -49,6 +59,7 @@ def linked_groups(edges: DataFrame, node: str, via: str) -> DataFrame:
         if state == seen:
             break
         seen = state
-        links = _small_star(_large_star(links)).checkpoint()
+        # A large star has no more edges than the graph it was made from, twice counted.
+        links = _small_star(_large_star(links, state[0]), 2 * state[0]).checkpoint()
     return (pairs.select("n").distinct().join(links.withColumnRenamed("u", "n"), "n", "left")
             .select(F.col("n").alias(node), F.coalesce("v", "n").alias("label")))
