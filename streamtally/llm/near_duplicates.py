@@ -148,7 +148,8 @@ def tied_classes(classes: DataFrame, similarity: float = SIMILARITY, recall: flo
                 .join(classes.select("set", "signature"), "set")
                 .select("node", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"),
                         "part", "set", "signature"))
-        found.append(near.repartition("node", "first", "second").sortWithinPartitions("node", "first", "second")
+        found.append(near.repartition("node", "first", "second")
+                     .sortWithinPartitions("node", "first", "second", "set")
                      .mapInArrow(lambda batches: _ties(batches, least), "set binary, tie binary"))
         crowded = members.where(F.col("n") > CROWD).select("set").distinct()
         if last or crowded.isEmpty():
