@@ -4,6 +4,10 @@ Bad documents go, one document of each group of near copies stays, documents
 with benchmark passages go, sources are mixed to their target weights, and
 what is left is cut into shards.  Each stage is stored before the next one
 reads it.
+
+Null and empty texts fail the quality rules, so later stages only see texts
+with words.  Repeated rows are copies of each other, and one stays.  Tables
+may be empty, and further columns of the documents are kept.
 """
 
 from __future__ import annotations
@@ -36,8 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with ``in_shard`` and ``in_slot``, every shard with the mixture of the whole."""
-    placed = sharding.interleave(docs, SHARDS)
+    """The documents with ``in_shard`` and ``in_slot``, every shard with the mixture
+    of the whole; columns that had these names are replaced."""
+    placed = sharding.interleave(docs.drop("in_shard", "in_slot"), SHARDS)
     return placed.select("row.*", placed.shard.alias("in_shard"), placed.slot.alias("in_slot"))
 
 
