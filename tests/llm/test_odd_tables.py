@@ -85,6 +85,17 @@ def test_pipeline_runs_on_tables_without_rows(spark, scratch, odd, labels, bench
     assert corpus_pipeline.run(spark, scratch).isEmpty()
 
 
+def test_pipeline_runs_on_odd_rows(spark, scratch, odd, labels, benchmark):
+    again = odd.withColumns({"in_shard": F.lit("old"), "in_slot": F.lit("old")})
+    for name, table in (("documents", again), ("labels", labels), ("benchmark", benchmark)):
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    placed = corpus_pipeline.run(spark, scratch)
+    assert sorted(placed.columns) == sorted(again.columns)
+    # All texts with enough words are near copies of each other.
+    assert placed.select(*odd.columns).distinct().count() == 1
+    assert {r.in_slot for r in placed.collect()} <= set(range(odd.count()))
+
+
 def test_pipeline_takes_each_decision(spark, tiny_dir):
     documents = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     placed = corpus_pipeline.run(spark, tiny_dir)
