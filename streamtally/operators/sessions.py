@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.time import HOUR_US, epoch_micros
+from streamtally.operators.prefix import blocked_running
 
 
 def gap_sessions(events: DataFrame, keys: list[str], ts: str, gap_us: int,
@@ -51,3 +52,23 @@ def gap_sessions(events: DataFrame, keys: list[str], ts: str, gap_us: int,
             .agg(F.min("_s._start").alias("session_start"), F.max("_s._end").alias("session_end"),
                  F.sum("_s._n").alias("events"))
             .drop("_id", "_alone"))
+
+
+def session_numbers(events: DataFrame, key: str, ts: str, gap_us: int) -> DataFrame:
+    """Number the gap session that each time of a key belongs to.
+
+    Returns one row per ``key`` and ``ts`` with a unique ``session`` number;
+    join it to the events to name theirs.  Only distinct times are put in
+    order, hour by hour, so a burst of events at one time costs one row.
+    Rows without a key are left out.  The numbers are checkpointed: a lost
+    executor does not deal them anew.
+    """
+    hour = F.floor(epoch_micros(ts) / F.lit(HOUR_US))
+    times = events.where(F.col(key).isNotNull()).select(key, ts).distinct()
+    after = blocked_running(times, [key], hour, [ts], ts, "_before", how="max", inclusive=False)
+    opens = F.coalesce(epoch_micros(ts) - epoch_micros("_before") > F.lit(gap_us), F.lit(True))
+    numbered = after.select(key, ts, F.monotonically_increasing_id().alias("_number"), opens.alias("_opens")).checkpoint()
+    # The latest opening at or before a time is the start of its session.
+    openings = numbered.withColumn("_opening", F.when(F.col("_opens"), F.struct(ts, "_number")))
+    return (blocked_running(openings, [key], hour, [ts], "_opening", "_latest", how="max")
+            .select(key, ts, F.col("_latest._number").alias("session")))

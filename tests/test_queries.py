@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_root, duck_views
-from streamtally.plans import feeds, jobs, logins, store, topics, words
-from streamtally.plans import feeds_sql, jobs_sql, logins_sql, store_sql, topics_sql, words_sql
+from streamtally.plans import attacks, feeds, jobs, logins, search, store, topics, words
+from streamtally.plans import (
+    attacks_sql, feeds_sql, jobs_sql, logins_sql, search_sql, store_sql, topics_sql, words_sql,
+)
 
 QUERIES = [
     ("windowed_word_count", words.windowed_word_count, words_sql.WINDOWED_WORD_COUNT_SQL),
@@ -73,6 +75,9 @@ QUERIES = [
     ("top_words_per_window", store.top_words_per_window, store_sql.TOP_WORDS_PER_WINDOW_SQL),
     ("hourly_word_rollup", store.hourly_word_rollup, store_sql.HOURLY_WORD_ROLLUP_SQL),
     ("trending_words", words.trending_words, words_sql.TRENDING_WORDS_SQL),
+    ("login_incidents", attacks.login_incidents, attacks_sql.LOGIN_INCIDENTS_SQL),
+    ("lockout_policy_replay", attacks.lockout_policy_replay, attacks_sql.LOCKOUT_POLICY_REPLAY_SQL),
+    ("text_search_index_job", search.text_search_index_job, search_sql.TEXT_SEARCH_INDEX_SQL),
 ]
 
 # The small scale factor and the copy of the tables with nulls, repeated rows
