@@ -286,22 +286,25 @@ def success_after_failures(spark: SparkSession, tables_dir: str, threshold: int
     """Successful logins preceded by at least ``threshold`` failed logins of the
     same user within ``span_us`` before it.
 
-    Rows are clustered by (user, span-sized time bucket); each failure is
-    also copied into the next bucket, so every success finds all failures of
-    its look-back span in its own cluster.  A range frame then counts them,
-    and a busy user is spread over many buckets instead of one task.
+    Failures are first added up per user and moment, so an attack is one row
+    each moment, however many logins fail.  Rows are then clustered by (user,
+    span-sized time bucket); failures are also copied into the next bucket, so
+    every success finds all failures of its look-back span in its own cluster.
+    A range frame adds them up.
     """
     logs = parsed_logs(spark, tables_dir, where=F.col("action").isin(FAILED, SUCCEEDED))
-    timed = logs.withColumns({"_us": epoch_micros("event_time"),
-                              "_fail": (F.col("action") == F.lit(FAILED)).cast("int")})
+    # Failures lose their position and address here, so they fall into one group.
+    success = [F.when(F.col("action") == F.lit(SUCCEEDED), F.col(c)).alias(c) for c in ("partition", "offset", "ip_address")]
+    moments = (logs.groupBy("user_id", "event_time", *success)
+               .agg(F.count_if(F.col("action") == F.lit(FAILED)).alias("_fails"))
+               .withColumn("_us", epoch_micros("event_time")))
     bucket = F.floor(F.col("_us") / F.lit(span_us))
-    both = timed.withColumn("_b", F.explode(F.sequence(bucket, bucket + F.col("_fail"))))
+    both = moments.withColumn("_b", F.explode(F.sequence(bucket, bucket + (F.col("_fails") > 0).cast("int"))))
     w = Window.partitionBy("user_id", "_b").orderBy("_us").rangeBetween(-span_us, -1)
-    counted = both.withColumn("prior_failures", F.sum("_fail").over(w))
-    return (counted.where((F.col("_fail") == 0)
+    counted = both.withColumn("prior_failures", F.sum("_fails").over(w))
+    return (counted.where((F.col("_fails") == 0)
                           & (F.coalesce("prior_failures", F.lit(0)) >= threshold))
-            .select("partition", "offset", "user_id", "event_time", "ip_address",
-                    F.col("prior_failures").cast("long").alias("prior_failures")))
+            .select("partition", "offset", "user_id", "event_time", "ip_address", "prior_failures"))
 
 
 def failure_sessions(spark: SparkSession, tables_dir: str, gap_us: int = 60 * SECOND_US) -> DataFrame:
