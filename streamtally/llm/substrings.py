@@ -35,8 +35,10 @@ COPIES = 3.3
 # a bucket.  Occurrences are estimated from one in SAMPLED positions.
 OFTEN = 1 << 15
 SAMPLED = 512
+# Most common strings that tasks know of, the most frequent ones.
+KNOWN_COMMON = 1 << 17
 
-PIECE = np.dtype([("doc", "<i8"), ("text", "<i4"), ("start", "<i4"), ("size", "<i4")])
+PIECE = np.dtype([("doc", "<i8"), ("text", "<i8"), ("start", "<i4"), ("size", "<i4")])
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -235,7 +237,8 @@ def _settle_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _common_strings(rows: DataFrame) -> np.ndarray:
     """Sorted hashes of the strings of :data:`ANCHOR` bytes that occur more
-    than about :data:`OFTEN` times; they only steer what goes to which bucket."""
+    than about :data:`OFTEN` times, at most :data:`KNOWN_COMMON`; they only
+    steer what goes to which bucket."""
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8)
@@ -248,7 +251,8 @@ def _common_strings(rows: DataFrame) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], names=["string"])
 
     counts = rows.select("bytes").mapInArrow(sample, "string long").groupBy("string").count()
-    found = counts.where(F.col("count") > OFTEN // SAMPLED).select("string").collect()
+    found = (counts.where(F.col("count") > OFTEN // SAMPLED)
+             .orderBy(F.desc("count"), "string").limit(KNOWN_COMMON).select("string").collect())
     return np.sort(np.array([r.string for r in found], np.int64).view(np.uint64))
 
 
@@ -267,14 +271,14 @@ def repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     common = documents.sparkSession.sparkContext.broadcast(_common_strings(rows))
     pieces = rows.mapInArrow(lambda batches: _deal(batches, buckets, common.value),
                              "bucket long, heads binary, pieces binary")
-    spans = pieces.groupBy("bucket").applyInArrow(_settle_bucket, "doc long, text_hash int, start long, end long")
+    spans = pieces.groupBy("bucket").applyInArrow(_settle_bucket, "doc long, text_hash long, start long, end long")
     return spans.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def keyed(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``doc, text_hash, bytes``: the id (null: the smallest number) and the UTF-8 text (null: empty)."""
     return documents.select(F.coalesce(doc_id, F.lit(-(1 << 63))).alias("doc"),
-                            F.hash(text).alias("text_hash"),
+                            F.xxhash64(text).alias("text_hash"),
                             F.coalesce(F.encode(text, "UTF-8"), F.lit(b"")).alias("bytes"))
 
 

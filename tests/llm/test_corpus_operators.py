@@ -86,6 +86,24 @@ def test_repeated_strings_match_brute_force(documents, rows):
     assert got.pop(None) == b"" and got == without_repeats(rows)
 
 
+def test_texts_of_one_id_are_told_apart(spark):
+    # Two texts that a 32-bit hash takes for one.
+    texts = spark.range(400_000).select(F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    pair = (texts.groupBy(F.hash("text")).agg(F.min("text").alias("a"), F.max("text").alias("b"))
+            .where("a != b").orderBy("a").first())
+    rows = spark.createDataFrame([(1, pair.a), (1, pair.b), (2, pair.a + pair.b)], "doc_id long, text string")
+    got = sorted((r.doc_id, bytes(r.kept).decode()) for r in substrings.remove_repeats(rows).collect())
+    assert got == [(1, pair.a), (1, pair.b), (2, "")]
+
+
+def test_common_strings_are_few(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "OFTEN", 2)
+    monkeypatch.setattr(substrings, "SAMPLED", 1)
+    monkeypatch.setattr(substrings, "KNOWN_COMMON", 7)
+    documents = spark.createDataFrame([(i, "a line that all documents share " * 9) for i in range(50)], "doc_id long, text string")
+    assert len(substrings._common_strings(substrings.keyed(documents, "doc_id", "text"))) == 7
+
+
 def test_many_copies_are_settled_in_little_memory(spark, monkeypatch):
     rnd = random.Random(9)
     passage, line = words_of(rnd, 40), words_of(rnd, 8)
