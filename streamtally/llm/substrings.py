@@ -256,16 +256,17 @@ def _common_strings(rows: DataFrame) -> np.ndarray:
     return np.sort(np.array([r.string for r in found], np.int64).view(np.uint64))
 
 
-def repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_spans(documents: DataFrame) -> DataFrame:
     """Where strings of :data:`LENGTH` bytes start that also start earlier.
 
-    Returns ``doc, text_hash, spans`` for documents that have any: spans are
+    ``documents`` comes from :func:`keyed`.  Returns ``doc, text_hash, spans``
+    for documents that have any: spans are
     structs ``start, end`` in bytes, end exclusive, which may overlap.
     Earlier is in a document with a smaller id or earlier in the same one.
     Documents with the same id and different texts are ordered by a hash of
     the text; repeated rows are one document.  A null id is the smallest.
     """
-    rows = keyed(documents, doc_id, text).where(F.length("bytes") >= LENGTH)
+    rows = documents.where(F.length("bytes") >= LENGTH)
     total = rows.agg(F.sum(F.length("bytes"))).first()[0] or 0
     buckets = int(total * COPIES // BUCKET_BYTES) + 1
     common = documents.sparkSession.sparkContext.broadcast(_common_strings(rows))
@@ -276,10 +277,16 @@ def repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
 
 def keyed(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc, text_hash, bytes``: the id (null: the smallest number) and the UTF-8 text (null: empty)."""
-    return documents.select(F.coalesce(doc_id, F.lit(-(1 << 63))).alias("doc"),
+    """``doc, text_hash, bytes``: the id (null: the smallest number) and the UTF-8 text (null: empty).
+
+    The hash tells texts of one id apart.  It is 0 where no id has two texts,
+    so it takes no room in what is shuffled.
+    """
+    rows = documents.select(F.coalesce(doc_id, F.lit(-(1 << 63))).alias("doc"),
                             F.xxhash64(text).alias("text_hash"),
                             F.coalesce(F.encode(text, "UTF-8"), F.lit(b"")).alias("bytes"))
+    ids = rows.groupBy("doc").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"))
+    return rows.withColumn("text_hash", F.lit(0).cast("long")) if ids.where("a != b").isEmpty() else rows
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,7 +317,7 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     character) and ``removed`` (merged spans, see :func:`repeated_spans`).
     Null texts are empty; texts shorter than :data:`LENGTH` stay whole.
     """
-    spans = repeated_spans(documents, doc_id, text)
-    cut = (keyed(documents, doc_id, text).join(spans, ["doc", "text_hash"], "left").select("doc", "bytes", "spans")
+    rows = keyed(documents, doc_id, text)
+    cut = (rows.join(repeated_spans(rows), ["doc", "text_hash"], "left").select("doc", "bytes", "spans")
            .mapInArrow(_cut, "doc long, kept binary, removed array<struct<start:long,end:long>>"))
     return cut.select(F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias("doc_id"), "kept", "removed")
