@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -277,6 +277,26 @@ def _new_counts(key: tuple, batches: Iterator[pd.DataFrame],
                         "first": [before + 1], "last": [before + m]})
 
 
+def _running_counts(tallies: DataFrame) -> DataFrame:
+    """The range p+1..p+m of new counts for every key and window with m new failures.
+
+    Spark's own aggregation keeps the tallies of a key and window with the time
+    of their micro-batch, which is the same for all rows of one and for its
+    replay.  It tells the new failures from the p earlier ones, so no
+    Python function has to be called for each key and window.
+    """
+    now = F.current_timestamp()
+    kept = (tallies.select("key", "time_window", F.struct(now.alias("at"), "n").alias("tally"))
+            .groupBy("key", "time_window").agg(F.collect_list("tally").alias("kept")))
+
+    def total(found: Column) -> Column:
+        return F.aggregate(found, F.lit(0).cast("long"), lambda so_far, tally: so_far + tally.n)
+
+    return kept.select("key", "time_window",
+                       (total(F.filter("kept", lambda tally: tally.at != now)) + F.lit(1)).alias("first"),
+                       total(F.col("kept")).alias("last"))
+
+
 def _expiring_counts(window_ms: int):
     """:func:`_new_counts` whose state ends with its window: once the
     event-time watermark passes the window's end, no record of the window
@@ -318,11 +338,11 @@ def failure_updates(logs: DataFrame, needle: str = "login failed", delimiter: st
     if late_after:
         if tally:
             tallies = tallies.withWatermark("timestamp", late_after)
-        fn, timeout = _expiring_counts(window_ms), GroupStateTimeout.EventTimeTimeout
+        new = tallies.groupBy("key", "time_window").applyInPandasWithState(
+            _expiring_counts(window_ms), NEW_COUNTS_SCHEMA, COUNT_STATE_SCHEMA, "update",
+            GroupStateTimeout.EventTimeTimeout)
     else:
-        fn, timeout = _new_counts, GroupStateTimeout.NoTimeout
-    new = tallies.groupBy("key", "time_window").applyInPandasWithState(
-        fn, NEW_COUNTS_SCHEMA, COUNT_STATE_SCHEMA, "update", timeout)
+        new = _running_counts(tallies)
     ups = new.select("key", "time_window", F.explode(F.sequence("first", "last")).alias("count"))
     return ups.withColumn("route", route("count", alert_above, email_above))
 

@@ -323,3 +323,24 @@ def test_closed_windows_leave_the_state(spark, scratch):
     assert len(latest(read_update_log(spark, f"{scratch}/updates"))) == 3
     (counts,) = q.lastProgress["stateOperators"]
     assert counts["numRowsTotal"] == 1
+
+
+def test_running_failure_counts_call_no_function_per_key(spark, scratch):
+    src = f"{scratch}/src"
+    # Made-up failures: ann's go on in the second micro-batch and after a restart.
+    ann, bob = FAILURES.format(u="ann"), FAILURES.format(u="bob")
+    write_batch(src, "b0", [(0, 0, ann, 1.0), (0, 1, ann, 2.0), (0, 2, bob, 3.0)], "loglines", 0)
+    write_batch(src, "b1", [(0, 3, ann, 4.0), (0, 4, ann, 5.0), (0, 5, ann, 15.0)], "loglines", 1)
+    for late in ([], [(0, 6, ann, 6.0), (0, 7, bob, 7.0)]):
+        if late:
+            write_batch(src, "b2", late, "loglines", 2)
+        q = jobs.start_failed_logins(stream_topic_dump(spark, src, max_files_per_trigger=1),
+                                     f"{scratch}/out", f"{scratch}/ck", trigger=ONCE)
+        run_once(q)
+        assert {op["operatorName"] for p in q.recentProgress for op in p["stateOperators"]} == {"dedupe", "stateStoreSave"}
+    base = int(T0.timestamp() * 1000)
+    ups = Counter((r.key, r.time_window - base, r["count"], r.batch_id) for r in
+                  spark.read.parquet(f"{scratch}/out/updates").collect())
+    assert ups == Counter([("user_id: ann ", 0, 1, 0), ("user_id: ann ", 0, 2, 0), ("user_id: bob ", 0, 1, 0),
+                           ("user_id: ann ", 0, 3, 1), ("user_id: ann ", 0, 4, 1), ("user_id: ann ", 10_000, 1, 1),
+                           ("user_id: ann ", 0, 5, 2), ("user_id: bob ", 0, 2, 2)])
