@@ -45,8 +45,8 @@ def _trigger(writer, trigger: dict | None):
 
 
 def stream_records(records: DataFrame, topic: str | None = None, dedupe: bool = True,
-                   late_after: str | None = None) -> DataFrame:
-    """Records of one topic with tombstones dropped and values decoded.
+                   late_after: str | None = None, containing: str | None = None) -> DataFrame:
+    """Records of one topic with tombstones dropped and values decoded as ``text``.
 
     ``dedupe`` drops records repeated by their :data:`STREAM_KEYS`, which a file
     dump can hold.  Without ``late_after`` the seen positions stay in state
@@ -54,10 +54,16 @@ def stream_records(records: DataFrame, topic: str | None = None, dedupe: bool =
     lets Spark forget positions older than the watermark (copies share
     their timestamp, so a copy is never behind its original).  A Kafka
     source delivers each offset once, so jobs on Kafka turn ``dedupe`` off.
+
+    With ``containing`` only records with that text are kept.  Copies are alike,
+    so the others are dropped first and their positions need no state.
     """
     if topic:
         records = records.where(F.col("topic") == F.lit(topic))
-    records = decoded_values(records)
+    # Spark carries every column to where copies are dropped, and nothing reads these two.
+    records = decoded_values(records).drop("key", "value")
+    if containing:
+        records = records.where(F.col("text").contains(containing))
     if late_after:
         records = records.withWatermark("timestamp", late_after)
     if dedupe:
@@ -377,9 +383,10 @@ def start_failed_logins(logs: DataFrame, out_dir: str, checkpoint: str, topic_pr
     """
     if processing_time:
         logs = logs.withColumn("timestamp", F.current_timestamp())
-    # Forgetting the positions of old records takes the watermark before the failures are added up.
+    # Forgetting the positions of old records takes the watermark before the failures are added up,
+    # and that watermark follows all records, not only failures.
     recs = stream_records(logs, f"{topic_prefix}loglines" if topic_prefix else None, dedupe,
-                          late_after if dedupe else None)
+                          late_after if dedupe else None, None if late_after else needle)
     ups = failure_updates(recs, needle, "|", window_ms, alert_above, email_above, late_after,
                           tally=not (dedupe and late_after))
     writer = (ups.writeStream.outputMode("update")

@@ -344,3 +344,13 @@ def test_running_failure_counts_call_no_function_per_key(spark, scratch):
     assert ups == Counter([("user_id: ann ", 0, 1, 0), ("user_id: ann ", 0, 2, 0), ("user_id: bob ", 0, 1, 0),
                            ("user_id: ann ", 0, 3, 1), ("user_id: ann ", 0, 4, 1), ("user_id: ann ", 10_000, 1, 1),
                            ("user_id: ann ", 0, 5, 2), ("user_id: bob ", 0, 2, 2)])
+
+
+def test_only_failures_are_remembered_to_drop_copies(spark, scratch):
+    src, ann = f"{scratch}/src", FAILURES.format(u="ann")
+    write_batch(src, "b0", [(0, 0, ann, 1.0), (0, 0, ann, 1.0), (0, 1, "login ok", 2.0), (0, 2, "login ok", 3.0)], "loglines", 0)
+    q = jobs.start_failed_logins(stream_topic_dump(spark, src), f"{scratch}/out", f"{scratch}/ck", trigger=ONCE)
+    run_once(q)
+    (seen,) = [op for op in q.lastProgress["stateOperators"] if op["operatorName"] == "dedupe"]
+    assert seen["numRowsTotal"] == 1
+    assert [r["count"] for r in read_outbox(spark, f"{scratch}/out", "updates").collect()] == [1]
