@@ -9,12 +9,15 @@ from streamtally.functions.text import strip_blanks, tokens
 from streamtally.functions.time import DAY_US, HOUR_US, SECOND_US, bucket_start_ts, epoch_micros, floor_to
 from streamtally.operators.counting import WINDOW_US, running_totals, window_count, with_time_window
 from streamtally.operators.prefix import with_stream_time
-from streamtally.operators.records import RECORD_KEYS, distinct_records
+from streamtally.operators.records import RECORD_KEYS, distinct_records, topic_text
 from streamtally.plans.common import text_records, text_tokens, topic_values, word_records
 from streamtally.sources.tables import read_table
 
 # 2024-01-01 00:00:00 UTC, the time origin of documents turned into lines.
 DOCUMENT_EPOCH_US = 1_704_067_200 * SECOND_US
+# Lines whose word pairs one task counts before they are shuffled.  A line has many
+# pairs that occur once, so memory follows the lines.
+PAIRED_LINES = 100_000
 
 
 def windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +64,13 @@ def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def windowed_bigram_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Adjacent word pairs within lines per 10-second window."""
-    recs = text_records(spark, tables_dir, "textlines").select("timestamp", tokens("text").alias("t"))
+    """Adjacent word pairs within lines per 10-second window.
+
+    Lines are dealt by position to as many tasks as :data:`PAIRED_LINES` asks for.
+    """
+    lines = read_table(spark, tables_dir, "textlines")
+    tasks = max(spark.sparkContext.defaultParallelism, 1 + lines.count() // PAIRED_LINES)
+    recs = topic_text(lines.repartition(tasks, "partition", "offset")).select("timestamp", tokens("text").alias("t"))
     pairs = F.expr("transform(sequence(0, size(t) - 2), i -> named_struct('first', t[i], 'second', t[i + 1]))")
     bigrams = (recs.where(F.size("t") >= 2)
                .select("timestamp", F.explode(pairs).alias("p"))

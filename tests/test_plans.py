@@ -95,3 +95,10 @@ def test_word_count_has_one_exchange_per_step(spark, small_dir):
     # Removing copies, the count itself and the newest-first order: one each.
     assert len(exchanges) == 3
     assert "hashpartitioning(time_window" in plan and "rangepartitioning(time_window" in plan
+
+
+def test_tasks_that_pair_words_follow_the_lines(spark, tiny_dir, monkeypatch):
+    lines = spark.read.parquet(f"{tiny_dir}/textlines.parquet").count()
+    monkeypatch.setattr(words, "PAIRED_LINES", 20)
+    tree = plan_of(words.windowed_bigram_count(spark, tiny_dir))
+    assert lines > 200 and f", {1 + lines // 20})" in tree
