@@ -26,8 +26,7 @@ UPDATE_SCHEMA = "time_window long, word string, count long, batch_id long"
 
 def append_updates(batch: DataFrame, batch_id: int, updates_dir: str) -> None:
     """Append one micro-batch of ``time_window, word, count`` updates to the log."""
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("append").partitionBy("batch_id").parquet(updates_dir))
+    batch.write.mode("append").parquet(f"{updates_dir}/batch_id={batch_id}")
 
 
 def read_update_log(spark: SparkSession, updates_dir: str) -> DataFrame:
