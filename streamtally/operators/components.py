@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 BROADCAST_NODES = 200_000
 
 
+def few_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` in one task per core if they are few: a round over a small graph
+    would otherwise be spent on starting tasks and on their files."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism) if n_rows <= BROADCAST_NODES else rows
+
+
 def _with_smallest(rows: DataFrame, group: str, member: str, n_rows: int) -> DataFrame:
     """Add the smallest ``member`` of each row's ``group`` as ``m``."""
-    smallest = rows.groupBy(group).agg(F.min(member).alias("m"))
+    smallest = few_tasks(rows.groupBy(group).agg(F.min(member).alias("m")), n_rows)
     return rows.join(F.broadcast(smallest) if n_rows <= BROADCAST_NODES else smallest, group)
 
 
@@ -25,15 +31,15 @@ def _towards_smallest(edges: DataFrame, n_edges: int) -> DataFrame:
 
 def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return (_towards_smallest(both, 2 * n_edges).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .distinct())
+    found = _towards_smallest(both, 2 * n_edges).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return few_tasks(found.distinct(), 2 * n_edges)
 
 
 def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     # Every edge of a large star already leads from a node to a smaller one.
     found = _towards_smallest(edges, n_edges)
-    return (found.select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .unionByName(found.select("u", F.col("m").alias("v"))).where("u > v").distinct())
+    return few_tasks(found.select(F.col("v").alias("u"), F.col("m").alias("v"))
+                      .unionByName(found.select("u", F.col("m").alias("v"))).where("u > v").distinct(), n_edges)
 
 
 def linked_groups(edges: DataFrame, node: str, via: str) -> DataFrame:
@@ -50,8 +56,10 @@ def linked_groups(edges: DataFrame, node: str, via: str) -> DataFrame:
     """
     pairs = edges.select(F.col(node).alias("n"), F.col(via).alias("w")).where(
         F.col("n").isNotNull() & F.col("w").isNotNull()).distinct().checkpoint()
-    links = (_with_smallest(pairs, "w", "n", pairs.count()).where("n > m")
-             .select(F.col("n").alias("u"), F.col("m").alias("v")).distinct().checkpoint())
+    n_pairs = pairs.count()
+    pairs = few_tasks(pairs, n_pairs)
+    links = few_tasks(_with_smallest(pairs, "w", "n", n_pairs).where("n > m")
+                       .select(F.col("n").alias("u"), F.col("m").alias("v")).distinct(), n_pairs).checkpoint()
     seen = None
     while True:
         # Equal sets of edges have equal counts and sums of hashes.
@@ -61,5 +69,5 @@ def linked_groups(edges: DataFrame, node: str, via: str) -> DataFrame:
         seen = state
         # A large star has no more edges than the graph it was made from, twice counted.
         links = _small_star(_large_star(links, state[0]), 2 * state[0]).checkpoint()
-    return (pairs.select("n").distinct().join(links.withColumnRenamed("u", "n"), "n", "left")
-            .select(F.col("n").alias(node), F.coalesce("v", "n").alias("label")))
+    found = pairs.select("n").distinct().join(links.withColumnRenamed("u", "n"), "n", "left")
+    return few_tasks(found.select(F.col("n").alias(node), F.coalesce("v", "n").alias("label")), n_pairs)

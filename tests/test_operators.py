@@ -138,6 +138,20 @@ def test_linked_groups_follow_a_long_chain(spark):
     assert {r.label for r in linked_groups(df, "user", "ip").collect()} == {"u000"}
 
 
+def test_groups_of_a_small_graph_come_in_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        groups = linked_groups(spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "user long, ip long"), "user", "ip")
+        assert groups.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert {tuple(r) for r in groups.collect()} == {(1, 1), (2, 1), (3, 3)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_upsert_counts_keeps_ids(spark):
     stored = spark.createDataFrame([(4, 0, "a", 5), (7, 0, None, 3)],
                                    "id long, time_window long, word string, count long")
