@@ -4,9 +4,9 @@ A document is the set of its five-word shingles.  Documents with equal sets
 are one class from the start.  Every class has a MinHash signature, cut into
 trees.  In each tree the signatures form a trie, and classes that share a node
 there may be similar.  How deep a class looks for others depends on the crowd:
-it starts at the shortest prefix and goes one hash deeper wherever a node has
-too many members.  Longer prefixes match less often, so they are looked up in
-more trees, as many as the wanted recall takes.
+it starts at the shortest prefix and takes the longest if one of its nodes has too
+many members.  Long prefixes match less often, so they are looked up in more
+trees, as many as the wanted recall takes.
 
 Classes that share a node are tied if their whole signatures agree well enough.
 What hangs together by ties is then compared exactly, in blocks of bounded
@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from streamtally.llm.common import annotate, lower_words, stored
+from streamtally.llm.common import annotate, lower_words, small_side, stored
 from streamtally.llm.hashing import prefix_sums, range_hashes
-from streamtally.operators.components import linked_groups
+from streamtally.operators.components import few_tasks, linked_groups
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -103,8 +103,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
 
 
 def _ties(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Tie every class to one before it in its run whose signature agrees with
-    its own in a share of at least ``least``, directly or through others."""
+    """Tie every class to the first one of its run that it hangs together with by
+    signatures that agree in a share of at least ``least``."""
     sets, ties = [], []
 
     def found() -> pa.RecordBatch:
@@ -115,12 +115,12 @@ def _ties(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Record
         open_ = np.arange(len(run))
         while len(open_) > 1:
             # Everything that hangs together with the first open class.
-            edge, open_ = open_[:1], open_[1:]
+            first, edge, open_ = run[open_[0]][1], open_[:1], open_[1:]
             while len(edge) and len(open_):
                 at, edge = edge[0], edge[1:]
                 near = (values[open_] == values[at]).mean(axis=1) >= least
                 sets += [run[i][1] for i in open_[near]]
-                ties += [run[at][1]] * int(near.sum())
+                ties += [first] * int(near.sum())
                 edge, open_ = np.concatenate([edge, open_[near]]), open_[~near]
         if len(sets) > 10_000:
             yield found()
@@ -132,30 +132,33 @@ def tied_classes(classes: DataFrame, similarity: float = SIMILARITY, recall: flo
     """Pairs ``set, tie`` that join all classes which may be similar; ``classes`` has ``set, signature``."""
     least = similarity - DEVIATIONS * math.sqrt(
         similarity * (1 - similarity) / (LONGEST_PREFIX * trees_needed(LONGEST_PREFIX, similarity, recall)))
-    looking, found = classes.select("set", "signature"), []
-    for length in range(SHORTEST_PREFIX, LONGEST_PREFIX + 1):
+    signatures = classes.select("set", "signature")
+    looking, most, found = signatures, math.inf, []
+    for length in (SHORTEST_PREFIX, LONGEST_PREFIX):
         trees = F.sequence(F.lit(0), F.lit(trees_needed(length, similarity, recall) - 1))
         node = lambda tree: F.xxhash64(tree, F.substr("signature", tree * (2 * LONGEST_PREFIX) + 1, F.lit(2 * length)))
         inside = looking.select("set", F.explode(F.transform(trees, node)).alias("node"))
         sizes = inside.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        members = stored(inside.join(sizes, "node"), "forest-nodes")
-        # At the longest prefix a crowd is compared in pairs of parts.
-        last = length == LONGEST_PREFIX
-        parts = F.ceil(F.col("n") / CROWD) if last else F.lit(1).cast("long")
-        near = (members.where(F.lit(last) | (F.col("n") <= CROWD)).withColumn("parts", parts)
-                .withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
-                .select("set", "node", "part", F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
-                .join(classes.select("set", "signature"), "set")
-                .select("node", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"),
-                        "part", "set", "signature"))
-        found.append(near.repartition("node", "first", "second")
-                     .sortWithinPartitions("node", "first", "second", "set")
-                     .mapInArrow(lambda batches: _ties(batches, least), "set binary, tie binary"))
+        members = stored(few_tasks(inside.join(sizes, "node"), most), "forest-nodes")
+        if length == LONGEST_PREFIX:
+            # Here a crowd is compared in pairs of parts.
+            found.append(members.withColumn("parts", F.ceil(F.col("n") / CROWD)))
+            break
+        found.append(members.where(F.col("n") <= CROWD).withColumn("parts", F.lit(1).cast("long")))
         crowded = members.where(F.col("n") > CROWD).select("set").distinct()
-        if last or crowded.isEmpty():
+        n_crowded = crowded.count()
+        if not n_crowded:
             break
-        looking = stored(classes.select("set", "signature").join(crowded, "set", "left_semi"), "crowded-classes")
-    return reduce(DataFrame.unionByName, found).distinct()
+        looking = stored(signatures.join(small_side(crowded, n_crowded), "set", "left_semi"), "crowded-classes")
+        most = n_crowded * trees_needed(LONGEST_PREFIX, similarity, recall)
+    near = (reduce(DataFrame.unionByName, found)
+            .withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
+            .select("set", "node", "part", F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
+            .join(signatures, "set")
+            .select("node", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"),
+                    "part", "set", "signature"))
+    return (near.repartition("node", "first", "second").sortWithinPartitions("node", "first", "second", "set")
+            .mapInArrow(lambda batches: _ties(batches, least), "set binary, tie binary"))
 
 
 def _links(left: list[np.ndarray], right: list[np.ndarray] | None, similarity: float) -> np.ndarray:
@@ -192,7 +195,7 @@ def _compare(group: pa.Table, similarity: float) -> pa.Table:
     members = {}
     for row in group.to_pylist():
         members.setdefault(row["set"], row)
-    rows = sorted(members.values(), key=lambda r: r["part"])
+    rows = sorted(members.values(), key=lambda r: (r["part"], r["set"]))
     a = sum(r["part"] == r["first"] for r in rows)
     inside = rows[0]["first"] == rows[0]["second"]
     sets = [shingles(r["text"]) for r in rows]
@@ -219,7 +222,7 @@ def _compare(group: pa.Table, similarity: float) -> pa.Table:
 
 def _groups(ties: DataFrame) -> DataFrame:
     """``set, label`` of everything that hangs together by ``set, tie``."""
-    return linked_groups(ties.unionByName(ties.select(F.col("tie").alias("set"), "tie")), "set", "tie")
+    return linked_groups(ties.select(F.explode(F.array("set", "tie")).alias("set"), "tie"), "set", "tie")
 
 
 def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -245,8 +248,7 @@ def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     classes = stored(worded.groupBy("set").agg(
         F.min(F.struct("doc_id", "text_hash", "size")).alias("first"), F.count("*").alias("copies"),
         F.first("signature").alias("signature")), "classes")
-    ties = tied_classes(classes, similarity)
-    hanging = stored(_groups(ties), "candidates")
+    hanging = stored(_groups(tied_classes(classes, similarity)), "candidates")
 
     # Each pair of a candidate group's blocks is one task's work.
     members = hanging.join(classes.drop("signature"), "set").select("set", "label", "copies", "first.*")

@@ -191,6 +191,26 @@ def test_crowded_nodes_are_left_for_longer_prefixes(spark, monkeypatch):
         assert [{i for i, label in groups_found.items() if label == g * 20} for g in range(3)] == want
 
 
+def test_crowded_classes_are_looked_up_once_more(spark, monkeypatch):
+    rnd = random.Random(14)
+    words = words_of(rnd, 120).split()
+    classes = classes_of(spark, [" ".join([*words[:i], "x", *words[i + 1:]]) for i in range(0, 60, 6)])
+    written, stored = [], near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, name: written.append(name) or stored(df, name))
+    monkeypatch.setattr(near_duplicates, "CROWD", 2)
+    assert not near_duplicates.tied_classes(classes).isEmpty()
+    assert written == ["forest-nodes", "crowded-classes", "forest-nodes"]
+
+
+def test_a_chain_of_classes_is_tied_to_its_first():
+    signatures = [np.array(s, np.uint16).tobytes() for s in ([1, 1, 1, 1], [1, 1, 2, 2], [3, 3, 2, 2], [4, 4, 4, 4])]
+    run = pa.RecordBatch.from_arrays(
+        [pa.array([0] * 4), pa.array([0] * 4), pa.array([b"a", b"b", b"c", b"d"]), pa.array(signatures)],
+        names=["node", "part", "set", "signature"])
+    ties = [r for batch in near_duplicates._ties(iter([run]), 0.5) for r in batch.to_pylist()]
+    assert ties == [{"set": b"b", "tie": b"a"}, {"set": b"c", "tie": b"a"}]
+
+
 def test_links_of_a_table_match_counting_shared_shingles(spark, small_dir):
     documents = spark.read.parquet(f"{small_dir}/documents.parquet")
     got = {r.doc_id: r.n_links for r in near_duplicates.link_documents(documents).collect()}
