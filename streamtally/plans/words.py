Bring lines together by window before counting words in document_word_count

Symptom: Tasks that read documents kept a count for nearly every word they met, so their memory grew with the size of a split and large splits spilled to disk.
Evidence: On 0.51 GB of documents a reading task held up to 319 MB and passed on 71.7 million counts, of which the shuffle merged almost none (71.6 million are the result).
Fix: The lines of a window are shuffled before they are split into words, and words are counted only behind that shuffle, in as many tasks as the size of the table asks for.
Effect: at 1 GB of input CPU 1146 -> 828 s, shuffle 2.10 -> 1.16 GB, spill 1.75 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 78 -> 8 s, peak JVM execution memory of a task 839 -> 201 MB; at 6 GB of input CPU 5792 -> 3878 s, shuffle 12.72 -> 7.10 GB, spill 10.63 -> 0.00 GB, read 5.89 -> 5.89 GB, longest task 110 -> 10 s, peak JVM execution memory of a task 839 -> 252 MB; with hot keys, at 1 GB of input CPU 327 -> 334 s, shuffle 0.46 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 336 -> 80 MB.

@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import strip_blanks, tokens
-from streamtally.functions.time import DAY_US, HOUR_US, SECOND_US, bucket_start_ts, epoch_micros, floor_to
+from streamtally.functions.time import (
+    DAY_US, HOUR_US, SECOND_US, bucket_start_ms, bucket_start_ts, epoch_micros, floor_to,
+)
 from streamtally.operators.counting import WINDOW_US, running_totals, window_count, with_time_window
 from streamtally.operators.prefix import with_stream_time
 from streamtally.operators.records import RECORD_KEYS, distinct_records, topic_text
 from streamtally.plans.common import text_records, text_tokens, topic_values, word_records
-from streamtally.sources.tables import read_table
+from streamtally.sources.tables import read_table, table_bytes
 
 # 2024-01-01 00:00:00 UTC, the time origin of documents turned into lines.
 DOCUMENT_EPOCH_US = 1_704_067_200 * SECOND_US
 # Lines whose word pairs one task counts before they are shuffled.  A line has many
 # pairs that occur once, so memory follows the lines.
 PAIRED_LINES = 100_000
+# Stored bytes of documents whose words one task counts.  Most words occur once in
+# their window, so memory follows the text.
+COUNTED_BYTES = 4 * 1024 * 1024
 
 
 def windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,8 +167,16 @@ def document_lines(documents: DataFrame) -> DataFrame:
 
 
 def document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words per 10-second window over documents turned into timed text lines."""
-    lines = document_lines(read_table(spark, tables_dir, "documents"))
+    """Words per 10-second window over documents turned into timed text lines.
+
+    The lines of a window are brought together before they are split into words.
+    They are smaller than their counted words, and the tasks that read documents
+    hold no counts.  :data:`COUNTED_BYTES` sets how many tasks count.
+    """
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                1 + table_bytes(spark, tables_dir, "documents") // COUNTED_BYTES)
+    lines = document_lines(read_table(spark, tables_dir, "documents")).repartition(
+        tasks, bucket_start_ms("ts", WINDOW_US))
     words = lines.select("ts", F.explode(tokens("value")).alias("word"))
     return window_count(words, ["word"], "ts", WINDOW_US).select("time_window", "word", "count")
 

@@ -20,6 +20,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_topic_dump(spark, path) if name in TOPIC_TABLES else spark.read.parquet(path)
 
 
+def table_bytes(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """Size of a named table's files; nothing is read."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(place).getLength()
+
+
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows that earlier runs have written to ``path``; none if it does not exist yet."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 
 import pytest
 
@@ -102,3 +103,14 @@ def test_tasks_that_pair_words_follow_the_lines(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(words, "PAIRED_LINES", 20)
     tree = plan_of(words.windowed_bigram_count(spark, tiny_dir))
     assert lines > 200 and f", {1 + lines // 20})" in tree
+
+
+def test_documents_are_shuffled_once_as_lines(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(words, "COUNTED_BYTES", 1000)
+    plan = plan_of(words.document_word_count(spark, tiny_dir))
+    steps = plan.split("\n\n")[0]
+    # The last step comes first: words are split and counted behind the only shuffle.
+    assert steps.count("Exchange") == 1
+    assert steps.rindex("HashAggregate") < steps.index("Generate") < steps.index("Exchange")
+    size = os.path.getsize(f"{tiny_dir}/documents.parquet")
+    assert size > 10_000 and f", {1 + size // 1000})" in plan

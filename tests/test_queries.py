@@ -131,3 +131,11 @@ def test_counts_sum_to_tokens(spark, small_dir):
     from streamtally.plans.common import text_tokens
     total = words.windowed_word_count(spark, small_dir).agg(F.sum("count")).first()[0]
     assert total == text_tokens(spark, small_dir).count() > 0
+
+
+def test_null_texts_blank_lines_and_repeated_ids_in_documents(spark, scratch):
+    rows = [(1, "A b\n\n \nb"), (1, "a"), (7, None), (8, ""), (None, "lost"), (9, "--b\nb b")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {(r.time_window, r.word): r["count"] for r in words.document_word_count(spark, scratch).collect()}
+    start = words.DOCUMENT_EPOCH_US // 1000
+    assert got == {(start, "a"): 2, (start, "b"): 3, (start, ""): 1, (start + 10_000, "b"): 2, (None, "lost"): 1}
