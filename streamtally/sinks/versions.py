@@ -53,9 +53,13 @@ class VersionedTable:
         log = [v for v in self.versions() if version is None or v.version <= version]
         base = max(i for i, v in enumerate(log) if v.snapshot)
         rows = self.spark.read.parquet(log[base].snapshot)
-        later = self._changes(log[base + 1:])
-        if later is None:
+        pending = [v for v in log[base + 1:] if v.changes]
+        if not pending:
             return rows
+        later = self._changes(pending)
+        if len(pending) == 1:
+            # A change has one row for each key, so there is nothing to choose from.
+            return upsert(rows, later, self.keys)
         newest = later.groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), "version").alias("row"))
         return upsert(rows, newest.select("row.*"), self.keys)
 

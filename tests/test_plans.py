@@ -12,6 +12,7 @@ import pytest
 
 from streamtally.plans import logins, store, topics, words
 from streamtally.plans.common import failed_logins
+from streamtally.sinks.versions import VersionedTable
 
 
 def plan_of(df) -> str:
@@ -114,3 +115,16 @@ def test_documents_are_shuffled_once_as_lines(spark, tiny_dir, monkeypatch):
     assert steps.rindex("HashAggregate") < steps.index("Generate") < steps.index("Exchange")
     size = os.path.getsize(f"{tiny_dir}/documents.parquet")
     assert size > 10_000 and f", {1 + size // 1000})" in plan
+
+
+def test_a_single_change_is_read_without_grouping(spark, scratch):
+    rows = lambda *values: spark.createDataFrame(values, "time_window long, word string, count long")
+    table = VersionedTable(spark, f"{scratch}/table", ["time_window", "word"])
+    table.replace(rows((0, "a", 1), (0, "a", 2), (0, None, 3), (0, "b", 4)))
+    table.change(rows((0, "a", 5), (0, None, 6), (None, "c", 7)))
+    assert "Aggregate" not in plan_of(table.read())
+    # Rows with a null in their key are only kept, so the changed one stands beside the stored one.
+    want = [(0, "a", 5), (0, "b", 4), (0, None, 3), (0, None, 6), (None, "c", 7)]
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(want, key=str)
+    table.change(rows((0, "a", 8)))
+    assert "Aggregate" in plan_of(table.read())
