Look up topics, days and offsets of a batch in one pass in topic_archive_job

Symptom: The job read every micro-batch three times, and to find records that are archived already it went through the folders of all topics.
Evidence: Over 0.08 GB it read 11.6 million rows to archive 2.47 million. The days of a batch, its range of offsets and the records to write were read separately, and the list of days was joined to the archive only after the archive had been read.
Fix: One pass finds the topics, the days and the range of offsets. They filter the archive directly, so Spark opens only the folders of those topics and days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 690 -> 605 s, shuffle 4.92 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.88 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2746 -> 2240 s, shuffle 29.87 -> 18.86 GB, spill 0.00 -> 0.00 GB, read 23.62 -> 17.38 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 681 -> 623 s, shuffle 4.92 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.88 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -29,16 +29,18 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
 def append_to_archive(records: DataFrame, archive_dir: str) -> None:
     """Add the records whose positions the archive does not hold yet.
 
-    Only the days and the range of offsets that occur among ``records`` are
-    looked up.  Records usually lie behind all that are archived, and then the
-    files' statistics rule every one of them out.  The list of days has one
-    row per topic and day, so it is broadcast.
+    Only the topics, the days and the range of offsets that occur among
+    ``records`` are looked up, so no other folder of the archive is opened.
+    Records usually lie behind all that are archived, and then the files'
+    statistics rule every one of them out.  The driver gets one number per day.
     """
     dated = records.select(*TOPIC_COLUMNS, utc_day("timestamp").alias("day"))
-    days = dated.select("topic", "day").distinct()
-    low, high = dated.agg(F.min("offset"), F.max("offset")).first()
-    held = (read_archive(records.sparkSession, archive_dir).where(F.col("offset").between(low, high))
-            .select("day", *RECORD_KEYS).join(F.broadcast(days), ["topic", "day"], "left_semi"))
+    # Days are passed as numbers, as a broken timestamp can lie beyond Python's dates.
+    topics, days, low, high = dated.agg(F.collect_set("topic"), F.collect_set(F.unix_date("day")),
+                                        F.min("offset"), F.max("offset")).first()
+    held = (read_archive(records.sparkSession, archive_dir)
+            .where(F.col("topic").isin(topics) & F.unix_date("day").isin(days) & F.col("offset").between(low, high))
+            .select("day", *RECORD_KEYS))
     new = dated.dropDuplicates(RECORD_KEYS).join(held, ["day", *RECORD_KEYS], "left_anti")
     # Few and evenly sized files for each day.
     (new.hint("rebalance", "topic", "day").write.mode("append")

@@ -135,6 +135,31 @@ def test_archiving_again_changes_nothing(spark, scratch):
     assert got == {("t", 1, 0, None, b"a"), ("t", 2, 1, b"", b"\xff"), ("u", 1, 0, None, None)}
 
 
+def test_archiving_opens_only_the_folders_it_may_find_records_in(spark, scratch):
+    # Made-up files that no reader could open, in another topic and on another day.
+    for folder in ("topic=u/day=1970-01-01", "topic=t/day=1970-01-02"):
+        os.makedirs(f"{scratch}/{folder}")
+        with open(f"{scratch}/{folder}/part-0.parquet", "w") as file:
+            file.write("not a table")
+    records = spark.createDataFrame([(None, b"a", "t", 0, 0, dt.datetime(1970, 1, 1, 12))], TOPIC_SCHEMA)
+    for _ in range(2):
+        append_to_archive(records, scratch)
+    assert read_archive(spark, scratch).where("topic = 't' and day = '1970-01-01'").count() == 1
+
+
+def test_archiving_again_with_odd_records(spark, scratch):
+    records = spark.createDataFrame([(None, None, "t", 0, 1), (None, b"", None, 0, 2)],
+                                    "key binary, value binary, topic string, partition int, offset long")
+    archive = f"{scratch}/archive"
+    # Seconds sent as milliseconds lie far beyond the year 9999.
+    far = records.withColumn("timestamp", F.timestamp_seconds(F.lit(1_500_000_000_000)))
+    append_to_archive(far.where("offset > 2"), archive)
+    for _ in range(2):
+        append_to_archive(far, archive)
+    # A record without a topic is never found again.
+    assert sorted(r.offset for r in read_archive(spark, archive).select("offset").collect()) == [1, 2, 2]
+
+
 def test_a_repeated_batch_notifies_once(spark, scratch):
     ups = spark.createDataFrame([("k ", 0, 1, "email"), ("k ", 0, 2, "alert")],
                                 "key string, time_window long, count long, route string")
